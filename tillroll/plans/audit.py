@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.classify import CLASSES, class_counts, is_class, is_unclassified
 from tillroll.functions.dates import parse_sale_date
 from tillroll.functions.money import ratio
+from tillroll.plans.sql_parts import CATEGORIES_CTE, LINE_CLASS, SALE_DATE
 
 RAW_COLUMNS = ("phrmcy_nbr", "prod_nbr", "sls_dte_nbr", "sls_qty", "ext_sls_amt", "rcvd_ts")
 
@@ -138,3 +139,105 @@ def invalid_sale_dates(pos_trans: DataFrame) -> DataFrame:
     return (pos_trans.groupBy(F.col("sls_dte_nbr").alias("raw_date"))
             .agg(F.count(F.lit(1)).alias("rows"))
             .where(parse_sale_date("raw_date").isNull()))
+
+
+# Reference SQL: what each audit report returns.
+
+TRANSACTION_TYPE_SUMMARY_SQL = f"""
+WITH labels(type, ord) AS (VALUES ('sale', 1), ('return_restocked', 2), ('return_discarded', 3),
+                                  ('void', 4), ('anomaly', 5)),
+     lines AS (SELECT {LINE_CLASS} AS type FROM pos_trans)
+SELECT labels.type, CAST(COUNT(lines.type) AS BIGINT) AS n
+FROM labels LEFT JOIN lines ON lines.type = labels.type
+GROUP BY labels.type, labels.ord ORDER BY labels.ord
+"""
+
+TRANSACTION_RECONCILIATION_SQL = f"""
+SELECT CAST(COUNT({LINE_CLASS}) AS BIGINT) AS classified, CAST(COUNT(*) AS BIGINT) AS total,
+       COUNT({LINE_CLASS}) = COUNT(*) AS balanced
+FROM pos_trans
+"""
+
+
+def _class_by_store_sql(cls: str, ordered: bool) -> str:
+    order = "ORDER BY n DESC, store_name, state" if ordered else ""
+    return f"""
+SELECT m.phrmcy_nam AS store_name, m.st_cd AS state, CAST(COUNT(*) AS BIGINT) AS n
+FROM pos_trans p JOIN phrmcy_master m ON p.phrmcy_nbr = m.phrmcy_nbr
+WHERE {LINE_CLASS} = '{cls}'
+GROUP BY m.phrmcy_nam, m.st_cd {order}
+"""
+
+
+def _class_by_category_sql(cls: str) -> str:
+    return f"""
+WITH {CATEGORIES_CTE}
+SELECT c.cat_desc AS category_desc, CAST(COUNT(*) AS BIGINT) AS n
+FROM pos_trans p JOIN categories c ON p.prod_nbr = c.prod_nbr
+WHERE {LINE_CLASS} = '{cls}'
+GROUP BY c.cat_desc ORDER BY n DESC, category_desc
+"""
+
+
+ANOMALIES_BY_STORE_SQL = _class_by_store_sql("anomaly", ordered=False)
+VOIDS_BY_STORE_SQL = _class_by_store_sql("void", ordered=True)
+ANOMALIES_BY_CATEGORY_SQL = _class_by_category_sql("anomaly")
+VOIDS_BY_CATEGORY_SQL = _class_by_category_sql("void")
+
+STORE_RETURN_RATES_SQL = f"""
+WITH c AS (SELECT phrmcy_nbr, {LINE_CLASS} AS cls FROM pos_trans)
+SELECT phrmcy_nbr AS store_id, CAST(COUNT(*) AS BIGINT) AS lines,
+       CAST(count_if(cls = 'sale') AS BIGINT) AS sale_rows,
+       CAST(count_if(cls = 'return_restocked') AS BIGINT) AS restocked,
+       CAST(count_if(cls = 'return_discarded') AS BIGINT) AS discarded,
+       CAST(count_if(cls = 'void') AS BIGINT) AS voids,
+       CAST(count_if(cls = 'anomaly') AS BIGINT) AS anomalies,
+       CAST(count_if(cls IN ('return_restocked', 'return_discarded')) AS DOUBLE) / COUNT(*)
+           AS return_rate
+FROM c GROUP BY phrmcy_nbr
+"""
+
+PRODUCT_RETURN_RATES_SQL = f"""
+WITH c AS (SELECT prod_nbr, {LINE_CLASS} AS cls FROM pos_trans),
+     p AS (SELECT prod_nbr, CAST(count_if(cls = 'sale') AS BIGINT) AS sale_rows,
+                  CAST(count_if(cls IN ('return_restocked', 'return_discarded')) AS BIGINT) AS returns
+           FROM c GROUP BY prod_nbr)
+SELECT p.prod_nbr AS product_id, pm.prod_desc AS product_desc, p.sale_rows, p.returns,
+       CAST(p.returns AS DOUBLE) / (p.sale_rows + p.returns) AS return_rate
+FROM p LEFT JOIN prod_master pm ON p.prod_nbr = pm.prod_nbr
+WHERE p.sale_rows + p.returns > 0
+"""
+
+UNCLASSIFIED_TRANSACTIONS_SQL = f"""
+SELECT phrmcy_nbr, prod_nbr, sls_dte_nbr, sls_qty, ext_sls_amt, rcvd_ts
+FROM pos_trans WHERE {LINE_CLASS} IS NULL
+"""
+
+DUPLICATE_TRANSACTION_ROWS_SQL = """
+SELECT phrmcy_nbr, prod_nbr, sls_dte_nbr, sls_qty, ext_sls_amt, rcvd_ts,
+       CAST(COUNT(*) AS BIGINT) AS copies
+FROM pos_trans
+GROUP BY phrmcy_nbr, prod_nbr, sls_dte_nbr, sls_qty, ext_sls_amt, rcvd_ts
+HAVING COUNT(*) >= 2
+"""
+
+ORPHAN_TRANSACTIONS_SQL = f"""
+WITH {CATEGORIES_CTE},
+flagged AS (
+    SELECT 'unknown_store' AS reason, p.phrmcy_nbr FROM pos_trans p
+    WHERE NOT EXISTS (SELECT 1 FROM phrmcy_master m WHERE m.phrmcy_nbr = p.phrmcy_nbr)
+    UNION ALL
+    SELECT 'unknown_product', p.phrmcy_nbr FROM pos_trans p
+    WHERE NOT EXISTS (SELECT 1 FROM prod_master pm WHERE pm.prod_nbr = p.prod_nbr)
+    UNION ALL
+    SELECT 'no_category', p.phrmcy_nbr FROM pos_trans p
+    WHERE EXISTS (SELECT 1 FROM prod_master pm WHERE pm.prod_nbr = p.prod_nbr)
+      AND NOT EXISTS (SELECT 1 FROM categories c WHERE c.prod_nbr = p.prod_nbr))
+SELECT reason, phrmcy_nbr AS store_id, CAST(COUNT(*) AS BIGINT) AS rows
+FROM flagged GROUP BY reason, phrmcy_nbr
+"""
+
+INVALID_SALE_DATES_SQL = f"""
+SELECT sls_dte_nbr AS raw_date, CAST(COUNT(*) AS BIGINT) AS rows
+FROM pos_trans WHERE {SALE_DATE} IS NULL GROUP BY sls_dte_nbr
+"""

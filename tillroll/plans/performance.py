@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.dates import month_index, year_month
 from tillroll.operators.quantiles import approx_quantile_scalar, quantiles, strict_cut
+from tillroll.plans.sql_parts import CATEGORIES_CTE, SALES_CTE, STORE_AVGS_CTE, STORE_MONTHS_CTE
 
 AVG_COLUMNS = ("avg_sales", "store_name", "state", "zip3")
 
@@ -122,3 +123,84 @@ def cohort_category_mix(cohort: DataFrame, phrmcy_master: DataFrame, sales: Data
             .groupBy(F.col("cat_desc").alias("category_desc"))
             .agg(F.sum("lines").alias("n"))
             .orderBy(F.desc("n"), "category_desc"))
+
+
+# Reference SQL: what each monthly and performance report returns.
+
+STORE_MONTH_SALES_SQL = f"""
+WITH {STORE_MONTHS_CTE}
+SELECT store_id, month, gross FROM store_months
+"""
+
+MONTHLY_STORE_AVERAGES_SQL = f"""
+WITH {STORE_MONTHS_CTE}
+SELECT month, median(CAST(gross AS DOUBLE)) AS median, CAST(SUM(gross) AS DOUBLE) / COUNT(*) AS mean
+FROM store_months GROUP BY month
+"""
+
+MONTHLY_SALES_SUMMARY_SQL = f"""
+WITH {STORE_MONTHS_CTE}
+SELECT month, median(CAST(gross AS DOUBLE)) AS median,
+       CAST(SUM(gross) AS DOUBLE) / COUNT(*) AS mean,
+       CAST(SUM(gross) AS DECIMAL(38,2)) AS total, CAST(COUNT(*) AS BIGINT) AS stores,
+       CAST(month(strptime('2016-' || month || '-01', '%Y-%b-%d')) AS INTEGER) AS month_index
+FROM store_months GROUP BY month ORDER BY month_index
+"""
+
+STORE_AVG_MONTHLY_SALES_SQL = f"""
+WITH {STORE_AVGS_CTE}
+SELECT avg_sales, store_name, state, zip3 FROM store_avgs ORDER BY avg_sales DESC, store_name
+"""
+
+STORE_AVG_MONTHLY_SALES_BY_ID_SQL = f"""
+WITH {STORE_MONTHS_CTE}
+SELECT m.phrmcy_nbr AS store_id, m.phrmcy_nam AS store_name, m.st_cd AS state,
+       m.zip_3_cd AS zip3, CAST(COUNT(*) AS BIGINT) AS months,
+       CAST(SUM(sm.gross) AS DOUBLE) / COUNT(*) AS avg_sales
+FROM store_months sm JOIN phrmcy_master m ON sm.store_id = m.phrmcy_nbr
+GROUP BY m.phrmcy_nbr, m.phrmcy_nam, m.st_cd, m.zip_3_cd
+"""
+
+STORE_YEAR_MONTH_SALES_SQL = f"""
+WITH {SALES_CTE}
+SELECT phrmcy_nbr AS store_id, strftime(sale_date, '%Y-%m') AS year_month,
+       CAST(SUM(gross) AS DECIMAL(38,2)) AS gross, CAST(COUNT(*) AS BIGINT) AS lines
+FROM sales WHERE sale_date IS NOT NULL GROUP BY store_id, year_month
+"""
+
+
+def _cohort_sql(p: float, op: str) -> str:
+    return f"""
+WITH {STORE_AVGS_CTE},
+cut AS (SELECT quantile_cont(avg_sales, {p}) AS q FROM store_avgs),
+cohort AS (SELECT avg_sales, store_name, state, zip3 FROM store_avgs, cut WHERE avg_sales {op} q)"""
+
+
+TOP_STORES_SQL = _cohort_sql(0.9, ">") + """
+SELECT * FROM cohort ORDER BY avg_sales DESC, store_name
+"""
+
+BOTTOM_STORES_SQL = _cohort_sql(0.1, "<") + """
+SELECT * FROM cohort ORDER BY avg_sales DESC, store_name
+"""
+
+TOP_STORES_BY_STATE_SQL = _cohort_sql(0.9, ">") + """
+SELECT state, CAST(COUNT(*) AS BIGINT) AS n FROM cohort GROUP BY state
+"""
+
+BOTTOM_STORES_BY_STATE_SQL = _cohort_sql(0.1, "<") + """
+SELECT state, CAST(COUNT(*) AS BIGINT) AS n FROM cohort GROUP BY state
+"""
+
+_MIX = f""",
+{CATEGORIES_CTE}
+SELECT c.cat_desc AS category_desc, CAST(COUNT(*) AS BIGINT) AS n
+FROM sales s
+JOIN categories c ON s.prod_nbr = c.prod_nbr
+WHERE s.phrmcy_nbr IN (SELECT m.phrmcy_nbr FROM phrmcy_master m
+                       WHERE m.phrmcy_nam IN (SELECT store_name FROM cohort))
+GROUP BY c.cat_desc ORDER BY n DESC, category_desc
+"""
+
+TOP_STORES_CATEGORY_MIX_SQL = _cohort_sql(0.9, ">") + _MIX
+BOTTOM_STORES_CATEGORY_MIX_SQL = _cohort_sql(0.1, "<") + _MIX

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.dates import month_index, month_name, parse_sale_date, year_month
 from tillroll.operators.profile import PROFILE_PROBS, log_histogram, profile
 from tillroll.operators.scalars import attach
+from tillroll.plans.sql_parts import CATEGORIES_CTE, SALES_CTE, sale_date
 
 # Probabilities reported by the approximate gross quantiles.
 APPROX_PROBS = (0.05, 0.10, 0.25, 0.50, 0.75, 0.90, 0.95)
@@ -187,3 +188,147 @@ def parse_sale_dates(pos_trans: DataFrame) -> DataFrame:
     dated = per_raw.withColumn("sale_date", parse_sale_date("raw_date"))
     return dated.select("raw_date", "sale_date", month_name("sale_date").alias("month"),
                         month_index(month_name("sale_date")).alias("month_index"), "rows")
+
+
+# Reference SQL: what each sales report returns.
+
+GROSS_SALES_LINES_SQL = f"""
+WITH {SALES_CTE}
+SELECT phrmcy_nbr, prod_nbr, sls_dte_nbr, sls_qty, ext_sls_amt, rcvd_ts, sale_date, gross, month
+FROM sales
+"""
+
+HIGH_VALUE_PRODUCTS_SQL = f"""
+WITH {SALES_CTE},
+per_product AS (SELECT prod_nbr, SUM(gross) AS total, SUM(sls_qty) AS units
+                FROM sales GROUP BY prod_nbr),
+grand AS (SELECT SUM(total) AS g FROM per_product)
+SELECT p.prod_nbr AS product_id, CAST(p.total AS DECIMAL(38,2)) AS total,
+       CAST(p.units AS BIGINT) AS units, pm.prod_desc AS product_desc,
+       CAST((2 * CAST(p.total * 100 AS HUGEINT) + p.units) // (2 * p.units) AS DOUBLE) / 100
+           AS avg_price,
+       CAST((2000 * CAST(p.total * 100 AS HUGEINT) + CAST(g * 100 AS HUGEINT))
+            // (2 * CAST(g * 100 AS HUGEINT)) AS DOUBLE) / 10 AS pct_of_gross
+FROM per_product p JOIN prod_master pm ON p.prod_nbr = pm.prod_nbr, grand
+WHERE p.total > 500000
+ORDER BY total DESC, product_id
+"""
+
+PRODUCT_SALES_BY_STORE_SQL = f"""
+WITH {SALES_CTE}
+SELECT s.phrmcy_nbr AS store_id, s.prod_nbr AS product_id, pm.prod_desc AS product_desc,
+       CAST(SUM(s.gross) AS DECIMAL(38,2)) AS total, m.phrmcy_nam AS store_name, m.st_cd AS state
+FROM sales s
+JOIN prod_master pm ON s.prod_nbr = pm.prod_nbr
+JOIN phrmcy_master m ON s.phrmcy_nbr = m.phrmcy_nbr
+WHERE pm.prod_desc = 'MONEY ORDER'
+GROUP BY s.phrmcy_nbr, s.prod_nbr, pm.prod_desc, m.phrmcy_nam, m.st_cd
+ORDER BY total DESC, store_id, product_id
+"""
+
+GROSS_SALES_PROFILE_SQL = f"""
+WITH {SALES_CTE},
+f AS (SELECT gross AS v, COUNT(*) AS f FROM sales GROUP BY gross),
+r AS (SELECT v, f, SUM(f) OVER (ORDER BY v ROWS UNBOUNDED PRECEDING) - f AS c,
+             SUM(f) OVER () AS n FROM f),
+stats AS (
+    SELECT CAST(MAX(n) AS BIGINT) AS n, CAST(COUNT(*) AS BIGINT) AS distinct_values,
+           CASE WHEN MAX(n) >= 2 THEN (1 - SUM(pow(f / n, 3))) / (1 - 1 / (MAX(n) * MAX(n))) END
+               AS info,
+           CAST(SUM(v * f) AS DOUBLE) / MAX(n) AS mean,
+           CASE WHEN MAX(n) >= 2 THEN 2 * SUM(CAST(v AS DOUBLE) * f * (2 * c + f - n))
+                                      / (MAX(n) * (MAX(n) - 1)) END AS gmd
+    FROM r),
+q AS (SELECT quantile_cont(CAST(gross AS DOUBLE), [0.05, 0.10, 0.25, 0.50, 0.75, 0.90, 0.95])
+             AS qs FROM sales),
+lo AS (SELECT list_sort(list(v)) AS lowest FROM (SELECT v FROM f ORDER BY v LIMIT 5)),
+hi AS (SELECT list_reverse(list_sort(list(v))) AS highest
+       FROM (SELECT v FROM f ORDER BY v DESC LIMIT 5))
+SELECT n, CAST(0 AS BIGINT) AS missing, distinct_values AS "distinct", info, mean, gmd,
+       qs[1] AS p05, qs[2] AS p10, qs[3] AS p25, qs[4] AS p50, qs[5] AS p75, qs[6] AS p90,
+       qs[7] AS p95, lowest, highest
+FROM stats, q, lo, hi
+"""
+
+GROSS_SALES_HISTOGRAM_SQL = f"""
+WITH {SALES_CTE},
+z AS (SELECT log10(CAST(gross AS DOUBLE)) AS z FROM sales WHERE gross > 0),
+s AS (SELECT MIN(z) AS lo, MAX(z) AS hi, (MAX(z) - MIN(z)) / 29 AS w, COUNT(*) AS rows FROM z),
+k AS (SELECT lo, w, CASE WHEN w = 0 THEN 0 ELSE CAST(ceil(lo / w - 0.5) AS INTEGER) END AS k_lo,
+             CASE WHEN w = 0 THEN 0 ELSE CAST(ceil(hi / w - 0.5) AS INTEGER) END AS k_hi
+      FROM s WHERE rows > 0),
+counted AS (SELECT CASE WHEN w = 0 THEN 0 ELSE CAST(ceil(z / w - 0.5) AS INTEGER) END AS bin,
+                   COUNT(*) AS n FROM z, s GROUP BY bin),
+grid AS (SELECT CAST(unnest(generate_series(k_lo, k_hi)) AS INTEGER) AS bin, w, lo FROM k)
+SELECT g.bin,
+       CASE WHEN w = 0 THEN pow(10, lo) ELSE pow(10, g.bin * w - w / 2) END AS lower,
+       CASE WHEN w = 0 THEN pow(10, lo) ELSE pow(10, g.bin * w + w / 2) END AS upper,
+       CAST(COALESCE(c.n, 0) AS BIGINT) AS n
+FROM grid g LEFT JOIN counted c ON g.bin = c.bin
+"""
+
+HEAVY_HITTER_PRODUCTS_SQL = f"""
+WITH {SALES_CTE}
+SELECT prod_nbr AS product_id, CAST(COUNT(*) AS BIGINT) AS lines
+FROM sales GROUP BY prod_nbr
+HAVING COUNT(*) > 0.01 * (SELECT COUNT(*) FROM sales)
+"""
+
+CATEGORY_SUBCATEGORIES_SQL = """
+SELECT c.cat_desc AS category_desc, sc.sub_cat_desc AS subcategory_desc
+FROM prod_cat c JOIN prod_sub_cat sc ON c.cat_cd = sc.cat_cd
+WHERE c.cat_desc = 'HOME HEALTH CARE'
+"""
+
+CATEGORY_GROSS_SHARE_SQL = f"""
+WITH {SALES_CTE}, {CATEGORIES_CTE}
+SELECT c.cat_cd AS category_id, c.cat_desc AS category_desc,
+       CAST(SUM(s.gross) AS DECIMAL(38,2)) AS total, CAST(SUM(s.sls_qty) AS BIGINT) AS units,
+       CAST(COUNT(*) AS BIGINT) AS lines,
+       CAST(SUM(s.gross) * 100 AS DOUBLE) / CAST((SELECT SUM(gross) FROM sales) AS DOUBLE)
+           AS pct_of_gross
+FROM sales s JOIN categories c ON s.prod_nbr = c.prod_nbr
+GROUP BY c.cat_cd, c.cat_desc
+"""
+
+MONTHLY_CATEGORY_SALES_SQL = f"""
+WITH {SALES_CTE}, {CATEGORIES_CTE}
+SELECT strftime(s.sale_date, '%Y-%m') AS year_month, c.cat_cd AS category_id,
+       c.cat_desc AS category_desc, CAST(SUM(s.gross) AS DECIMAL(38,2)) AS total,
+       CAST(COUNT(*) AS BIGINT) AS lines
+FROM sales s JOIN categories c ON s.prod_nbr = c.prod_nbr
+WHERE s.sale_date IS NOT NULL
+GROUP BY year_month, c.cat_cd, c.cat_desc
+"""
+
+STORE_CATEGORY_MIX_SQL = f"""
+WITH {SALES_CTE}, {CATEGORIES_CTE},
+per_cat AS (
+    SELECT s.phrmcy_nbr AS store_id, c.cat_cd AS category_id, c.cat_desc AS category_desc,
+           CAST(COUNT(*) AS BIGINT) AS lines, CAST(SUM(s.gross) AS DECIMAL(38,2)) AS gross
+    FROM sales s JOIN categories c ON s.prod_nbr = c.prod_nbr
+    GROUP BY s.phrmcy_nbr, c.cat_cd, c.cat_desc)
+SELECT *, CAST(lines AS DOUBLE) / SUM(lines) OVER (PARTITION BY store_id) AS share FROM per_cat
+"""
+
+PRODUCT_HIERARCHY_FLAT_SQL = """
+SELECT pm.prod_nbr AS product_id, pm.prod_desc AS product_desc, s.seg_cd AS segment_id,
+       sc.sub_cat_cd AS subcategory_id, sc.sub_cat_desc AS subcategory_desc,
+       c.cat_cd AS category_id, c.cat_desc AS category_desc,
+       mc.maj_cat_cd AS major_id, mc.maj_cat_desc AS major_desc,
+       c.cat_cd IS NOT NULL AS complete
+FROM prod_master pm
+LEFT JOIN prod_seg s ON pm.segment_cd = s.seg_cd
+LEFT JOIN prod_sub_cat sc ON s.sub_cat_cd = sc.sub_cat_cd
+LEFT JOIN prod_cat c ON sc.cat_cd = c.cat_cd
+LEFT JOIN major_prod_cat mc ON c.maj_cat_cd = mc.maj_cat_cd
+"""
+
+PARSE_SALE_DATES_SQL = f"""
+WITH per_raw AS (SELECT sls_dte_nbr AS raw_date, CAST(COUNT(*) AS BIGINT) AS rows
+                 FROM pos_trans GROUP BY sls_dte_nbr),
+dated AS (SELECT raw_date, {sale_date("raw_date")} AS sale_date, rows FROM per_raw)
+SELECT raw_date, sale_date, strftime(sale_date, '%b') AS month,
+       CAST(month(sale_date) AS INTEGER) AS month_index, rows
+FROM dated
+"""
