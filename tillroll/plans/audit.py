@@ -21,8 +21,18 @@ RAW_COLUMNS = ("phrmcy_nbr", "prod_nbr", "sls_dte_nbr", "sls_qty", "ext_sls_amt"
 
 def transaction_type_summary(pos_trans: DataFrame) -> DataFrame:
     """Lines per class, always five rows in report order, zeros included: type, n."""
-    counts = pos_trans.agg(*class_counts())
-    return counts.unpivot([], list(CLASSES), "type", "n").select("type", F.col("n").cast("long"))
+    return type_summary_from_counts(pos_trans.agg(*class_counts()))
+
+
+def type_summary_from_counts(counts: DataFrame) -> DataFrame:
+    """Five rows (type, n) from a table with one count column per class.
+
+    The counts may be split over many rows (for example per store and
+    product); they are summed first.
+    """
+    totals = counts.agg(*[F.sum(c).alias(c) for c in CLASSES])
+    return (totals.unpivot([], list(CLASSES), "type", "n")
+            .select("type", F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n")))
 
 
 def transaction_reconciliation(pos_trans: DataFrame) -> DataFrame:
@@ -33,26 +43,46 @@ def transaction_reconciliation(pos_trans: DataFrame) -> DataFrame:
                          (F.col("classified") == F.col("total")).alias("balanced"))
 
 
+def class_counts_by(pos_trans: DataFrame, keys: list[str]) -> DataFrame:
+    """Lines per class for each combination of ``keys``: one column per class."""
+    return pos_trans.groupBy(*keys).agg(*class_counts())
+
+
+def counts_by_store_name(per_store: DataFrame, phrmcy_master: DataFrame, column: str) -> DataFrame:
+    """Sum ``column`` of per-store-number counts per exact store name and state.
+
+    Store numbers missing from the master drop out; names and states with a
+    zero total give no row.
+    """
+    stores = phrmcy_master.select("phrmcy_nbr", "phrmcy_nam", "st_cd")
+    return (per_store.where(F.col(column) > 0).join(stores, "phrmcy_nbr")
+            .groupBy(F.col("phrmcy_nam").alias("store_name"), F.col("st_cd").alias("state"))
+            .agg(F.sum(column).cast("long").alias("n")))
+
+
+def counts_by_category(per_product: DataFrame, categories: DataFrame, column: str) -> DataFrame:
+    """Sum ``column`` of per-product counts per exact category description, largest first."""
+    return (per_product.where(F.col(column) > 0)
+            .join(categories.select("prod_nbr", "cat_desc"), "prod_nbr")
+            .groupBy(F.col("cat_desc").alias("category_desc"))
+            .agg(F.sum(column).cast("long").alias("n"))
+            .orderBy(F.desc("n"), "category_desc"))
+
+
 def lines_of_class_by_store(pos_trans: DataFrame, phrmcy_master: DataFrame,
                             txn_class: str) -> DataFrame:
     """Lines of one class per exact store name and state; unknown stores drop out."""
     per_store = (pos_trans.where(is_class(txn_class))
-                 .groupBy("phrmcy_nbr").agg(F.count(F.lit(1)).alias("_n")))
-    stores = phrmcy_master.select("phrmcy_nbr", "phrmcy_nam", "st_cd")
-    return (per_store.join(stores, "phrmcy_nbr")
-            .groupBy(F.col("phrmcy_nam").alias("store_name"), F.col("st_cd").alias("state"))
-            .agg(F.sum("_n").alias("n")))
+                 .groupBy("phrmcy_nbr").agg(F.count(F.lit(1)).alias(txn_class)))
+    return counts_by_store_name(per_store, phrmcy_master, txn_class)
 
 
 def lines_of_class_by_category(pos_trans: DataFrame, categories: DataFrame,
                                txn_class: str) -> DataFrame:
     """Lines of one class per exact category description, largest first."""
     per_product = (pos_trans.where(is_class(txn_class))
-                   .groupBy("prod_nbr").agg(F.count(F.lit(1)).alias("_n")))
-    return (per_product.join(categories.select("prod_nbr", "cat_desc"), "prod_nbr")
-            .groupBy(F.col("cat_desc").alias("category_desc"))
-            .agg(F.sum("_n").alias("n"))
-            .orderBy(F.desc("n"), "category_desc"))
+                   .groupBy("prod_nbr").agg(F.count(F.lit(1)).alias(txn_class)))
+    return counts_by_category(per_product, categories, txn_class)
 
 
 def anomalies_by_store(pos_trans: DataFrame, phrmcy_master: DataFrame) -> DataFrame:

@@ -12,10 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators.hierarchy import flatten_hierarchy, product_categories
-from tillroll.plans import audit, coverage, density, sales
+from tillroll.plans import audit, coverage, density, jobs, sales
 from tillroll.plans import performance as perf
 from tillroll.plans.sales_base import gross_sales_lines as _gross_sales_lines
 from tillroll.plans.sales_base import store_month_sales as _store_month_sales
+from tillroll.session import work_folder
+from tillroll.sources.catalog import publish_table
+from tillroll.sources.reports import read_report, write_report
 from tillroll.sources.tables import PosTables, load_tables
 
 
@@ -306,3 +309,67 @@ def expansion_candidates(spark: SparkSession, folder: str) -> DataFrame:
 
 def closure_candidates(spark: SparkSession, folder: str) -> DataFrame:
     return density.closure_candidates(density_lower_cohort(spark, folder))
+
+
+# Jobs -----------------------------------------------------------------------
+
+def _report_run(spark: SparkSession, folder: str) -> jobs.ReportRun:
+    key = jobs.default_run_key(folder, "parquet")
+    return jobs.ReportRun(spark, work_folder(spark, f"reports-{key}"), key)
+
+
+def ingest_pos_extracts(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.ingest_pos_extracts(spark, folder)
+
+
+def transaction_audit_job(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.transaction_audit_job(_tables(spark, folder), _report_run(spark, folder))
+
+
+def data_quality_job(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.data_quality_job(_tables(spark, folder))
+
+
+def gross_sales_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.gross_sales_refresh(_tables(spark, folder).pos_trans)
+
+
+def product_sales_report_job(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return jobs.product_sales_report_job(_sales(t), t, _report_run(spark, folder))
+
+
+def store_coverage_job(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.store_coverage_job(_tables(spark, folder), _report_run(spark, folder))
+
+
+def monthly_revenue_job(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.monthly_revenue_job(_sales(_tables(spark, folder)), _report_run(spark, folder))
+
+
+def store_performance_job(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return jobs.store_performance_job(_sales(t), _store_months(t), t, _report_run(spark, folder))
+
+
+def store_density_job(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return jobs.store_density_job(_store_avgs(t), t, _report_run(spark, folder))
+
+
+def full_report_run(spark: SparkSession, folder: str) -> DataFrame:
+    run = _report_run(spark, folder)
+    return jobs.full_report_run(spark, folder, run.out_dir, run_key=run.run_key)
+
+
+def export_report_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Average monthly sales written as a CSV report and read back as text."""
+    path = f"{_report_run(spark, folder).out_dir}/exports/store_avg_monthly_sales"
+    write_report(_store_avgs(_tables(spark, folder)), path)
+    return read_report(spark, path)
+
+
+def catalog_table_replace(spark: SparkSession, folder: str) -> DataFrame:
+    """Store-month sales saved as a catalog table (replacing it) and read back by name."""
+    publish_table(_store_months(_tables(spark, folder)), "store_month_sales")
+    return spark.table("STORE_MONTH_SALES")
