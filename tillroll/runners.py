@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators.hierarchy import flatten_hierarchy, product_categories
-from tillroll.plans import audit, coverage, density, jobs, sales
+from tillroll.plans import audit, coverage, density, incremental, jobs, sales
 from tillroll.plans import performance as perf
 from tillroll.plans.sales_base import gross_sales_lines as _gross_sales_lines
 from tillroll.plans.sales_base import store_month_sales as _store_month_sales
@@ -373,3 +373,10 @@ def catalog_table_replace(spark: SparkSession, folder: str) -> DataFrame:
     """Store-month sales saved as a catalog table (replacing it) and read back by name."""
     publish_table(_store_months(_tables(spark, folder)), "store_month_sales")
     return spark.table("STORE_MONTH_SALES")
+
+
+def incremental_daily_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """Store-month sales merged receipt day by receipt day; loaded days are skipped."""
+    key = jobs.default_run_key(folder, "parquet")
+    return incremental.merge_receipt_days(_tables(spark, folder).pos_trans,
+                                          work_folder(spark, f"store-month-merge-{key}"))
