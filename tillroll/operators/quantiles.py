@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.operators.scalars import attach
+from tillroll.session import materialize
 
 DEFAULT_BUCKETS = 64
 DEFAULT_ACCURACY = 10000
@@ -69,9 +70,9 @@ def ranked_values(df: DataFrame, value: str, groups: Sequence[str] = (),
     ranks needed for those quantiles are ranked.
     """
     groups = list(groups)
-    freq = (df.where(F.col(value).isNotNull())
-            .groupBy(*groups, F.col(value).alias("_v"))
-            .agg(F.count(F.lit(1)).alias("_f")))
+    freq = materialize(df.where(F.col(value).isNotNull())
+                       .groupBy(*groups, F.col(value).alias("_v"))
+                       .agg(F.count(F.lit(1)).alias("_f")))
     fractions = [i / buckets for i in range(1, buckets)]
     stats = freq.groupBy(*groups).agg(
         F.sum("_f").alias("_n"),
@@ -148,8 +149,12 @@ def quantile_scalar(df: DataFrame, value: str, p: float) -> Column:
 def strict_cut(df: DataFrame, value: str, p: float, side: str) -> DataFrame:
     """Rows strictly above (``side="above"``) or below the table's own quantile ``p``.
 
-    A row exactly on the cut is in neither side.  Adds column ``cut``.
+    A row exactly on the cut is in neither side.  Adds column ``cut``.  The
+    input is read twice (for the cut and for the filter), so it is
+    materialized once first; it is meant for summary tables (one row per
+    store or name), not for raw fact rows.
     """
+    df = materialize(df)
     cut = quantile_scalar(df, value, p)
     with_cut = df.withColumn("cut", cut)
     if side == "above":

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.dates import month_index, year_month
 from tillroll.operators.quantiles import approx_quantile_scalar, quantiles, strict_cut
 from tillroll.plans.sql_parts import CATEGORIES_CTE, SALES_CTE, STORE_AVGS_CTE, STORE_MONTHS_CTE
+from tillroll.session import materialize
 
 AVG_COLUMNS = ("avg_sales", "store_name", "state", "zip3")
 
@@ -27,6 +28,7 @@ def monthly_store_averages(store_months: DataFrame) -> DataFrame:
 
 def monthly_sales_summary(store_months: DataFrame) -> DataFrame:
     """Per month: median, mean, exact total, store count and month_index, in calendar order."""
+    store_months = materialize(store_months)
     medians = quantiles(store_months, "gross", [0.5], groups=["month"], names=["median"])
     sums = store_months.groupBy("month").agg(
         F.sum("gross").alias("total"), F.count("gross").alias("stores"))
@@ -92,6 +94,7 @@ def approx_top_stores(store_avgs: DataFrame, p: float = 0.9,
     The cut comes from mergeable sketches and per-bucket counts, so it costs
     two passes and no per-name ranking however many names there are.
     """
+    store_avgs = materialize(store_avgs)
     cut = approx_quantile_scalar(store_avgs, "avg_sales", p, buckets=buckets)
     return (store_avgs.withColumn("cut", cut)
             .where(F.col("avg_sales") > F.col("cut"))

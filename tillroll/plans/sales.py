@@ -17,6 +17,7 @@ from tillroll.functions.dates import month_index, month_name, parse_sale_date, y
 from tillroll.operators.profile import PROFILE_PROBS, log_histogram, profile
 from tillroll.operators.scalars import attach
 from tillroll.plans.sql_parts import CATEGORIES_CTE, SALES_CTE, sale_date
+from tillroll.session import materialize
 
 # Probabilities reported by the approximate gross quantiles.
 APPROX_PROBS = (0.05, 0.10, 0.25, 0.50, 0.75, 0.90, 0.95)
@@ -49,7 +50,7 @@ def high_value_products(sales: DataFrame, prod_master: DataFrame, min_total: flo
     ratio.  ``grand_total`` defaults to the gross of all sale lines, known
     product or not, computed before the threshold.
     """
-    per_product = _per_product(sales)
+    per_product = materialize(_per_product(sales))
     if grand_total is None:
         grand = per_product.agg(F.sum("total").alias("g"))
     else:
@@ -125,8 +126,8 @@ def heavy_hitter_products(sales: DataFrame, share: float = 0.01) -> DataFrame:
     per product it saw and the shuffle merges them, so the counts are exact
     and the product dimension bounds memory.
     """
-    per_product = sales.groupBy(F.col("prod_nbr").alias("product_id")).agg(
-        F.count(F.lit(1)).alias("lines"))
+    per_product = materialize(sales.groupBy(F.col("prod_nbr").alias("product_id")).agg(
+        F.count(F.lit(1)).alias("lines")))
     total = per_product.agg(F.sum("lines").alias("n"))
     return (attach(per_product, total, "_t")
             .where(F.col("lines") > F.col("_t.n") * F.lit(share))
@@ -144,7 +145,7 @@ def category_subcategories(prod_cat: DataFrame, prod_sub_cat: DataFrame,
 
 def category_gross_share(sales: DataFrame, categories: DataFrame) -> DataFrame:
     """Gross, units, lines and share of all gross per category code reached."""
-    per_product = _per_product(sales)
+    per_product = materialize(_per_product(sales))
     grand = per_product.agg(F.sum("total").alias("g"))
     per_cat = (per_product.join(categories, "prod_nbr")
                .groupBy("cat_cd", "cat_desc")

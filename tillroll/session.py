@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the analyses are tuned for: adaptive execution re-plans joins and
 # coalesces partitions from runtime sizes, and splits skewed join partitions
@@ -49,6 +49,18 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and read it from there.
+
+    Used for small intermediates (one row per store, product or distinct
+    value) that a plan reads more than once: the fact scan behind them runs
+    once, and the saved copy cuts the lineage, so a lost executor does not
+    force the scan to run again.
+    """
+    shared_folder(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def work_folder(spark: SparkSession, purpose: str, fresh: bool = False) -> str:
     """A folder below the shared folder for one purpose.
 

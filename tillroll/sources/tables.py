@@ -8,7 +8,7 @@ leading zeros (segment, subcategory, category, ZIP prefix) stay text.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -107,29 +107,66 @@ def _parse_csv_dates(raw: DataFrame, name: str) -> DataFrame:
     return raw.withColumn(ts, F.to_timestamp_ntz(F.col(f"`{ts}`")))
 
 
-@dataclass(frozen=True)
 class PosTables:
-    """The seven extracts, conformed to their declared schemas."""
+    """The seven extracts, conformed to their declared schemas.
 
-    pos_trans: DataFrame
-    phrmcy_master: DataFrame
-    prod_master: DataFrame
-    prod_seg: DataFrame
-    prod_sub_cat: DataFrame
-    prod_cat: DataFrame
-    major_prod_cat: DataFrame
+    Each extract is opened on first use, so an analysis that needs two
+    tables never lists or reads the footers of the other five.
+    """
+
+    def __init__(self, loader: Callable[[str], DataFrame]):
+        self._loader = loader
+        self._frames: dict[str, DataFrame] = {}
+
+    @classmethod
+    def of(cls, **frames: DataFrame) -> "PosTables":
+        """A bundle over DataFrames already at hand, conformed by name."""
+        return cls(lambda name: conform(frames[name], name))
+
+    def table(self, name: str) -> DataFrame:
+        if name not in SCHEMAS:
+            raise KeyError(name)
+        if name not in self._frames:
+            self._frames[name] = self._loader(name)
+        return self._frames[name]
+
+    @property
+    def pos_trans(self) -> DataFrame:
+        return self.table("pos_trans")
+
+    @property
+    def phrmcy_master(self) -> DataFrame:
+        return self.table("phrmcy_master")
+
+    @property
+    def prod_master(self) -> DataFrame:
+        return self.table("prod_master")
+
+    @property
+    def prod_seg(self) -> DataFrame:
+        return self.table("prod_seg")
+
+    @property
+    def prod_sub_cat(self) -> DataFrame:
+        return self.table("prod_sub_cat")
+
+    @property
+    def prod_cat(self) -> DataFrame:
+        return self.table("prod_cat")
+
+    @property
+    def major_prod_cat(self) -> DataFrame:
+        return self.table("major_prod_cat")
 
     def as_dict(self) -> dict[str, DataFrame]:
-        return {name: getattr(self, name) for name in TABLE_NAMES}
+        return {name: self.table(name) for name in TABLE_NAMES}
 
 
 def load_tables(spark: SparkSession, folder: str, fmt: str = "parquet") -> PosTables:
-    """Lazily read all seven extracts from one folder."""
-    return PosTables(**{name: read_extract(spark, folder, name, fmt)
-                        for name in TABLE_NAMES})
+    """The seven extracts of one folder, each read when first used."""
+    return PosTables(lambda name: read_extract(spark, folder, name, fmt))
 
 
 def tables_from_catalog(spark: SparkSession, prefix: str = "") -> PosTables:
     """The seven extracts as stored in the catalog by the ingest job."""
-    return PosTables(**{name: conform(spark.table(f"{prefix}{name}"), name)
-                        for name in TABLE_NAMES})
+    return PosTables(lambda name: conform(spark.table(f"{prefix}{name}"), name))
