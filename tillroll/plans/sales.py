@@ -253,17 +253,19 @@ FROM stats, q, lo, hi
 
 GROSS_SALES_HISTOGRAM_SQL = f"""
 WITH {SALES_CTE},
-z AS (SELECT log10(CAST(gross AS DOUBLE)) AS z FROM sales WHERE gross > 0),
-s AS (SELECT MIN(z) AS lo, MAX(z) AS hi, (MAX(z) - MIN(z)) / 29 AS w, COUNT(*) AS rows FROM z),
-k AS (SELECT lo, w, CASE WHEN w = 0 THEN 0 ELSE CAST(ceil(lo / w - 0.5) AS INTEGER) END AS k_lo,
+z AS (SELECT log10(CAST(gross AS DOUBLE)) AS z, CAST(gross AS DOUBLE) AS x FROM sales
+      WHERE gross > 0),
+s AS (SELECT MIN(z) AS lo, MAX(z) AS hi, (MAX(z) - MIN(z)) / 29 AS w, COUNT(*) AS rows,
+             MIN(x) AS x_min FROM z),
+k AS (SELECT lo, w, x_min, CASE WHEN w = 0 THEN 0 ELSE CAST(ceil(lo / w - 0.5) AS INTEGER) END AS k_lo,
              CASE WHEN w = 0 THEN 0 ELSE CAST(ceil(hi / w - 0.5) AS INTEGER) END AS k_hi
       FROM s WHERE rows > 0),
 counted AS (SELECT CASE WHEN w = 0 THEN 0 ELSE CAST(ceil(z / w - 0.5) AS INTEGER) END AS bin,
                    COUNT(*) AS n FROM z, s GROUP BY bin),
-grid AS (SELECT CAST(unnest(generate_series(k_lo, k_hi)) AS INTEGER) AS bin, w, lo FROM k)
+grid AS (SELECT CAST(unnest(generate_series(k_lo, k_hi)) AS INTEGER) AS bin, w, x_min FROM k)
 SELECT g.bin,
-       CASE WHEN w = 0 THEN pow(10, lo) ELSE pow(10, g.bin * w - w / 2) END AS lower,
-       CASE WHEN w = 0 THEN pow(10, lo) ELSE pow(10, g.bin * w + w / 2) END AS upper,
+       CASE WHEN w = 0 THEN x_min ELSE pow(10, g.bin * w - w / 2) END AS lower,
+       CASE WHEN w = 0 THEN x_min ELSE pow(10, g.bin * w + w / 2) END AS upper,
        CAST(COALESCE(c.n, 0) AS BIGINT) AS n
 FROM grid g LEFT JOIN counted c ON g.bin = c.bin
 """
