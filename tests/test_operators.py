@@ -8,11 +8,12 @@ import numpy as np
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tillroll.operators.profile import log_histogram, profile
 from tillroll.operators.quantiles import (approx_quantile_scalar, quantiles, ranked_values,
                                           strict_cut)
-from tillroll.operators.trend import linear_trend, student_t_975
+from tillroll.operators.trend import linear_trend, t_975
 
 SETTINGS = dict(max_examples=8, deadline=None,
                 suppress_health_check=[HealthCheck.function_scoped_fixture])
@@ -111,12 +112,44 @@ def test_histogram_of_equal_values_is_one_bin(spark):
     assert [tuple(r) for r in log_histogram(df, "v", 30).collect()] == [(0, 5.0, 5.0, 4)]
 
 
-def test_student_t_matches_tables():
+def _t_975_by_integration(dof: int) -> float:
+    """Brute force: Simpson's rule on the t density, then bisection on the two-sided mass."""
+    scale = math.exp(math.lgamma((dof + 1) / 2) - math.lgamma(dof / 2)) / math.sqrt(dof * math.pi)
+    pts = 20000
+
+    def mass(t: float) -> float:
+        xs = np.linspace(0.0, t, pts + 1)
+        ys = scale * (1 + xs * xs / dof) ** (-(dof + 1) / 2)
+        h = t / pts
+        return 2 * h / 3 * (ys[0] + ys[-1] + 4 * ys[1:-1:2].sum() + 2 * ys[2:-1:2].sum())
+
+    lo, hi = 0.0, 20.0
+    for _ in range(60):
+        mid = (lo + hi) / 2
+        lo, hi = (mid, hi) if mass(mid) < 0.95 else (lo, mid)
+    return (lo + hi) / 2
+
+
+def _t_975_values(spark, dofs):
+    df = spark.createDataFrame([(d,) for d in dofs], "dof int")
+    return {r.dof: r.t for r in df.select("dof", t_975(F.col("dof")).alias("t")).collect()}
+
+
+def test_student_t_matches_tables(spark):
     # Two-sided 95% critical values of Student's t for 1, 2, 5, 10, 30 and 120 degrees of freedom.
     table = {1: 12.706205, 2: 4.302653, 5: 2.570582, 10: 2.228139, 30: 2.042272, 120: 1.979930}
+    got = _t_975_values(spark, list(table) + [0, -3, None, 2000, 2001])
     for dof, value in table.items():
-        assert student_t_975(dof) == pytest.approx(value, abs=1e-6)
-    assert student_t_975(2000) == pytest.approx(student_t_975(2001), abs=1e-6)
+        assert got[dof] == pytest.approx(value, abs=1e-6)
+    assert got[2000] == pytest.approx(got[2001], abs=1e-6)
+    assert got[0] is None and got[-3] is None and got[None] is None
+
+
+def test_student_t_matches_integration(spark):
+    dofs = [1, 2, 3, 4, 7, 8, 38, 101, 1999, 2000, 2001, 5000]
+    got = _t_975_values(spark, dofs)
+    for dof in dofs:
+        assert got[dof] == pytest.approx(_t_975_by_integration(dof), abs=1e-8)
 
 
 def test_trend_matches_least_squares(spark):
@@ -134,7 +167,7 @@ def test_trend_matches_least_squares(spark):
     resid = y - (intercept + slope * x)
     s = math.sqrt((resid ** 2).sum() / (n - 2))
     row = out[40]
-    half = student_t_975(n - 2) * s * math.sqrt(1 / n + (row.x - x.mean()) ** 2 / sxx)
+    half = _t_975_by_integration(n - 2) * s * math.sqrt(1 / n + (row.x - x.mean()) ** 2 / sxx)
     assert row.upper - row.fit == pytest.approx(half)
     assert row.fit - row.lower == pytest.approx(half)
 
