@@ -119,3 +119,28 @@ def test_fixed_job_outputs(spark, sf0001, name):
         reports = {r.report for r in df.collect()}
         assert reports == {"type_summary", "anomaly_store", "void_store", "anomaly_category",
                            "void_category"}
+
+
+@pytest.mark.parametrize("name, report", [("top_stores", "SaleTop10"),
+                                          ("voids_by_category", "VoidTransactionSummary"),
+                                          ("monthly_sales_summary", "monthsalesfinal")])
+def test_analysis_publishes_its_report(spark, sf0001, name, report):
+    df = getattr(runners, name)(spark, sf0001)
+    run = runners._report_run(spark, sf0001)
+    back = read_report(spark, run.path(report))
+    assert back.columns == df.columns
+    as_text = df.select([F.col(c).cast("string") for c in df.columns])
+    assert back.count() == df.count()
+    if name == "voids_by_category":
+        assert normalised(back.collect()) == normalised(as_text.collect())
+
+
+@pytest.mark.parametrize("name, table", [("store_month_sales", "store_month_sales"),
+                                         ("zip_store_counts", "zip_store_counts"),
+                                         ("store_populations", "store_populations"),
+                                         ("unclassified_transactions",
+                                          jobs.QUARANTINE_LINES_TABLE),
+                                         ("store_master_issues", jobs.QUARANTINE_STORES_TABLE)])
+def test_analysis_writes_its_table(spark, odd, name, table):
+    df = getattr(runners, name)(spark, odd)
+    assert normalised(spark.table(table).collect()) == normalised(df.collect())

@@ -8,4 +8,4 @@ write the reports, and ``tillroll.streaming`` keeps running totals as lines
 arrive.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -49,6 +49,8 @@ REPORT_NAMES = (
 )
 
 GROSS_SALES_TABLE = "gross_sales"
+QUARANTINE_LINES_TABLE = "quarantine_unclassified_lines"
+QUARANTINE_STORES_TABLE = "quarantine_store_master"
 GROSS_SALES_COLUMNS = ("phrmcy_nbr", "prod_nbr", "sls_qty", "ext_sls_amt", "rcvd_ts",
                        "sale_date", "gross", "month")
 
@@ -185,12 +187,12 @@ def data_quality_job(tables: PosTables, prefix: str = "") -> DataFrame:
     Returns table_name and rows of the two quarantine tables.
     """
     lines = publish_table(audit.unclassified_transactions(tables.pos_trans),
-                          f"{prefix}quarantine_unclassified_lines")
+                          f"{prefix}{QUARANTINE_LINES_TABLE}")
     stores = publish_table(coverage.store_master_issues(tables.phrmcy_master),
-                           f"{prefix}quarantine_store_master")
-    return (lines.agg(F.lit("quarantine_unclassified_lines").alias("table_name"),
+                           f"{prefix}{QUARANTINE_STORES_TABLE}")
+    return (lines.agg(F.lit(QUARANTINE_LINES_TABLE).alias("table_name"),
                       F.count(F.lit(1)).alias("rows"))
-            .unionByName(stores.agg(F.lit("quarantine_store_master").alias("table_name"),
+            .unionByName(stores.agg(F.lit(QUARANTINE_STORES_TABLE).alias("table_name"),
                                     F.count(F.lit(1)).alias("rows"))))
 
 

@@ -2,21 +2,29 @@
 
 Every function here reads the seven point-of-sale extracts from ``folder``
 (``<name>.parquet``), runs one analysis with its default parameters and
-returns the result as a lazy DataFrame.  They are the command-line and
-notebook entry points; the analyses themselves live in ``tillroll.plans``
-and take DataFrames.
+returns the result as a DataFrame.  They are the command-line and notebook
+entry points; the analyses themselves live in ``tillroll.plans`` and take
+DataFrames.
+
+An analysis that has a report publishes it as it runs, as the full report
+run would: the result is checkpointed once, written as a CSV report in the
+run folder of ``folder`` (below ``spark.checkpoint.dir``), and the same saved
+rows are returned, so the work is never done twice.  Analyses whose result
+other reports read (store-months, store averages, ZIP counts, populations)
+also replace their catalog table, and the quarantines write theirs.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillroll.operators.hierarchy import flatten_hierarchy, product_categories
 from tillroll.plans import audit, coverage, density, incremental, jobs, sales
 from tillroll.plans import performance as perf
 from tillroll.plans.sales_base import gross_sales_lines as _gross_sales_lines
 from tillroll.plans.sales_base import store_month_sales as _store_month_sales
-from tillroll.session import work_folder
+from tillroll.session import materialize, work_folder
 from tillroll.sources.catalog import publish_table
 from tillroll.sources.reports import read_report, write_report
 from tillroll.sources.tables import PosTables, load_tables
@@ -42,6 +50,18 @@ def _categories(t: PosTables) -> DataFrame:
     return product_categories(t.prod_master, t.prod_seg, t.prod_sub_cat, t.prod_cat)
 
 
+def _report_run(spark: SparkSession, folder: str) -> jobs.ReportRun:
+    key = jobs.default_run_key(folder, "parquet")
+    return jobs.ReportRun(spark, work_folder(spark, f"reports-{key}"), key)
+
+
+def _reported(spark: SparkSession, folder: str, report: str, df: DataFrame) -> DataFrame:
+    """Checkpoint ``df``, publish it as ``report`` of this folder's run, return the saved rows."""
+    saved = materialize(df)
+    _report_run(spark, folder).publish(report, saved)
+    return saved
+
+
 # Gross sales and months -----------------------------------------------------
 
 def gross_sales_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -49,19 +69,25 @@ def gross_sales_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def store_month_sales(spark: SparkSession, folder: str) -> DataFrame:
-    return _store_months(_tables(spark, folder))
+    """Store-month gross, also stored as catalog table ``store_month_sales``."""
+    return publish_table(_store_months(_tables(spark, folder)), "store_month_sales")
 
 
 def monthly_store_averages(spark: SparkSession, folder: str) -> DataFrame:
-    return perf.monthly_store_averages(_store_months(_tables(spark, folder)))
+    return _reported(spark, folder, "AggMonthSales",
+                     perf.monthly_store_averages(_store_months(_tables(spark, folder))))
 
 
 def monthly_sales_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return perf.monthly_sales_summary(_store_months(_tables(spark, folder)))
+    return _reported(spark, folder, "monthsalesfinal",
+                     perf.monthly_sales_summary(_store_months(_tables(spark, folder))))
 
 
 def store_avg_monthly_sales(spark: SparkSession, folder: str) -> DataFrame:
-    return _store_avgs(_tables(spark, folder))
+    """Average monthly gross per store name: catalog table and report, largest first."""
+    table = publish_table(_store_avgs(_tables(spark, folder)), "store_avg_monthly_sales")
+    return _reported(spark, folder, "AverageMonthlySales",
+                     table.orderBy(F.desc("avg_sales"), "store_name"))
 
 
 def store_avg_monthly_sales_by_id(spark: SparkSession, folder: str) -> DataFrame:
@@ -76,11 +102,12 @@ def store_year_month_sales(spark: SparkSession, folder: str) -> DataFrame:
 # Store performance ----------------------------------------------------------
 
 def top_stores(spark: SparkSession, folder: str) -> DataFrame:
-    return perf.top_stores(_store_avgs(_tables(spark, folder)))
+    return _reported(spark, folder, "SaleTop10", perf.top_stores(_store_avgs(_tables(spark, folder))))
 
 
 def bottom_stores(spark: SparkSession, folder: str) -> DataFrame:
-    return perf.bottom_stores(_store_avgs(_tables(spark, folder)))
+    return _reported(spark, folder, "SaleBottom10",
+                     perf.bottom_stores(_store_avgs(_tables(spark, folder))))
 
 
 def approx_top_stores(spark: SparkSession, folder: str) -> DataFrame:
@@ -88,29 +115,32 @@ def approx_top_stores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def top_stores_by_state(spark: SparkSession, folder: str) -> DataFrame:
-    return perf.cohort_by_state(top_stores(spark, folder))
+    return perf.cohort_by_state(perf.top_stores(_store_avgs(_tables(spark, folder))))
 
 
 def bottom_stores_by_state(spark: SparkSession, folder: str) -> DataFrame:
-    return perf.cohort_by_state(bottom_stores(spark, folder))
+    return perf.cohort_by_state(perf.bottom_stores(_store_avgs(_tables(spark, folder))))
 
 
 def top_stores_category_mix(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder)
     cohort = perf.top_stores(_store_avgs(t))
-    return perf.cohort_category_mix(cohort, t.phrmcy_master, _sales(t), _categories(t))
+    return _reported(spark, folder, "SalesHigh",
+                     perf.cohort_category_mix(cohort, t.phrmcy_master, _sales(t), _categories(t)))
 
 
 def bottom_stores_category_mix(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder)
     cohort = perf.bottom_stores(_store_avgs(t))
-    return perf.cohort_category_mix(cohort, t.phrmcy_master, _sales(t), _categories(t))
+    return _reported(spark, folder, "SalesPoor",
+                     perf.cohort_category_mix(cohort, t.phrmcy_master, _sales(t), _categories(t)))
 
 
 # Transaction audit ----------------------------------------------------------
 
 def transaction_type_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return audit.transaction_type_summary(_tables(spark, folder).pos_trans)
+    return _reported(spark, folder, "POS_summary",
+                     audit.transaction_type_summary(_tables(spark, folder).pos_trans))
 
 
 def transaction_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
@@ -119,22 +149,26 @@ def transaction_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 
 def anomalies_by_store(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder)
-    return audit.anomalies_by_store(t.pos_trans, t.phrmcy_master)
+    return _reported(spark, folder, "otherLocations",
+                     audit.anomalies_by_store(t.pos_trans, t.phrmcy_master))
 
 
 def voids_by_store(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder)
-    return audit.voids_by_store(t.pos_trans, t.phrmcy_master)
+    return _reported(spark, folder, "void_locations",
+                     audit.voids_by_store(t.pos_trans, t.phrmcy_master))
 
 
 def anomalies_by_category(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder)
-    return audit.anomalies_by_category(t.pos_trans, _categories(t))
+    return _reported(spark, folder, "OtherTransactionSummary",
+                     audit.anomalies_by_category(t.pos_trans, _categories(t)))
 
 
 def voids_by_category(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder)
-    return audit.voids_by_category(t.pos_trans, _categories(t))
+    return _reported(spark, folder, "VoidTransactionSummary",
+                     audit.voids_by_category(t.pos_trans, _categories(t)))
 
 
 def store_return_rates(spark: SparkSession, folder: str) -> DataFrame:
@@ -147,7 +181,9 @@ def product_return_rates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def unclassified_transactions(spark: SparkSession, folder: str) -> DataFrame:
-    return audit.unclassified_transactions(_tables(spark, folder).pos_trans)
+    """Lines in no class, written to quarantine table ``quarantine_unclassified_lines``."""
+    return publish_table(audit.unclassified_transactions(_tables(spark, folder).pos_trans),
+                         jobs.QUARANTINE_LINES_TABLE)
 
 
 def duplicate_transaction_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -183,13 +219,16 @@ def reporting_stores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def store_populations(spark: SparkSession, folder: str) -> DataFrame:
+    """Both store populations, replacing catalog table ``store_populations``."""
     t = _tables(spark, folder)
-    return coverage.store_populations(t.pos_trans, t.phrmcy_master)
+    return publish_table(coverage.store_populations(t.pos_trans, t.phrmcy_master),
+                         "store_populations")
 
 
 def store_coverage_by_state(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder)
-    return coverage.store_coverage_by_state(t.pos_trans, t.phrmcy_master)
+    return _reported(spark, folder, "Store_Tally",
+                     coverage.store_coverage_by_state(t.pos_trans, t.phrmcy_master))
 
 
 def non_reporting_stores(spark: SparkSession, folder: str) -> DataFrame:
@@ -202,7 +241,9 @@ def namesake_stores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def store_master_issues(spark: SparkSession, folder: str) -> DataFrame:
-    return coverage.store_master_issues(_tables(spark, folder).phrmcy_master)
+    """Flagged master stores, written to quarantine table ``quarantine_store_master``."""
+    return publish_table(coverage.store_master_issues(_tables(spark, folder).phrmcy_master),
+                         jobs.QUARANTINE_STORES_TABLE)
 
 
 def state_sales_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -219,12 +260,14 @@ def zip_sales_density(spark: SparkSession, folder: str) -> DataFrame:
 
 def high_value_products(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder)
-    return sales.high_value_products(_sales(t), t.prod_master)
+    return _reported(spark, folder, "HighValueProds",
+                     sales.high_value_products(_sales(t), t.prod_master))
 
 
 def product_sales_by_store(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder)
-    return sales.product_sales_by_store(_sales(t), t.prod_master, t.phrmcy_master)
+    return _reported(spark, folder, "MoneyOrderLocations",
+                     sales.product_sales_by_store(_sales(t), t.prod_master, t.phrmcy_master))
 
 
 def gross_sales_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -249,7 +292,8 @@ def heavy_hitter_products(spark: SparkSession, folder: str) -> DataFrame:
 
 def category_subcategories(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder)
-    return sales.category_subcategories(t.prod_cat, t.prod_sub_cat)
+    return _reported(spark, folder, "HomeHealthCare",
+                     sales.category_subcategories(t.prod_cat, t.prod_sub_cat))
 
 
 def category_gross_share(spark: SparkSession, folder: str) -> DataFrame:
@@ -280,7 +324,9 @@ def _densities(t: PosTables) -> DataFrame:
 
 
 def zip_store_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return density.zip_store_counts(_tables(spark, folder).phrmcy_master)
+    """Stores per ZIP prefix, also stored as catalog table ``zip_store_counts``."""
+    return publish_table(density.zip_store_counts(_tables(spark, folder).phrmcy_master),
+                         "zip_store_counts")
 
 
 def store_density(spark: SparkSession, folder: str) -> DataFrame:
@@ -304,20 +350,17 @@ def density_lower_trend(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def expansion_candidates(spark: SparkSession, folder: str) -> DataFrame:
-    return density.expansion_candidates(density_upper_cohort(spark, folder))
+    return _reported(spark, folder, "StoreDensity1",
+                     density.expansion_candidates(density_upper_cohort(spark, folder)))
 
 
 def closure_candidates(spark: SparkSession, folder: str) -> DataFrame:
-    return density.closure_candidates(density_lower_cohort(spark, folder))
+    return _reported(spark, folder, "StoreDensityBottom",
+                     density.closure_candidates(density_lower_cohort(spark, folder)))
 
 
 # Jobs -----------------------------------------------------------------------
 
-def _report_run(spark: SparkSession, folder: str) -> jobs.ReportRun:
-    key = jobs.default_run_key(folder, "parquet")
-    return jobs.ReportRun(spark, work_folder(spark, f"reports-{key}"), key)
-
-
 def ingest_pos_extracts(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.ingest_pos_extracts(spark, folder)
 
