@@ -18,7 +18,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.errors import AnalysisException
 
 CSV_OPTIONS = {
     "header": "true",
@@ -66,39 +65,61 @@ def read_report(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.options(**CSV_OPTIONS).option("multiLine", "true").csv(path)
 
 
+def _hadoop_path(spark: SparkSession, path: str):
+    """The Hadoop file system and path object for ``path`` (HDFS, object stores, local)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` can be read, on any file system Spark can reach."""
-    try:
-        spark.read.format("text").load(path).limit(1).count()
-        return True
-    except AnalysisException:
-        return False
+    """True when ``path`` exists, on any file system Spark can reach."""
+    fs, hpath = _hadoop_path(spark, path)
+    return bool(fs.exists(hpath))
 
 
 def _marker(path: str) -> str:
-    return f"{path.rstrip('/')}_committed"
+    return f"{path.rstrip('/')}.committed"
+
+
+def write_marker(spark: SparkSession, path: str, value: str) -> None:
+    """Set the completion marker of the report at ``path`` to ``value`` (one line)."""
+    fs, hpath = _hadoop_path(spark, _marker(path))
+    out = fs.create(hpath, True)
+    try:
+        out.writeBytes(f"{value}\n")
+    finally:
+        out.close()
+
+
+def read_marker(spark: SparkSession, path: str) -> str | None:
+    """The completion marker of the report at ``path``, or None when there is none."""
+    fs, hpath = _hadoop_path(spark, _marker(path))
+    if not fs.exists(hpath):
+        return None
+    jvm = spark.sparkContext._jvm
+    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(fs.open(hpath), "UTF-8"))
+    try:
+        return reader.readLine()
+    finally:
+        reader.close()
 
 
 def report_complete(spark: SparkSession, path: str, run_key: str) -> bool:
     """True when the report at ``path`` finished and was written by run ``run_key``."""
-    if not path_exists(spark, f"{path}/_SUCCESS"):
-        return False
-    try:
-        keys = [r.value for r in spark.read.text(_marker(path)).collect()]
-    except AnalysisException:
-        return False
-    return keys == [run_key]
+    return path_exists(spark, f"{path}/_SUCCESS") and read_marker(spark, path) == run_key
 
 
 def publish_report(df: DataFrame, path: str, run_key: str) -> None:
     """Write a report and then its completion marker for run ``run_key``.
 
-    The marker is cleared before the write and set after it, so a stop at
-    any point leaves a report that :func:`report_complete` rejects.
+    The marker is set to ``pending`` before the write and to the run key
+    after it, so a stop at any point leaves a report that
+    :func:`report_complete` rejects.  Markers are single small files beside
+    the report folder, written with the Hadoop file system API, so checking
+    and setting them launches no Spark job.
     """
     spark = df.sparkSession
-    spark.createDataFrame([("pending",)], "value string").coalesce(1) \
-        .write.mode("overwrite").text(_marker(path))
+    write_marker(spark, path, "pending")
     write_report(df, path)
-    spark.createDataFrame([(run_key,)], "value string").coalesce(1) \
-        .write.mode("overwrite").text(_marker(path))
+    write_marker(spark, path, run_key)
