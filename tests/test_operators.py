@@ -181,3 +181,15 @@ def test_trend_degenerate_inputs(spark):
     two = spark.createDataFrame([(1.0, 5.0), (2.0, 7.0)], "x double, y double")
     rows = linear_trend(two, "x", "y").collect()
     assert len(rows) == 80 and rows[0].lower is None and rows[0].slope == pytest.approx(2.0)
+
+
+def test_class_filters_keep_exactly_the_class(spark):
+    from tillroll.functions.classify import CLASSES, class_filter, is_class
+    values = [None, -2, 0, 3]
+    rows = [(q, a) for q in values for a in values]
+    df = spark.createDataFrame(rows, "sls_qty int, ext_sls_amt int")
+    for name in CLASSES:
+        kept = sorted((r.sls_qty, r.ext_sls_amt) for r in df.where(class_filter(name)).collect())
+        marked = sorted((r.sls_qty, r.ext_sls_amt) for r in df.where(is_class(name)).collect())
+        assert kept == marked, name
+        assert df.where(is_class(name).isNull()).count() == 0

@@ -44,12 +44,33 @@ def class_predicates(qty: str | Column = "sls_qty",
 
 def is_class(name: str, qty: str | Column = "sls_qty",
              amount: str | Column = "ext_sls_amt") -> Column:
-    """Boolean column: the line is in class ``name``."""
+    """Boolean column: the line is in class ``name`` (never null)."""
     return class_predicates(qty, amount)[name]
 
 
+def class_filter(name: str, qty: str | Column = "sls_qty",
+                 amount: str | Column = "ext_sls_amt") -> Column:
+    """Filter for class ``name`` made of plain comparisons, so Parquet can push it down.
+
+    True exactly where :func:`is_class` is; null (never true) where a value
+    is missing outside the class, so it belongs in ``where`` and
+    ``count_if``, which treat null as false, not under a negation.  The
+    signed classes need no zero test: strict signs already exclude zeros.
+    """
+    q, a = _qa(qty, amount)
+    filters = {
+        "sale": (q > 0) & (a > 0),
+        "return_restocked": (q < 0) & (a < 0),
+        "return_discarded": (q > 0) & (a < 0),
+        "void": (q == 0) | (a == 0),
+        "anomaly": (q < 0) & (a > 0),
+    }
+    return filters[name]
+
+
 def is_sale(qty: str | Column = "sls_qty", amount: str | Column = "ext_sls_amt") -> Column:
-    return is_class("sale", qty, amount)
+    """Filter for sale lines; see :func:`class_filter`."""
+    return class_filter("sale", qty, amount)
 
 
 def txn_class(qty: str | Column = "sls_qty", amount: str | Column = "ext_sls_amt") -> Column:

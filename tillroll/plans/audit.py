@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.classify import CLASSES, class_counts, is_class, is_unclassified
+from tillroll.functions.classify import (CLASSES, class_counts, class_filter, is_class,
+                                         is_unclassified)
 from tillroll.functions.dates import parse_sale_date
 from tillroll.functions.money import ratio
 from tillroll.plans.sql_parts import CATEGORIES_CTE, LINE_CLASS, SALE_DATE
@@ -72,7 +73,7 @@ def counts_by_category(per_product: DataFrame, categories: DataFrame, column: st
 def lines_of_class_by_store(pos_trans: DataFrame, phrmcy_master: DataFrame,
                             txn_class: str) -> DataFrame:
     """Lines of one class per exact store name and state; unknown stores drop out."""
-    per_store = (pos_trans.where(is_class(txn_class))
+    per_store = (pos_trans.where(class_filter(txn_class))
                  .groupBy("phrmcy_nbr").agg(F.count(F.lit(1)).alias(txn_class)))
     return counts_by_store_name(per_store, phrmcy_master, txn_class)
 
@@ -80,7 +81,7 @@ def lines_of_class_by_store(pos_trans: DataFrame, phrmcy_master: DataFrame,
 def lines_of_class_by_category(pos_trans: DataFrame, categories: DataFrame,
                                txn_class: str) -> DataFrame:
     """Lines of one class per exact category description, largest first."""
-    per_product = (pos_trans.where(is_class(txn_class))
+    per_product = (pos_trans.where(class_filter(txn_class))
                    .groupBy("prod_nbr").agg(F.count(F.lit(1)).alias(txn_class)))
     return counts_by_category(per_product, categories, txn_class)
 

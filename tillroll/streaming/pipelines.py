@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillroll.functions.classify import CLASSES, is_class, is_sale, txn_class
+from tillroll.functions.classify import CLASSES, class_filter, is_class, is_sale, txn_class
 from tillroll.functions.dates import month_name, parse_sale_date
 from tillroll.functions.money import gross
 from tillroll.plans.audit import RAW_COLUMNS
@@ -84,7 +84,7 @@ def late_arrivals(lines: DataFrame, min_lag_days: int = 2) -> DataFrame:
 
 def store_day_voids(lines: DataFrame) -> DataFrame:
     """Void and anomaly lines per store and sale day (the day may be null)."""
-    return (lines.where(is_class("void") | is_class("anomaly"))
+    return (lines.where(class_filter("void") | class_filter("anomaly"))
             .groupBy(F.col("phrmcy_nbr").alias("store_id"),
                      parse_sale_date("sls_dte_nbr").alias("sale_date"))
             .agg(F.count_if(is_class("void")).alias("voids"),
