@@ -189,7 +189,7 @@ def test_class_filters_keep_exactly_the_class(spark):
     rows = [(q, a) for q in values for a in values]
     df = spark.createDataFrame(rows, "sls_qty int, ext_sls_amt int")
     for name in CLASSES:
-        kept = sorted((r.sls_qty, r.ext_sls_amt) for r in df.where(class_filter(name)).collect())
-        marked = sorted((r.sls_qty, r.ext_sls_amt) for r in df.where(is_class(name)).collect())
+        kept = sorted(((r.sls_qty, r.ext_sls_amt) for r in df.where(class_filter(name)).collect()), key=str)
+        marked = sorted(((r.sls_qty, r.ext_sls_amt) for r in df.where(is_class(name)).collect()), key=str)
         assert kept == marked, name
         assert df.where(is_class(name).isNull()).count() == 0
