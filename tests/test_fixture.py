@@ -165,3 +165,30 @@ def test_orphans_and_hierarchy(t, cats):
 
 def test_invalid_sale_dates(t):
     assert rows(audit.invalid_sale_dates(t.pos_trans)) == [(20160230, 1)]
+
+
+def test_category_return_rates(t):
+    from tillroll.plans.audit import category_return_rates
+    cats = product_categories(t.prod_master, t.prod_seg, t.prod_sub_cat, t.prod_cat)
+    got = [tuple(r) for r in category_return_rates(t.pos_trans, cats).collect()]
+    assert got == [("HOME HEALTH CARE", 3, 1, 1, pytest.approx(0.4)),
+                   ("FOOD", 5, 0, 0, 0.0), ("SERVICES", 2, 0, 0, 0.0)]
+
+
+def test_store_month_over_month(t):
+    from tillroll.plans.performance import store_month_over_month, store_year_month_sales
+    rows = store_month_over_month(store_year_month_sales(gross_sales_lines(t.pos_trans))).collect()
+    got = {(r.store_id, r.year_month): r for r in rows}
+    assert set(got) == {(1, "2016-01"), (1, "2016-02"), (2, "2016-01"), (2, "2017-01"),
+                        (3, "2016-03"), (4, "2016-01"), (5, "2016-01"), (7, "2016-04")}
+    second = got[(1, "2016-02")]
+    assert (second.gross, second.prev_year_month, second.prev_gross, second.change) == \
+        (Decimal("204.00"), "2016-01", Decimal("500.00"), Decimal("-296.00"))
+    assert second.pct_change == pytest.approx(-59.2)
+    later_year = got[(2, "2017-01")]
+    assert (later_year.prev_year_month, later_year.change) == ("2016-01", Decimal("-20.00"))
+    assert later_year.pct_change == pytest.approx(-200 / 3)
+    first = got[(3, "2016-03")]
+    assert first.gross == Decimal("10.00")
+    assert (first.prev_year_month, first.prev_gross, first.change, first.pct_change) == \
+        (None, None, None, None)

@@ -21,6 +21,7 @@ REFERENCE_SQL = {
     "bottom_stores_by_state": performance.BOTTOM_STORES_BY_STATE_SQL,
     "bottom_stores_category_mix": performance.BOTTOM_STORES_CATEGORY_MIX_SQL,
     "category_gross_share": sales.CATEGORY_GROSS_SHARE_SQL,
+    "category_return_rates": audit.CATEGORY_RETURN_RATES_SQL,
     "category_subcategories": sales.CATEGORY_SUBCATEGORIES_SQL,
     "closure_candidates": density.CLOSURE_CANDIDATES_SQL,
     "density_lower_cohort": density.DENSITY_LOWER_COHORT_SQL,
@@ -52,6 +53,7 @@ REFERENCE_SQL = {
     "store_coverage_by_state": coverage.STORE_COVERAGE_BY_STATE_SQL,
     "store_density": density.STORE_DENSITY_SQL,
     "store_master_issues": coverage.STORE_MASTER_ISSUES_SQL,
+    "store_month_over_month": performance.STORE_MONTH_OVER_MONTH_SQL,
     "store_month_sales": performance.STORE_MONTH_SALES_SQL,
     "store_populations": coverage.STORE_POPULATIONS_SQL,
     "store_return_rates": audit.STORE_RETURN_RATES_SQL,

@@ -129,6 +129,27 @@ def product_return_rates(pos_trans: DataFrame, prod_master: DataFrame) -> DataFr
                     .alias("return_rate")))
 
 
+def category_return_rates(pos_trans: DataFrame, categories: DataFrame) -> DataFrame:
+    """Per category description: sale lines, restocked and discarded returns, return rate.
+
+    Lines are counted per product and class first, so only one row per
+    product meets the category lookup; products whose chain to a category
+    breaks drop out.  Categories without sales or returns give no row.
+    Ordered by return rate, highest first.
+    """
+    per_product = class_counts_by(pos_trans, ["prod_nbr"])
+    per_category = (per_product.join(categories.select("prod_nbr", "cat_desc"), "prod_nbr")
+                    .groupBy(F.col("cat_desc").alias("category_desc"))
+                    .agg(F.sum("sale").cast("long").alias("sale_rows"),
+                         F.sum("return_restocked").cast("long").alias("restocked"),
+                         F.sum("return_discarded").cast("long").alias("discarded")))
+    moved = F.col("sale_rows") + F.col("restocked") + F.col("discarded")
+    return (per_category.where(moved > 0)
+            .select("category_desc", "sale_rows", "restocked", "discarded",
+                    ratio(F.col("restocked") + F.col("discarded"), moved).alias("return_rate"))
+            .orderBy(F.desc("return_rate"), "category_desc"))
+
+
 def unclassified_transactions(pos_trans: DataFrame) -> DataFrame:
     """Lines in no class (a value missing, no zero), unchanged; copies stay."""
     return pos_trans.where(is_unclassified()).select(*RAW_COLUMNS)
@@ -239,6 +260,20 @@ FROM p LEFT JOIN prod_master pm ON p.prod_nbr = pm.prod_nbr
 WHERE p.sale_rows + p.returns > 0
 """
 
+CATEGORY_RETURN_RATES_SQL = f"""
+WITH {CATEGORIES_CTE},
+     c AS (SELECT t.prod_nbr, {LINE_CLASS} AS cls FROM pos_trans t),
+     k AS (SELECT categories.cat_desc AS category_desc,
+                  CAST(count_if(cls = 'sale') AS BIGINT) AS sale_rows,
+                  CAST(count_if(cls = 'return_restocked') AS BIGINT) AS restocked,
+                  CAST(count_if(cls = 'return_discarded') AS BIGINT) AS discarded
+           FROM c JOIN categories ON c.prod_nbr = categories.prod_nbr
+           GROUP BY categories.cat_desc)
+SELECT category_desc, sale_rows, restocked, discarded,
+       CAST(restocked + discarded AS DOUBLE) / (sale_rows + restocked + discarded) AS return_rate
+FROM k WHERE sale_rows + restocked + discarded > 0
+"""
+
 UNCLASSIFIED_TRANSACTIONS_SQL = f"""
 SELECT phrmcy_nbr, prod_nbr, sls_dte_nbr, sls_qty, ext_sls_amt, rcvd_ts
 FROM pos_trans WHERE {LINE_CLASS} IS NULL

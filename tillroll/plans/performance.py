@@ -10,7 +10,7 @@ averages.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import month_index, year_month
@@ -75,6 +75,26 @@ def store_year_month_sales(sales: DataFrame) -> DataFrame:
             .agg(F.sum("gross").alias("gross"), F.count(F.lit(1)).alias("lines")))
 
 
+def store_month_over_month(store_year_months: DataFrame) -> DataFrame:
+    """Each store-month's gross against the store's previous calendar month with sales.
+
+    Input: :func:`store_year_month_sales`.  The window holds one row per
+    store and month, so it stays small however many lines a store has.
+    Columns: store_id, year_month, gross, prev_year_month, prev_gross,
+    change (exact), pct_change (double, null without a previous month or
+    when its gross is zero).
+    """
+    by_store = Window.partitionBy("store_id").orderBy("year_month")
+    prev_gross = F.lag("gross").over(by_store)
+    return (store_year_months
+            .select("store_id", "year_month", "gross",
+                    F.lag("year_month").over(by_store).alias("prev_year_month"),
+                    prev_gross.alias("prev_gross"))
+            .withColumn("change", F.col("gross") - F.col("prev_gross"))
+            .withColumn("pct_change", F.try_divide(F.col("change").cast("double"),
+                                                   F.col("prev_gross").cast("double")) * 100))
+
+
 def top_stores(store_avgs: DataFrame, p: float = 0.9) -> DataFrame:
     """Names strictly above the exact quantile ``p`` of average monthly gross."""
     return (strict_cut(store_avgs, "avg_sales", p, "above")
@@ -172,6 +192,23 @@ FROM sales WHERE sale_date IS NOT NULL GROUP BY store_id, year_month
 """
 
 
+STORE_MONTH_OVER_MONTH_SQL = f"""
+WITH {SALES_CTE},
+     m AS (SELECT phrmcy_nbr AS store_id, strftime(sale_date, '%Y-%m') AS year_month,
+                  CAST(SUM(gross) AS DECIMAL(38,2)) AS gross
+           FROM sales WHERE sale_date IS NOT NULL GROUP BY store_id, year_month),
+     l AS (SELECT store_id, year_month, gross,
+                  lag(year_month) OVER (PARTITION BY store_id ORDER BY year_month) AS prev_year_month,
+                  lag(gross) OVER (PARTITION BY store_id ORDER BY year_month) AS prev_gross
+           FROM m)
+SELECT store_id, year_month, gross, prev_year_month, prev_gross, gross - prev_gross AS change,
+       CASE WHEN prev_gross <> 0
+            THEN CAST(gross - prev_gross AS DOUBLE) / CAST(prev_gross AS DOUBLE) * 100 END
+           AS pct_change
+FROM l
+"""
+
+
 def _cohort_sql(p: float, op: str) -> str:
     return f"""
 WITH {STORE_AVGS_CTE},

@@ -99,6 +99,10 @@ def store_year_month_sales(spark: SparkSession, folder: str) -> DataFrame:
     return perf.store_year_month_sales(_sales(_tables(spark, folder)))
 
 
+def store_month_over_month(spark: SparkSession, folder: str) -> DataFrame:
+    return perf.store_month_over_month(perf.store_year_month_sales(_sales(_tables(spark, folder))))
+
+
 # Store performance ----------------------------------------------------------
 
 def top_stores(spark: SparkSession, folder: str) -> DataFrame:
@@ -180,6 +184,11 @@ def product_return_rates(spark: SparkSession, folder: str) -> DataFrame:
     return audit.product_return_rates(t.pos_trans, t.prod_master)
 
 
+def category_return_rates(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return audit.category_return_rates(t.pos_trans, _categories(t))
+
+
 def unclassified_transactions(spark: SparkSession, folder: str) -> DataFrame:
     """Lines in no class, written to quarantine table ``quarantine_unclassified_lines``."""
     return publish_table(audit.unclassified_transactions(_tables(spark, folder).pos_trans),
