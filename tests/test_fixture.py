@@ -192,3 +192,18 @@ def test_store_month_over_month(t):
     assert first.gross == Decimal("10.00")
     assert (first.prev_year_month, first.prev_gross, first.change, first.pct_change) == \
         (None, None, None, None)
+
+
+def test_product_unit_prices(spark):
+    from tillroll.plans.sales import product_unit_prices
+    # Made-up sale lines: one price charged by two stores, an outlier price, an unknown product.
+    lines = spark.createDataFrame(
+        [(1, 1, Decimal("5.00")), (1, 1, Decimal("5.00")), (2, 1, Decimal("5.00")),
+         (3, 1, Decimal("50.00")), (1, 2, Decimal("1.00"))],
+        "phrmcy_nbr long, prod_nbr long, ext_sls_amt decimal(18,2)")
+    products = spark.createDataFrame([(1, "ASPIRIN", "S1")],
+                                     "prod_nbr long, prod_desc string, segment_cd string")
+    got = [tuple(r) for r in product_unit_prices(lines, products).collect()]
+    assert got == [(1, "ASPIRIN", Decimal("5.00"), 3, 2, 0.75),
+                   (1, "ASPIRIN", Decimal("50.00"), 1, 1, 0.25),
+                   (2, None, Decimal("1.00"), 1, 1, 1.0)]

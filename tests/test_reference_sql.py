@@ -44,6 +44,7 @@ REFERENCE_SQL = {
     "product_hierarchy_flat": sales.PRODUCT_HIERARCHY_FLAT_SQL,
     "product_return_rates": audit.PRODUCT_RETURN_RATES_SQL,
     "product_sales_by_store": sales.PRODUCT_SALES_BY_STORE_SQL,
+    "product_unit_prices": sales.PRODUCT_UNIT_PRICES_SQL,
     "reporting_store_count": coverage.REPORTING_STORE_COUNT_SQL,
     "reporting_stores": coverage.REPORTING_STORES_SQL,
     "state_sales_summary": coverage.STATE_SALES_SUMMARY_SQL,

@@ -182,6 +182,30 @@ def store_category_mix(sales: DataFrame, categories: DataFrame) -> DataFrame:
         "share", F.col("lines").cast("double") / F.sum("lines").over(store).cast("double"))
 
 
+def product_unit_prices(sales: DataFrame, prod_master: DataFrame) -> DataFrame:
+    """Every per-unit amount charged for each product, to spot price-entry errors.
+
+    One row per product and per-unit amount on sale lines: product_id,
+    product_desc (null for products missing from the master), unit_price,
+    lines, stores (distinct stores charging it) and line_share (its share of
+    the product's sale lines).  Lines are first counted per product, price
+    and store, so distinct stores come from a second grouping, never from a
+    collected set.  Ordered by product, then most lines first.
+    """
+    per_store = sales.groupBy("prod_nbr", "ext_sls_amt", "phrmcy_nbr").agg(
+        F.count(F.lit(1)).alias("_lines"))
+    per_price = per_store.groupBy(F.col("prod_nbr").alias("product_id"),
+                                  F.col("ext_sls_amt").alias("unit_price")).agg(
+        F.sum("_lines").alias("lines"), F.count(F.lit(1)).alias("stores"))
+    by_product = Window.partitionBy("product_id")
+    products = prod_master.select(F.col("prod_nbr").alias("product_id"),
+                                  F.col("prod_desc").alias("product_desc"))
+    return (per_price.join(products, "product_id", "left")
+            .select("product_id", "product_desc", "unit_price", "lines", "stores",
+                    (F.col("lines") / F.sum("lines").over(by_product)).alias("line_share"))
+            .orderBy("product_id", F.desc("lines"), "unit_price"))
+
+
 def parse_sale_dates(pos_trans: DataFrame) -> DataFrame:
     """Every distinct raw sale date number (null too) with its date, month and lines."""
     per_raw = pos_trans.groupBy(F.col("sls_dte_nbr").alias("raw_date")).agg(
@@ -327,6 +351,17 @@ LEFT JOIN prod_cat c ON sc.cat_cd = c.cat_cd
 LEFT JOIN major_prod_cat mc ON c.maj_cat_cd = mc.maj_cat_cd
 """
 
+PRODUCT_UNIT_PRICES_SQL = f"""
+WITH {SALES_CTE},
+     p AS (SELECT prod_nbr, ext_sls_amt, CAST(COUNT(*) AS BIGINT) AS lines,
+                  CAST(COUNT(DISTINCT phrmcy_nbr) AS BIGINT) AS stores
+           FROM sales GROUP BY prod_nbr, ext_sls_amt)
+SELECT p.prod_nbr AS product_id, pm.prod_desc AS product_desc, p.ext_sls_amt AS unit_price,
+       p.lines, p.stores,
+       CAST(p.lines AS DOUBLE) / SUM(p.lines) OVER (PARTITION BY p.prod_nbr) AS line_share
+FROM p LEFT JOIN prod_master pm ON p.prod_nbr = pm.prod_nbr
+"""
+
 PARSE_SALE_DATES_SQL = f"""
 WITH per_raw AS (SELECT sls_dte_nbr AS raw_date, CAST(COUNT(*) AS BIGINT) AS rows
                  FROM pos_trans GROUP BY sls_dte_nbr),

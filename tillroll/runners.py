@@ -299,6 +299,11 @@ def heavy_hitter_products(spark: SparkSession, folder: str) -> DataFrame:
     return sales.heavy_hitter_products(_sales(_tables(spark, folder)))
 
 
+def product_unit_prices(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return sales.product_unit_prices(_sales(t), t.prod_master)
+
+
 def category_subcategories(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder)
     return _reported(spark, folder, "HomeHealthCare",
