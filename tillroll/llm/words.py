@@ -78,26 +78,41 @@ def word_spans(raw: np.ndarray, offsets: np.ndarray, table: np.ndarray = NON_BLA
     return starts, ends
 
 
-def hash_spans(raw: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Fingerprints of the given spans of ``raw``, upper-case ASCII letters taken as lower-case."""
+def powers(length: int) -> tuple[np.ndarray, np.ndarray]:
+    """``BASE ** i`` and ``BASE ** -i`` modulo 2**64 for ``i`` below ``length``."""
+    both = []
+    for base in (int(BASE), pow(int(BASE), -1, 2**64)):
+        row = np.full(max(length, 1), base, dtype=np.uint64)
+        row[0] = 1
+        both.append(np.cumprod(row, dtype=np.uint64))
+    return both[0], both[1]
+
+
+def hash_spans(raw: np.ndarray, starts: np.ndarray, ends: np.ndarray,
+               scale: tuple[np.ndarray, np.ndarray] | None = None) -> np.ndarray:
+    """Fingerprints of the given spans of ``raw``, upper-case ASCII letters taken as lower-case.
+
+    ``scale`` holds :func:`powers` of at least the length of ``raw``.
+    """
     if not len(starts):
         return np.zeros(0, np.uint64)
-    power = np.full(len(raw), BASE, dtype=np.uint64)
-    power[0] = 1
-    power = np.cumprod(power, dtype=np.uint64)
+    power, inverse = scale or powers(len(raw))
     total = np.zeros(len(raw) + 1, dtype=np.uint64)
-    np.cumsum(_VALUES[_LOWER[raw]] * power, dtype=np.uint64, out=total[1:])
-    # Divide by BASE ** start: multiply by the power of the inverse.
-    inverse = np.full(len(raw), pow(int(BASE), -1, 2**64), dtype=np.uint64)
-    inverse[0] = 1
-    inverse = np.cumprod(inverse, dtype=np.uint64)
+    np.cumsum(_VALUES[_LOWER[raw]] * power[:len(raw)], dtype=np.uint64, out=total[1:])
     return mix((total[ends] - total[starts]) * inverse[starts])
 
 
 def word_hashes(texts: pa.Array, table: np.ndarray = NON_BLANK) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """For runs of rows: the first row, word fingerprints in order, and the bounds of each row's words."""
-    raw, offsets = text_bytes(texts)
-    for first, end in pieces(offsets):
-        part, own = raw[offsets[first]:offsets[end]], offsets[first:end + 1] - offsets[first]
+    for first, part, own, scale in text_pieces(texts):
         starts, ends = word_spans(part, own, table)
-        yield first, hash_spans(part, starts, ends), np.searchsorted(starts, own)
+        yield first, hash_spans(part, starts, ends, scale), np.searchsorted(starts, own)
+
+
+def text_pieces(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, tuple[np.ndarray, np.ndarray]]]:
+    """For runs of rows: the first row, their bytes, the bounds of each row's bytes, and :func:`powers`."""
+    raw, offsets = text_bytes(texts)
+    runs = list(pieces(offsets))
+    scale = powers(max((int(offsets[end] - offsets[first]) for first, end in runs), default=0))
+    for first, end in runs:
+        yield first, raw[offsets[first]:offsets[end]], offsets[first:end + 1] - offsets[first], scale
