@@ -55,9 +55,9 @@ def source_targets(sizes: DataFrame, weights=WEIGHTS, total_share: float = TOTAL
     before, rest = order.rowsBetween(Window.unboundedPreceding, -1), order.rowsBetween(0, Window.unboundedFollowing)
     wanted = F.sum("source_size").over(Window.partitionBy()) * F.lit(float(total_share))
     level = (wanted - F.coalesce(F.sum(cap).over(before), F.lit(0.0))) / F.sum("weight").over(rest)
-    held = ranked.withColumn("level", level)
-    common = F.min(F.when(F.col("level") <= F.col("full_at"), F.col("level"))).over(Window.partitionBy())
-    return (held.withColumn("common", common)
+    held = ranked.withColumn("level", level).withColumn("turn", F.row_number().over(order))
+    first = F.min(F.when(F.col("level") <= F.col("full_at"), F.struct("turn", "level"))).over(Window.partitionBy())
+    return (held.withColumn("common", first["level"])
             .select("source", "source_size",
                     F.least(cap, F.coalesce(F.col("common") * F.col("weight"), cap)).alias("target")))
 
