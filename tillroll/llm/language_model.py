@@ -34,7 +34,7 @@ from tillroll.session import work_folder
 END = np.uint64(0x5E2D58D8B3BCDEE7)
 HELD_OUT_FOLDS, HELD_OUT = 7, 2
 TEXT_BYTES_PER_PART = 24 << 20
-HELD_COUNTS = 4_000_000
+HELD_COUNTS = 2_000_000
 SLICE = 1 << 19
 
 

@@ -17,8 +17,13 @@ connected groups, exactly, in these steps:
    merged with a heap, its longest lists are only probed by binary search for
    texts that can still reach T.
 
+Two similar texts meet first at some shingle of their ordered lists; what follows
+it in the shorter rest bounds what they have in common, and candidates are
+dropped where that cannot suffice.
+
 Equal sets are one member throughout, so copies never meet each other.  Shingles
-are 64-bit fingerprints, of which at least 56 bits are compared.
+are 64-bit fingerprints; compared are 40 bits and the bucket's number, whose
+length grows with the corpus.
 """
 
 from __future__ import annotations
@@ -35,18 +40,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.components import connected_components
-from tillroll.llm.tables import read_table, saved
+from tillroll.llm.tables import read_table, saved, small
 from tillroll.llm.words import mix, word_hashes
 
 WORDS = 5
 PERCENT = 75
-BLOCK_SHINGLES = 2_000_000
+BLOCK_SHINGLES = 1_500_000
 BLOCK_TEXTS = 60_000
 BUCKET_BYTES = 3 << 20
 # Lists of one block longer than this are counted where they are instead of being dealt out.
 LONG_LIST = 32
 SEARCH_TEXTS = 256
-LOW48 = np.uint64((1 << 48) - 1)
+LOW40 = np.uint64((1 << 40) - 1)
+# At most so many pairs (20 bytes each) are sent to every task.
+BROADCAST_PAIRS = 400_000
 
 
 def shingles(words: np.ndarray, size: int = WORDS) -> np.ndarray:
@@ -66,12 +73,12 @@ def least_overlap(n: int | np.ndarray, percent: int = PERCENT) -> int | np.ndarr
 
 
 def _packed(keys: np.ndarray) -> bytes:
-    return keys.view(np.uint8).reshape(-1, 8)[:, :6].tobytes()
+    return keys.view(np.uint8).reshape(-1, 8)[:, :5].tobytes()
 
 
 def _unpacked(data: bytes) -> np.ndarray:
-    wide = np.zeros((len(data) // 6, 8), np.uint8)
-    wide[:, :6] = np.frombuffer(data, np.uint8).reshape(-1, 6)
+    wide = np.zeros((len(data) // 5, 8), np.uint8)
+    wide[:, :5] = np.frombuffer(data, np.uint8).reshape(-1, 5)
     return wide.reshape(-1).view(np.uint64)
 
 
@@ -85,9 +92,9 @@ def _table(schema: pa.Schema, **columns) -> pa.RecordBatch:
 
 
 def shared_shingles(docs: DataFrame, id_col: str, text_col: str, words: int, percent: int) -> DataFrame:
-    """``id, n, sig, prefix, terms`` per row of ``docs``.
+    """``id, n, sig, weight, prefix, terms`` per row of ``docs``.
 
-    ``sig`` identifies the set.  ``terms`` holds the shared shingles, rarest
+    ``sig`` identifies the set; ``weight`` is high if many other sets have its shingles.  ``terms`` holds the shared shingles, rarest
     first, if there are enough of them for a partner; of equal sets in one block
     only one has them.
     """
@@ -103,7 +110,7 @@ def shared_shingles(docs: DataFrame, id_col: str, text_col: str, words: int, per
         sets, sizes, sigs, seen, held = [], [], [], set(), 0
 
         def flush() -> Iterator[pa.RecordBatch]:
-            home = block & ((1 << bits) - 1)
+            home = ((block >> 24) + (block & 0xFFFFFF) * 31) & ((1 << bits) - 1)
             count = len(sizes)
             yield _table(schema, bucket=[home] * count, block=[block] * count, idx=np.arange(count, dtype=np.int32),
                          id=pa.concat_arrays(ids), n=np.array(sizes, np.int64), sig=np.array(sigs, np.uint64).view(np.int64))
@@ -120,8 +127,11 @@ def shared_shingles(docs: DataFrame, id_col: str, text_col: str, words: int, per
             heads, counts = keys[starts[long]], lengths[long].astype(np.uint32)
             if inside.any():
                 yield _table(schema, bucket=[home], block=[block], idx=np.array([-1], np.int32), owners=[owners[inside].tobytes()],
-                             keys=[(keys[inside] & LOW48 | (keys[inside] >> shift) << np.uint64(48)).tobytes()])
+                             keys=[(keys[inside] & LOW40 | (keys[inside] >> shift) << np.uint64(40)).tobytes()])
             keys, owners = keys[~inside], owners[~inside]
+            order = np.argsort(owners, kind="stable")
+            order = order[np.argsort((keys[order] >> shift).astype(np.uint16 if bits <= 16 else np.uint64), kind="stable")]
+            keys, owners = keys[order], owners[order]
             rows: dict[str, list] = {"bucket": [], "owners": [], "keys": [], "counts": []}
             for part, own, number in ((keys, owners, None), (heads, None, counts)):
                 bucket = (part >> shift).astype(np.int64)
@@ -129,7 +139,8 @@ def shared_shingles(docs: DataFrame, id_col: str, text_col: str, words: int, per
                 for a, b in zip(cuts[:-1], cuts[1:]):
                     rows["bucket"].append(int(bucket[a]))
                     rows["keys"].append(_packed(part[a:b]))
-                    rows["owners"].append(None if own is None else own[a:b].tobytes())
+                    # How many of the shingles each text owns, which takes less room than an owner for each.
+                    rows["owners"].append(None if own is None else np.bincount(own[a:b]).astype(np.uint32).tobytes())
                     rows["counts"].append(None if number is None else number[a:b].tobytes())
             yield _table(schema, block=[block] * len(rows["bucket"]), **rows)
 
@@ -167,8 +178,8 @@ def shared_shingles(docs: DataFrame, id_col: str, text_col: str, words: int, per
             return kept
         keys = [_unpacked(row["keys"]) for row in given]
         source = np.repeat(np.arange(len(given)), [len(own) for own in keys])
-        owners = np.concatenate([np.frombuffer(row["owners"], np.uint16) if row["owners"] is not None
-                                 else np.zeros(len(own), np.uint16) for row, own in zip(given, keys)])
+        owners = np.concatenate([np.zeros(len(own), np.uint16) if row["owners"] is None else np.repeat(
+            np.arange(len(row["owners"]) // 4, dtype=np.uint16), np.frombuffer(row["owners"], np.uint32)) for row, own in zip(given, keys)])
         weight = np.concatenate([np.frombuffer(row["counts"], np.uint32) if row["counts"] is not None
                                  else np.ones(len(own), np.uint32) for row, own in zip(given, keys)])
         keys = np.concatenate(keys)
@@ -180,7 +191,7 @@ def shared_shingles(docs: DataFrame, id_col: str, text_col: str, words: int, per
         order, keys, lengths = order[lengths > 1], keys[lengths > 1], lengths[lengths > 1]
         back = np.argsort(source[order], kind="stable")
         source, owners, keys, lengths = source[order][back], owners[order][back], keys[back], lengths[back]
-        keys = keys | np.uint64(given[0]["bucket"] & 0xFFFF) << np.uint64(48)
+        keys = keys | np.uint64(given[0]["bucket"] & 0xFFFFFF) << np.uint64(40)
         out: dict[str, list] = {"block": [], "owners": [], "keys": [], "counts": []}
         cuts = np.searchsorted(source, np.arange(len(given) + 1))
         for k in np.flatnonzero(np.diff(cuts)):
@@ -215,13 +226,14 @@ def shared_shingles(docs: DataFrame, id_col: str, text_col: str, words: int, per
         order = np.lexsort((keys, lengths, owners))
         offsets = np.concatenate([[0], np.cumsum(np.where(enough, shared, 0))]).astype(np.int32)
         terms = pa.ListArray.from_arrays(pa.array(offsets), pa.array(keys[order].view(np.int64)), mask=pa.array(~enough))
-        return pa.table({"id": texts["id"], "n": texts["n"], "sig": texts["sig"],
+        weight = np.bincount(owners, np.log(lengths), len(n)) / np.maximum(n, 1)
+        return pa.table({"id": texts["id"], "n": texts["n"], "sig": texts["sig"], "weight": pa.array(weight.astype(np.float32)),
                          "prefix": pa.array((shared - least_overlap(n, percent) + 1).astype(np.int32)), "terms": terms})
 
     dealt = docs.select(id_col, text_col).mapInArrow(deal, dealt_kind)
-    counted = saved(dealt.groupBy("bucket").applyInArrow(count_lists, dealt_kind.removeprefix("bucket bigint, ")), "shingle-lists")
+    counted = dealt.groupBy("bucket").applyInArrow(count_lists, dealt_kind.removeprefix("bucket bigint, "))
     return saved(counted.groupBy("block").applyInArrow(
-        prefixes, f"id {id_kind}, n bigint, sig bigint, prefix int, terms array<bigint>"), "shingle-sets")
+        prefixes, f"id {id_kind}, n bigint, sig bigint, weight float, prefix int, terms array<bigint>"), "shingle-sets")
 
 
 def divide_skip(query: np.ndarray, texts: list[np.ndarray], needs: list[int]) -> list[int]:
@@ -276,7 +288,7 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     wanted = pairs.join(parts, "a").select("a", F.pmod(F.hash("b"), "parts").alias("part"), "b")
     queries = parts.select("a", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), F.col("a").alias("b"))
     own = sets.select(F.col("sig").alias("b"), "n", "terms")
-    rows = wanted.unionByName(queries).join(own, "b").withColumn("search", F.pmod(F.hash("a", "part"), F.lit(searches)))
+    rows = small(saved(wanted.unionByName(queries), "searches"), BROADCAST_PAIRS).join(own, "b").withColumn("search", F.pmod(F.hash("a", "part"), F.lit(searches)))
 
     def search(table: pa.Table) -> pa.Table:
         table = table.sort_by([("a", "ascending"), ("part", "ascending")]).combine_chunks()
@@ -302,29 +314,32 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def similar_sets(sets: DataFrame, percent: int) -> DataFrame:
-    """``node, root`` for the sets (``sig, n, prefix, terms``) that have a similar other set."""
+    """``node, root`` for the sets (``sig, n, weight, prefix, terms``) that have a similar other set."""
     # Similar sets differ in size by less than one band.
-    band = F.floor(F.log(F.col("n") / 1.0) / math.log(100 / percent) + 1e-9).cast("int")
-    lists = sets.select(F.explode(F.slice("terms", 1, F.col("prefix"))).alias("term"), "sig", "n", band.alias("band"))
+    band = F.floor(F.log("n") / math.log(100 / percent) + 1e-9).cast("int")
+    lists = sets.select("sig", "n", "weight", band.alias("band"), F.size("terms").alias("shared"),
+                        F.posexplode(F.slice("terms", 1, F.col("prefix"))).alias("place", "term"))
+    lists = lists.select("term", "sig", "n", "weight", "band", (F.col("shared") - F.col("place")).alias("rest"))
     several = lists.groupBy("term").agg(F.count("*").alias("length")).where("length > 1").select("term")
     lists = saved(lists.join(several, "term"), "prefix-lists")
-    hubs = lists.groupBy("term", "band").agg(F.min("sig").alias("low"), F.max("sig").alias("high")).where("low != high")
-    near = lists.join(hubs, ["term", "band"])
-
-    def often(hub: str) -> DataFrame:
-        """Each set with the hub it meets in most lists."""
-        met = near.where(F.col("sig") != F.col(hub)).groupBy("sig", F.col(hub).alias("hub")).count()
-        return met.groupBy("sig").agg(F.max(F.struct("count", "hub")).alias("best")).select(F.col("best.hub").alias("a"), F.col("sig").alias("b"))
-
-    first = similar_pairs(often("low").unionByName(often("high")), sets, percent)
+    # The hub of a list is the set most like all others: of edited copies, the original.
+    hubs = lists.groupBy("term", "band").agg(F.max(F.struct("weight", "sig")).alias("hub"), F.count("*").alias("length")).where("length > 1")
+    met = (lists.join(hubs.select("term", "band", "hub"), ["term", "band"]).where("sig != hub.sig")
+           .groupBy("sig", "hub").count().groupBy("sig")
+           .agg(F.max(F.struct("count", "hub")).alias("often"), F.max("hub").alias("top")))
+    met = saved(met.select("sig", F.col("often.hub.sig").alias("often"), F.col("top.sig").alias("top")), "hubs")
+    tried = met.select(F.col("often").alias("a"), F.col("sig").alias("b")).unionByName(met.select(F.col("top").alias("a"), F.col("sig").alias("b")))
+    first = similar_pairs(tried, sets, percent)
     grouped = connected_components(first)
     known = saved(lists.join(grouped.withColumnRenamed("node", "sig"), "sig", "left")
                   .withColumn("root", F.coalesce("root", "sig")), "grouped-lists")
     open_terms = known.groupBy("term").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high").select("term")
-    left = known.join(open_terms, "term").select("term", "sig", "n", "root")
-    right = left.select("term", F.col("sig").alias("sig2"), F.col("n").alias("n2"), F.col("root").alias("root2"))
-    across = left.join(right, "term").where(
-        f"root < root2 AND 100 * least(n, n2) >= {percent} * greatest(n, n2)").select(F.col("sig").alias("a"), F.col("sig2").alias("b"))
+    left = saved(known.join(open_terms, "term").select("term", "sig", "n", "root", "band", "rest")
+                 .where(f"{100 + percent} * rest >= {percent} * (n + ceil({percent} * n / 100))"), "open-lists")
+    right = left.select("term", F.col("sig").alias("sig2"), F.col("n").alias("n2"), F.col("root").alias("root2"),
+                        F.col("rest").alias("rest2"), F.explode(F.array(F.col("band") - 1, F.col("band"), F.col("band") + 1)).alias("band"))
+    across = left.join(right, ["term", "band"]).where(
+        f"root < root2 AND {100 + percent} * least(rest, rest2) >= {percent} * (n + n2)").select(F.col("sig").alias("a"), F.col("sig2").alias("b"))
     second = similar_pairs(across, sets, percent)
     return connected_components(first.unionByName(second))
 
@@ -339,7 +354,7 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     unless all of their group lack one.
     """
     texts = shared_shingles(docs, id_col, text_col, words, percent)
-    sets = saved(texts.where("terms IS NOT NULL").dropDuplicates(["sig"]).select("sig", "n", "prefix", "terms"), "sets")
+    sets = saved(texts.where("terms IS NOT NULL").dropDuplicates(["sig"]).select("sig", "n", "weight", "prefix", "terms"), "sets")
     roots = saved(similar_sets(sets, percent), "set-groups")
     least = texts.where("n > 0").groupBy("sig").agg(F.min("id").alias("least")).join(
         roots.withColumnRenamed("node", "sig"), "sig", "left").withColumn("root", F.coalesce("root", "sig"))
