@@ -12,7 +12,7 @@ from tillroll import runners
 from tillroll.plans import incremental, jobs
 from tillroll.plans.sales_base import gross_sales_lines, store_month_sales
 from tillroll.sources.catalog import publish_table
-from tillroll.sources.reports import read_report, write_report
+from tillroll.sources.reports import plain_number, read_report, write_report
 from tillroll.sources.tables import load_tables, read_extract
 
 from .compare import normalised
@@ -144,3 +144,47 @@ def test_analysis_publishes_its_report(spark, sf0001, name, report):
 def test_analysis_writes_its_table(spark, odd, name, table):
     df = getattr(runners, name)(spark, odd)
     assert normalised(spark.table(table).collect()) == normalised(df.collect())
+
+
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_plain_numbers_keep_every_digit(spark, ansi):
+    expected = {1 / 15: "0.06666666666666667", 1e-17: "0.00000000000000001", 1e25: "1" + "0" * 25, 0.0: "0",
+                -0.0: "0", 12.5: "12.5", -1234567.25: "-1234567.25", 3e7: "30000000", -2.5e-5: "-0.000025",
+                float("inf"): "Infinity"}
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", ansi)
+    try:
+        rows = spark.createDataFrame([(x,) for x in expected], "x double").select("x", plain_number(F.col("x")).alias("text")).collect()
+        assert [row.text for row in rows] == [expected[row.x] for row in rows]
+        path = tempfile.mkdtemp(prefix="tillroll-csv-") + "/report"
+        write_report(spark.sql("SELECT CAST(0 AS DECIMAL(38,16)) AS zero, CAST('0.0000001' AS DECIMAL(20,16)) AS small"), path)
+        assert not any("E" in value for value in read_report(spark, path).first())
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
+
+
+def test_replaced_table_takes_new_columns_and_types(spark):
+    publish_table(spark.createDataFrame([(1, "Jan", 1)], "store_id long, month string, gross int"), "retyped")
+    publish_table(spark.sql("SELECT 'x' AS store_id, 2 AS mon, CAST(1.5 AS DECIMAL(9,2)) AS gross"), "retyped")
+    table = spark.table("retyped")
+    assert table.dtypes == [("store_id", "string"), ("mon", "int"), ("gross", "decimal(9,2)")]
+    assert [tuple(map(str, row)) for row in table.collect()] == [("x", "2", "1.50")]
+
+
+def test_report_follows_its_data(spark):
+    run = jobs.ReportRun(spark, tempfile.mkdtemp(prefix="tillroll-report-"), "same-key")
+    run.publish("sales", spark.range(3).toDF("n"))
+    run.publish("sales", spark.range(5).toDF("n"))
+    assert read_report(spark, run.path("sales")).count() == 5
+    again = jobs.ReportRun(spark, run.out_dir, "same-key", restart=True)
+    again.publish("sales", spark.range(7).toDF("n"))
+    assert read_report(spark, run.path("sales")).count() == 5
+
+
+def test_half_received_day_is_loaded_again(spark, sf0001):
+    lines = load_tables(spark, sf0001).pos_trans
+    folder = tempfile.mkdtemp(prefix="tillroll-merge-") + "/table"
+    incremental.merge_receipt_days(lines.where("prod_nbr % 2 = 0"), folder).collect()
+    merged = incremental.merge_receipt_days(lines, folder).select("store_id", "month", "gross")
+    whole = store_month_sales(gross_sales_lines(lines)).select("store_id", "month", "gross")
+    assert normalised(merged.collect()) == normalised(whole.collect())

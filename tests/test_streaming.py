@@ -74,6 +74,17 @@ def test_dedup(spark, folder):
          read_extract(spark, folder, "pos_trans").distinct())
 
 
+def test_dedup_of_files_in_reverse_order(spark, folder):
+    base = tempfile.mkdtemp(prefix="tillroll-stream-")
+    lines = read_extract(spark, folder, "pos_trans").withColumn("rcvd_date", F.to_date("rcvd_ts"))
+    # Both deliveries hold every line, the later receipt dates land first.
+    for part, condition in enumerate(["rcvd_date >= '2016-03-01'", "true"]):
+        _deliver(lines.where(condition), f"{base}/landing/d{part}", 1_600_000_000 + part * 10_000)
+        found = jobs.stream_dedup_transactions(spark, f"{base}/landing", f"{base}/work")
+        found.collect()
+    same(found, read_extract(spark, folder, "pos_trans").distinct())
+
+
 def test_late_arrivals(spark, folder):
     lines = read_extract(spark, folder, "pos_trans")
     lag = F.datediff(F.to_date("rcvd_ts"), parse_sale_date("sls_dte_nbr"))

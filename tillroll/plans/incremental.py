@@ -6,8 +6,9 @@ system (``rcvd_ts``).  Each receipt day is a batch:
 * its sale lines are summed per store and month and written as that day's
   increment, in the day's own partition, replacing the partition if the day
   is loaded again (so a rerun after a failure never adds a day twice);
-* once its increment is committed, the day is recorded in the load log, and
-  later runs skip it.
+* once its increment is committed, the day is recorded in the load log with its
+  number of lines, and later runs skip it unless that number has changed (a day
+  that was still arriving is loaded again, whole).
 
 All pending days are processed by one Spark job (one shuffle), each into its
 own partition.  The store-month table is the sum of all increments per store
@@ -17,24 +18,25 @@ an old month simply add to that month's row when their day is loaded.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.classify import is_sale
 from tillroll.functions.dates import month_name, parse_sale_date
 from tillroll.functions.money import gross
+from tillroll.session import materialize
+from tillroll.sources.reports import path_exists
 
 
 def _loaded_days(spark: SparkSession, log_dir: str) -> DataFrame:
-    try:
-        return spark.read.parquet(log_dir).select("rcvd_date").distinct()
-    except AnalysisException:
-        return spark.createDataFrame([], "rcvd_date date")
+    """Receipt days with the number of lines they had when last loaded."""
+    if not path_exists(spark, log_dir):
+        return spark.createDataFrame([], "rcvd_date date, n_lines bigint")
+    return spark.read.parquet(log_dir).groupBy("rcvd_date").agg(F.max_by("n_lines", "loaded_at").alias("n_lines"))
 
 
 def merge_receipt_days(pos_trans: DataFrame, table_dir: str) -> DataFrame:
-    """Load every receipt day not yet loaded and return the merged store-month table.
+    """Load every receipt day that is new or has changed and return the merged store-month table.
 
     Columns: store_id, month, gross (exact sum) and last_rcvd_date.
     """
@@ -43,7 +45,11 @@ def merge_receipt_days(pos_trans: DataFrame, table_dir: str) -> DataFrame:
     increments_dir, log_dir = f"{base}/increments", f"{base}/loaded"
 
     lines = pos_trans.withColumn("rcvd_date", F.to_date("rcvd_ts"))
-    pending = lines.join(_loaded_days(spark, log_dir), "rcvd_date", "left_anti")
+    counts = lines.groupBy("rcvd_date").agg(F.count("*").alias("n_lines"))
+    known = _loaded_days(spark, log_dir)
+    days = materialize(counts.join(known, counts["rcvd_date"].eqNullSafe(known["rcvd_date"])
+                                   & (counts["n_lines"] == known["n_lines"]), "left_anti"))
+    pending = lines.join(days, lines["rcvd_date"].eqNullSafe(days["rcvd_date"]), "left_semi")
     increments = (pending.where(is_sale())
                   .withColumn("month", month_name(parse_sale_date("sls_dte_nbr")))
                   .where(F.col("month").isNotNull())
@@ -52,18 +58,17 @@ def merge_receipt_days(pos_trans: DataFrame, table_dir: str) -> DataFrame:
     (increments.repartition("rcvd_date").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy("rcvd_date").parquet(increments_dir))
-    days = pending.select("rcvd_date").distinct().withColumn("loaded_at", F.current_timestamp())
-    days.coalesce(1).write.mode("append").parquet(log_dir)
+    days.withColumn("loaded_at", F.current_timestamp()).coalesce(1).write.mode("append").parquet(log_dir)
     return store_month_table(spark, table_dir)
 
 
 def store_month_table(spark: SparkSession, table_dir: str) -> DataFrame:
     """The merged store-month table: every loaded increment summed per store and month."""
-    try:
-        increments = spark.read.parquet(f"{table_dir.rstrip('/')}/increments")
-    except AnalysisException:
+    if not path_exists(spark, f"{table_dir.rstrip('/')}/loaded"):
         return spark.createDataFrame(
             [], "store_id bigint, month string, gross decimal(38,2), last_rcvd_date date")
+    increments = spark.read.schema("store_id bigint, month string, gross decimal(38,2), rcvd_date date").parquet(
+        f"{table_dir.rstrip('/')}/increments")
     return (increments.groupBy("store_id", "month")
             .agg(F.sum("gross").cast("decimal(38,2)").alias("gross"),
                  F.max("rcvd_date").alias("last_rcvd_date")))

@@ -59,7 +59,9 @@ GROSS_SALES_COLUMNS = ("phrmcy_nbr", "prod_nbr", "sls_qty", "ext_sls_amt", "rcvd
 class ReportRun:
     """Where one run writes its reports, and which of them it should produce.
 
-    ``only`` limits the run to some report names; ``None`` means all.
+    ``only`` limits the run to some report names; ``None`` means all.  Reports are
+    always written anew, except when ``restart`` says that this run goes on with
+    the stopped run of the same key; then finished reports stay.
     """
 
     spark: SparkSession
@@ -67,6 +69,7 @@ class ReportRun:
     run_key: str
     only: frozenset[str] | None = None
     written: list[str] = field(default_factory=list)
+    restart: bool = False
 
     def path(self, name: str) -> str:
         return f"{self.out_dir.rstrip('/')}/{name}"
@@ -75,10 +78,10 @@ class ReportRun:
         return self.only is None or name in self.only
 
     def publish(self, name: str, df: DataFrame) -> None:
-        """Write report ``name`` unless this run already completed it."""
+        """Write report ``name``; a restarted run keeps it if it is complete."""
         if not self.wanted(name):
             return
-        if report_complete(self.spark, self.path(name), self.run_key):
+        if self.restart and report_complete(self.spark, self.path(name), self.run_key):
             return
         publish_report(df, self.path(name), self.run_key)
         self.written.append(name)
@@ -306,12 +309,13 @@ def full_report_run(spark: SparkSession, source: str, out_dir: str, fmt: str = "
     """Ingest, audit, gross sales, coverage, months, performance and density.
 
     Writes the eighteen reports below ``out_dir`` (or only ``reports``) and
-    returns one row per report present for this run: report, rows.  Rerunning
-    with the same ``run_key`` after a stop keeps the finished reports and
-    rewrites the rest.
+    returns one row per report present for this run: report, rows.  Every report
+    is written anew, unless ``run_key`` names a stopped run to go on with: its
+    finished reports stay, the rest is written.
     """
     key = run_key or default_run_key(source, fmt)
-    run = ReportRun(spark, out_dir, key, frozenset(reports) if reports is not None else None)
+    run = ReportRun(spark, out_dir, key, frozenset(reports) if reports is not None else None,
+                    restart=run_key is not None)
     ingest_pos_extracts(spark, source, fmt, prefix).collect()
     tables = tables_from_catalog(spark, prefix)
     transaction_audit_job(tables, run)

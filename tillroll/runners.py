@@ -415,8 +415,7 @@ def store_density_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def full_report_run(spark: SparkSession, folder: str) -> DataFrame:
-    run = _report_run(spark, folder)
-    return jobs.full_report_run(spark, folder, run.out_dir, run_key=run.run_key)
+    return jobs.full_report_run(spark, folder, _report_run(spark, folder).out_dir)
 
 
 def export_report_csv(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,11 +1,11 @@
 """Catalog tables that later SQL reports read by name.
 
-Tables are external Parquet tables whose data lives in versioned folders
-below a shared folder.  Replacing a table writes the new version to a fresh
-folder first and then points the table at it with one ``ALTER TABLE ... SET
-LOCATION``: readers see the old rows or the new rows, never a half-written
-table.  Earlier version folders are left in place for readers that are still
-running; removing them is left to the operator's retention policy.
+A table is a catalog view over Parquet files in a versioned folder below a
+shared folder.  Replacing it writes the new version to a fresh folder first and
+then swaps the view in one step, columns and types included: readers see the old
+table or the new one, never a half-written or mixed one.  Earlier version folders
+stay for readers that are still running; a retention job may remove every
+``v-...`` folder of a table but the one that ``DESCRIBE EXTENDED`` names.
 """
 
 from __future__ import annotations
@@ -35,14 +35,13 @@ def publish_table(df: DataFrame, name: str, folder: str | None = None) -> DataFr
     base = (folder or tables_folder(spark)).rstrip("/")
     version = f"{base}/{name.lower()}/v-{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(version)
-    if spark.catalog.tableExists(name):
-        spark.sql(f"ALTER TABLE {_quote(name)} SET LOCATION '{version}'")
-        spark.catalog.refreshTable(name)
-    else:
-        spark.sql(f"CREATE TABLE {_quote(name)} USING parquet LOCATION '{version}'")
+    if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType != "VIEW":
+        drop_table(spark, name)
+    spark.sql(f"CREATE OR REPLACE VIEW {_quote(name)} AS SELECT * FROM parquet.`{version}`")
     return spark.table(name)
 
 
 def drop_table(spark: SparkSession, name: str) -> None:
     """Drop catalog table ``name`` if it exists (its data folders stay)."""
-    spark.sql(f"DROP TABLE IF EXISTS {_quote(name)}")
+    is_view = spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType == "VIEW"
+    spark.sql(f"DROP {'VIEW' if is_view else 'TABLE'} IF EXISTS {_quote(name)}")

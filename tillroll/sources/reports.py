@@ -29,14 +29,26 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
-# Doubles are printed through a decimal of this scale, then trailing zeros go.
-_PLAIN_SCALE = 16
+_NUMBER = r"^(-?)(\d+)(?:\.(\d+))?(?:E([+-]?\d+))?$"
 
 
 def plain_number(col: Column) -> Column:
-    """A double as text in plain notation, without exponent or trailing zeros."""
-    fixed = col.cast(T.DecimalType(38, _PLAIN_SCALE)).cast("string")
-    return F.regexp_replace(fixed, r"\.?0+$", "")
+    """A number as text in plain notation, without exponent or trailing zeros.
+
+    Starts from the number's own shortest text and moves the decimal point, so no
+    digit is lost, however small or large the number.  NaN and infinity keep
+    their names.
+    """
+    text = col.cast("string")
+    sign, whole, part, power = (F.regexp_extract(text, _NUMBER, k) for k in (1, 2, 3, 4))
+    digits = F.concat(whole, part)
+    point = F.length(whole) + F.coalesce(power.try_cast("int"), F.lit(0))
+    padded = F.concat(F.repeat(F.lit("0"), F.greatest(1 - point, F.lit(0))), digits,
+                      F.repeat(F.lit("0"), F.greatest(point - F.length(digits), F.lit(0))))
+    point = F.greatest(point, F.lit(1))
+    moved = F.concat(F.substring(padded, F.lit(1), point), F.lit("."), F.substring(padded, point + 1, F.length(padded)))
+    short = F.concat(sign, F.regexp_replace(moved, r"\.?0*$", ""))
+    return F.when(~text.rlike(_NUMBER), text).when(short == "-0", "0").otherwise(short)
 
 
 def as_report_text(df: DataFrame) -> DataFrame:
@@ -47,6 +59,9 @@ def as_report_text(df: DataFrame) -> DataFrame:
         dt = field.dataType
         if isinstance(dt, (T.DoubleType, T.FloatType)):
             c = plain_number(c)
+        elif isinstance(dt, T.DecimalType):
+            text = c.cast("string")
+            c = F.when(text.contains("E"), plain_number(c)).otherwise(text)
         elif isinstance(dt, (T.ArrayType, T.MapType, T.StructType)):
             c = F.to_json(c)
         elif not isinstance(dt, T.StringType):

@@ -58,9 +58,8 @@ def stream_dedup_transactions(spark: SparkSession, landing: str, work: str,
                               files_per_batch: int = 30) -> DataFrame:
     """Each distinct line once, appended as lines arrive."""
     sink, checkpoint = _paths(work, "distinct_lines")
-    p.run_append(p.distinct_lines(p.pos_stream(spark, landing, files_per_batch)),
-                 sink, checkpoint).awaitTermination()
-    return spark.read.parquet(sink)
+    p.run_distinct(p.pos_stream(spark, landing, files_per_batch), sink, checkpoint).awaitTermination()
+    return spark.read.parquet(sink).select(*p.RAW_COLUMNS)
 
 
 def stream_store_day_voids(spark: SparkSession, landing: str, work: str,

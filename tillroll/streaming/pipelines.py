@@ -17,22 +17,26 @@ Two sinks are used:
 
 No aggregate drops late lines: aggregates are keyed by store, month, day or
 class, without a watermark (their state grows with the keys, not the lines).
-Only de-duplication uses a watermark on the receipt time, to bound its state;
-lines arrive in receipt order, so a copy never falls behind the horizon.
+De-duplication keeps no state at all: it compares each micro-batch with the
+stored lines of the same receipt dates.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StructField, StructType
 
 from tillroll.functions.classify import CLASSES, class_filter, is_class, is_sale, txn_class
 from tillroll.functions.dates import month_name, parse_sale_date
 from tillroll.functions.money import gross
 from tillroll.plans.audit import RAW_COLUMNS
+from tillroll.sources.reports import path_exists
 from tillroll.sources.tables import SCHEMAS
 
 
@@ -91,20 +95,6 @@ def store_day_voids(lines: DataFrame) -> DataFrame:
                  F.count_if(is_class("anomaly")).alias("anomalies")))
 
 
-def distinct_lines(lines: DataFrame, horizon: str = "2 days") -> DataFrame:
-    """Each distinct line once; copies are identical in every column, receipt time included.
-
-    The watermark needs a time-zone-aware timestamp, so the receipt time is
-    also carried as one; it is part of the key (a function of ``rcvd_ts``),
-    which lets the state of lines older than the horizon be dropped.
-    """
-    event = F.col("rcvd_ts").cast("timestamp")
-    return (lines.withColumn("_event_ts", event)
-            .withWatermark("_event_ts", horizon)
-            .dropDuplicates([*RAW_COLUMNS, "_event_ts"])
-            .select(*RAW_COLUMNS))
-
-
 # Sinks -----------------------------------------------------------------------
 
 def run_upserts(aggregates: DataFrame, sink: str, checkpoint: str,
@@ -144,6 +134,30 @@ def run_append(rows: DataFrame, sink: str, checkpoint: str,
     return writer.start()
 
 
+def run_distinct(lines: DataFrame, sink: str, checkpoint: str) -> StreamingQuery:
+    """Append each distinct line once, in whatever order copies arrive.
+
+    Copies share their receipt time, so a micro-batch is compared only with the
+    stored lines of the receipt dates it holds; there is no state to outgrow
+    memory and no line is ever too late.  A batch that runs again after a
+    restart replaces its own files and ignores them in the comparison.
+    """
+    def write_batch(batch: DataFrame, epoch_id: int) -> None:
+        spark = batch.sparkSession
+        fresh = batch.select(*RAW_COLUMNS).distinct().withColumn("rcvd_date", F.to_date("rcvd_ts"))
+        if epoch_id and path_exists(spark, sink):
+            stored = (spark.read.schema(StructType([*fresh.schema.fields, StructField("epoch", LongType())]))
+                      .parquet(sink).where(F.col("epoch") < epoch_id))
+            dates = fresh.select("rcvd_date").distinct()
+            stored = stored.join(dates, stored["rcvd_date"].eqNullSafe(dates["rcvd_date"]), "left_semi")
+            same = reduce(and_, (fresh[name].eqNullSafe(stored[name]) for name in RAW_COLUMNS))
+            fresh = fresh.join(stored, same, "left_anti")
+        fresh.write.mode("overwrite").partitionBy("rcvd_date").parquet(f"{sink}/epoch={epoch_id}")
+
+    return (lines.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True).start())
+
+
 def complete_type_counts(current: DataFrame) -> DataFrame:
     """All five classes from a running type-count table, zeros included."""
     spark = current.sparkSession
