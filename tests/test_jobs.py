@@ -12,7 +12,7 @@ from tillroll import runners
 from tillroll.plans import incremental, jobs
 from tillroll.plans.sales_base import gross_sales_lines, store_month_sales
 from tillroll.sources.catalog import publish_table
-from tillroll.sources.reports import plain_number, read_report, write_report
+from tillroll.sources.reports import CSV_OPTIONS, plain_number, read_report, write_report
 from tillroll.sources.tables import load_tables, read_extract
 
 from .compare import normalised
@@ -188,3 +188,31 @@ def test_half_received_day_is_loaded_again(spark, sf0001):
     merged = incremental.merge_receipt_days(lines, folder).select("store_id", "month", "gross")
     whole = store_month_sales(gross_sales_lines(lines)).select("store_id", "month", "gross")
     assert normalised(merged.collect()) == normalised(whole.collect())
+
+
+def test_csv_extracts_give_the_same_reports(spark, odd):
+    base = tempfile.mkdtemp(prefix="tillroll-csv-run-")
+    for name, df in load_tables(spark, odd).as_dict().items():
+        df.write.options(**CSV_OPTIONS).csv(f"{base}/{name}.csv")
+    jobs.full_report_run(spark, odd, f"{base}/a", prefix="a_").collect()
+    jobs.full_report_run(spark, base, f"{base}/b", fmt="csv", prefix="b_").collect()
+    for name in jobs.REPORT_NAMES:
+        first, second = (read_report(spark, f"{base}/{run}/{name}").collect() for run in "ab")
+        assert normalised(first) == normalised(second), name
+
+
+def test_runs_that_share_a_catalog_do_not_mix(spark):
+    runs = [jobs.ReportRun(spark, tempfile.mkdtemp(prefix="tillroll-run-"), key) for key in "ab"]
+    first = runs[0].table("shared_name", lambda: spark.range(3).toDF("n"))
+    second = runs[1].table("shared_name", lambda: spark.range(5).toDF("n"))
+    assert (first.count(), second.count(), spark.table("shared_name").count()) == (3, 5, 5)
+    # The first run is restarted: it goes on with its own version and builds nothing.
+    again = jobs.ReportRun(spark, runs[0].out_dir, "a", restart=True)
+    assert again.table("shared_name", lambda: pytest.fail("built again")).count() == 3
+
+
+def test_amounts_may_be_line_totals(spark):
+    lines = spark.sql("SELECT 20160105L AS sls_dte_nbr, 3 AS sls_qty, CAST(2.50 AS DECIMAL(18,2)) AS ext_sls_amt")
+    each, total = (gross_sales_lines(lines, amount_is_total=flag) for flag in (False, True))
+    assert [str(df.first().gross) for df in (each, total)] == ["7.50", "2.50"]
+    assert each.schema["gross"].dataType == total.schema["gross"].dataType

@@ -10,9 +10,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def gross(amount: str = "ext_sls_amt", qty: str = "sls_qty") -> Column:
-    """Line gross: amount per unit times quantity, exact (decimal(29,2))."""
-    return F.col(amount) * F.col(qty)
+def gross(amount: str = "ext_sls_amt", qty: str = "sls_qty", amount_is_total: bool = False) -> Column:
+    """Line gross, exact (decimal(29,2)): amount per unit times quantity, or the amount if it is the line's total."""
+    return F.col(amount).cast("decimal(29,2)") if amount_is_total else F.col(amount) * F.col(qty)
 
 
 def ratio(numerator: Column, denominator: Column) -> Column:

@@ -61,18 +61,21 @@ def _target_ranks(n: Column, probs: Sequence[float]) -> Column:
 def ranked_values(df: DataFrame, value: str, groups: Sequence[str] = (),
                   probs: Sequence[float] | None = None,
                   buckets: int = DEFAULT_BUCKETS,
-                  accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
+                  accuracy: int = DEFAULT_ACCURACY, save_counts: bool = True) -> DataFrame:
     """Distinct non-null values with their frequency and the rows below them.
 
     Returns the group columns and ``value``, ``freq`` (rows holding the
     value), ``below`` (rows of the group with a smaller value) and ``n``
     (non-null rows of the group).  With ``probs`` only the buckets holding the
-    ranks needed for those quantiles are ranked.
+    ranks needed for those quantiles are ranked.  The value counts are read three
+    times; ``save_counts=False`` counts again instead of saving them, for a ``df``
+    that is itself saved and holds about one row per value.
     """
     groups = list(groups)
-    freq = materialize(df.where(F.col(value).isNotNull())
-                       .groupBy(*groups, F.col(value).alias("_v"))
-                       .agg(F.count(F.lit(1)).alias("_f")))
+    freq = (df.where(F.col(value).isNotNull()).groupBy(*groups, F.col(value).alias("_v"))
+            .agg(F.count(F.lit(1)).alias("_f")))
+    if save_counts:
+        freq = materialize(freq)
     fractions = [i / buckets for i in range(1, buckets)]
     stats = freq.groupBy(*groups).agg(
         F.sum("_f").alias("_n"),
@@ -110,9 +113,29 @@ def _name(p: float) -> str:
     return f"p{round(p * 100):02d}"
 
 
+def quantile_aggregates(value: str, probs: Sequence[float], names: Sequence[str]) -> list[Column]:
+    """Aggregates over a ranked-values table that yield each quantile's inputs."""
+    v = F.col(value).cast("double")
+    below, freq, n = F.col("below"), F.col("freq"), F.col("n")
+    aggs = []
+    for p, name in zip(probs, names):
+        h = (n - 1).cast("double") * F.lit(float(p))
+        for tag, rank in (("lo", F.floor(h)), ("hi", F.ceil(h))):
+            aggs.append(F.max(F.when((below <= rank) & (rank < below + freq), v))
+                        .alias(f"_{name}_{tag}"))
+        aggs.append(F.max(h - F.floor(h)).alias(f"_{name}_d"))
+    return aggs
+
+
+def quantile_result(name: str) -> Column:
+    """Quantile ``name`` interpolated from its aggregated inputs."""
+    lo, hi, d = F.col(f"_{name}_lo"), F.col(f"_{name}_hi"), F.col(f"_{name}_d")
+    return F.when(d == 0, lo).otherwise(lo + (hi - lo) * d).alias(name)
+
+
 def quantiles(df: DataFrame, value: str, probs: Sequence[float],
               groups: Sequence[str] = (), names: Sequence[str] | None = None,
-              buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+              buckets: int = DEFAULT_BUCKETS, save_counts: bool = True) -> DataFrame:
     """Exact interpolated quantiles of ``value``, one row per group.
 
     Columns: the group columns, one double per probability (named ``names``
@@ -121,29 +144,14 @@ def quantiles(df: DataFrame, value: str, probs: Sequence[float],
     """
     groups = list(groups)
     names = list(names or [_name(p) for p in probs])
-    ranked = ranked_values(df, value, groups, probs, buckets)
-    v = F.col(value).cast("double")
-    below, freq, n = F.col("below"), F.col("freq"), F.col("n")
-
-    def at(rank: Column) -> Column:
-        return F.max(F.when((below <= rank) & (rank < below + freq), v))
-
-    aggs = [F.max("n").alias("n")]
-    for p, name in zip(probs, names):
-        h = (n - 1).cast("double") * F.lit(float(p))
-        aggs += [at(F.floor(h)).alias(f"_{name}_lo"), at(F.ceil(h)).alias(f"_{name}_hi"),
-                 F.max(h - F.floor(h)).alias(f"_{name}_d")]
-    out = ranked.groupBy(*groups).agg(*aggs)
-    cols = []
-    for name in names:
-        lo, hi, d = F.col(f"_{name}_lo"), F.col(f"_{name}_hi"), F.col(f"_{name}_d")
-        cols.append(F.when(d == 0, lo).otherwise(lo + (hi - lo) * d).alias(name))
-    return out.select(*groups, *cols, "n")
+    ranked = ranked_values(df, value, groups, probs, buckets, save_counts=save_counts)
+    out = ranked.groupBy(*groups).agg(F.max("n").alias("n"), *quantile_aggregates(value, probs, names))
+    return out.select(*groups, *[quantile_result(name) for name in names], "n")
 
 
-def quantile_scalar(df: DataFrame, value: str, p: float) -> Column:
+def quantile_scalar(df: DataFrame, value: str, p: float, save_counts: bool = True) -> Column:
     """Exact quantile ``p`` of ``value`` over the whole table, as a scalar column."""
-    return quantiles(df, value, [p], names=["q"]).select("q").scalar()
+    return quantiles(df, value, [p], names=["q"], save_counts=save_counts).select("q").scalar()
 
 
 def strict_cut(df: DataFrame, value: str, p: float, side: str) -> DataFrame:
@@ -155,7 +163,7 @@ def strict_cut(df: DataFrame, value: str, p: float, side: str) -> DataFrame:
     store or name), not for raw fact rows.
     """
     df = materialize(df)
-    cut = quantile_scalar(df, value, p)
+    cut = quantile_scalar(df, value, p, save_counts=False)
     with_cut = df.withColumn("cut", cut)
     if side == "above":
         return with_cut.where(F.col(value) > F.col("cut"))

@@ -18,14 +18,16 @@ Reports are published whole or not at all (see
 :mod:`tillroll.sources.reports`).  A run has a *run key*; a report that is
 complete for the same key is skipped when the run is restarted, and an
 interrupted one is rewritten, so a restarted run ends with exactly the
-reports an uninterrupted run writes.
+reports an uninterrupted run writes.  It also goes on with the tables it stored
+before, and leaves out every step whose reports are all finished.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,9 +38,10 @@ from tillroll.operators.hierarchy import product_categories
 from tillroll.plans import audit, coverage, density, performance, sales
 from tillroll.plans.sales_base import gross_sales_lines, store_month_sales
 from tillroll.session import shared_folder
-from tillroll.sources.catalog import drop_table, publish_table
-from tillroll.sources.reports import publish_report, read_report, report_complete
-from tillroll.sources.tables import TABLE_NAMES, PosTables, read_extract, tables_from_catalog
+from tillroll.sources.catalog import drop_table, publish_table, show_version, write_version
+from tillroll.sources.reports import (path_exists, publish_report, read_marker, read_report, report_complete,
+                                      write_marker)
+from tillroll.sources.tables import TABLE_NAMES, PosTables, read_extract
 
 # The eighteen report names of the analysis, in the order it writes them.
 REPORT_NAMES = (
@@ -91,6 +94,20 @@ class ReportRun:
         if self.only is None:
             publish_report(df, self.path(f"charts/{name}"), self.run_key)
 
+    def finished(self, *names: str) -> bool:
+        """Whether nothing is left to write of these reports and charts (``charts/...``)."""
+        return all(self.restart and report_complete(self.spark, self.path(name), self.run_key)
+                   for name in names if self.wanted(name))
+
+    def table(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        """Catalog table ``name``; a restarted run goes on with the version it stored before."""
+        note = self.path(f"tables/{name}")
+        run_key, _, version = ((read_marker(self.spark, note) if self.restart else None) or "").partition(" ")
+        if run_key != self.run_key or not path_exists(self.spark, f"{version}/_SUCCESS"):
+            version = write_version(build(), name)
+            write_marker(self.spark, note, f"{self.run_key} {version}")
+        return show_version(self.spark, name, version)
+
     def summary(self, names: Iterable[str]) -> DataFrame:
         """One row per report present: report, rows (data rows read back from disk)."""
         parts = [read_report(self.spark, self.path(n)).agg(
@@ -113,6 +130,12 @@ def default_run_key(source: str, fmt: str, **params) -> str:
 
 # Ingest ---------------------------------------------------------------------
 
+def _extract_with_date(spark: SparkSession, source: str, name: str, fmt: str) -> DataFrame:
+    """One extract with declared types; ``pos_trans`` gains ``sale_date``."""
+    df = read_extract(spark, source, name, fmt)
+    return df.withColumn("sale_date", parse_sale_date("sls_dte_nbr")) if name == "pos_trans" else df
+
+
 def ingest_pos_extracts(spark: SparkSession, source: str, fmt: str = "parquet",
                         prefix: str = "") -> DataFrame:
     """Store the seven extracts as catalog tables; report rows and unparseable dates.
@@ -123,10 +146,7 @@ def ingest_pos_extracts(spark: SparkSession, source: str, fmt: str = "parquet",
     """
     parts = []
     for name in TABLE_NAMES:
-        df = read_extract(spark, source, name, fmt)
-        if name == "pos_trans":
-            df = df.withColumn("sale_date", parse_sale_date("sls_dte_nbr"))
-        stored = publish_table(df, f"{prefix}{name}")
+        stored = publish_table(_extract_with_date(spark, source, name, fmt), f"{prefix}{name}")
         if name == "pos_trans":
             bad = F.count_if(F.col("sls_dte_nbr").isNotNull() & F.col("sale_date").isNull())
         else:
@@ -243,7 +263,11 @@ def monthly_revenue_job(sales_table: DataFrame, run: ReportRun, prefix: str = ""
 
     Returns month, median_sales, mean_sales, total_sales, stores, month_index.
     """
-    store_months = publish_table(store_month_sales(sales_table), f"{prefix}store_month_sales")
+    return monthly_reports(publish_table(store_month_sales(sales_table), f"{prefix}store_month_sales"), run)
+
+
+def monthly_reports(store_months: DataFrame, run: ReportRun) -> DataFrame:
+    """The monthly reports of :func:`monthly_revenue_job` from stored store-months."""
     summary = performance.monthly_sales_summary(store_months)
     run.publish("AggMonthSales", summary.select("month", "median", "mean"))
     run.publish("monthsalesfinal", summary)
@@ -255,12 +279,20 @@ def monthly_revenue_job(sales_table: DataFrame, run: ReportRun, prefix: str = ""
 # Store performance ----------------------------------------------------------
 
 def store_performance_job(sales_table: DataFrame, store_months: DataFrame, tables: PosTables,
-                          run: ReportRun, prefix: str = "", top_p: float = 0.9,
-                          bottom_p: float = 0.1,
-                          category: str = "HOME HEALTH CARE") -> DataFrame:
-    """Average monthly sales per store name, top and bottom cohorts and their mix."""
-    avgs = publish_table(performance.store_avg_monthly_sales(store_months, tables.phrmcy_master),
+                          run: ReportRun, prefix: str = "", **cuts) -> DataFrame:
+    """Average monthly sales per store name, top and bottom cohorts and their mix.
+
+    ``cuts`` goes to :func:`performance_reports`.
+    """
+    avgs = publish_table(performance.store_averages(store_months, tables.phrmcy_master),
                          f"{prefix}store_avg_monthly_sales")
+    return performance_reports(sales_table, avgs, tables, run, **cuts)
+
+
+def performance_reports(sales_table: DataFrame, avgs: DataFrame, tables: PosTables, run: ReportRun,
+                        top_p: float = 0.9, bottom_p: float = 0.1,
+                        category: str = "HOME HEALTH CARE") -> DataFrame:
+    """The reports of :func:`store_performance_job` from stored averages per store name."""
     cats = product_categories(tables.prod_master, tables.prod_seg, tables.prod_sub_cat,
                               tables.prod_cat)
     top = performance.top_stores(avgs, top_p)
@@ -305,25 +337,39 @@ def store_density_job(store_avgs: DataFrame, tables: PosTables, run: ReportRun,
 
 def full_report_run(spark: SparkSession, source: str, out_dir: str, fmt: str = "parquet",
                     run_key: str | None = None, reports: Iterable[str] | None = None,
-                    prefix: str = "") -> DataFrame:
+                    prefix: str = "", amount_is_total: bool = False) -> DataFrame:
     """Ingest, audit, gross sales, coverage, months, performance and density.
 
     Writes the eighteen reports below ``out_dir`` (or only ``reports``) and
     returns one row per report present for this run: report, rows.  Every report
     is written anew, unless ``run_key`` names a stopped run to go on with: its
-    finished reports stay, the rest is written.
+    finished reports and stored tables stay, the rest is written.  Each step gets
+    the tables of this run itself, so runs that share a catalog do not mix.
     """
     key = run_key or default_run_key(source, fmt)
     run = ReportRun(spark, out_dir, key, frozenset(reports) if reports is not None else None,
                     restart=run_key is not None)
-    ingest_pos_extracts(spark, source, fmt, prefix).collect()
-    tables = tables_from_catalog(spark, prefix)
-    transaction_audit_job(tables, run)
-    sales_table = gross_sales_refresh(spark.table(f"{prefix}pos_trans"), f"{prefix}{GROSS_SALES_TABLE}")
-    product_sales_report_job(sales_table, tables, run)
-    store_coverage_job(tables, run, prefix)
-    monthly_revenue_job(sales_table, run, prefix)
-    store_months = spark.table(f"{prefix}store_month_sales")
-    store_performance_job(sales_table, store_months, tables, run, prefix)
-    store_density_job(spark.table(f"{prefix}store_avg_monthly_sales"), tables, run, prefix)
+    tables = PosTables.of(**{name: run.table(f"{prefix}{name}", partial(_extract_with_date, spark, source, name, fmt))
+                             for name in TABLE_NAMES})
+    sales_table = run.table(f"{prefix}{GROSS_SALES_TABLE}", lambda: gross_sales_lines(
+        tables.pos_trans, amount_is_total).select(*GROSS_SALES_COLUMNS))
+    store_months = run.table(f"{prefix}store_month_sales", lambda: store_month_sales(sales_table))
+    store_avgs = run.table(f"{prefix}store_avg_monthly_sales", lambda: performance.store_averages(
+        store_months, tables.phrmcy_master))
+    if not run.finished("POS_summary", "otherLocations", "OtherTransactionSummary", "void_locations",
+                        "VoidTransactionSummary"):
+        transaction_audit_job(tables, run)
+    if not run.finished("HighValueProds", "MoneyOrderLocations", "charts/gross_sales_profile",
+                        "charts/gross_sales_histogram"):
+        product_sales_report_job(sales_table, tables, run)
+    if not run.finished("Store_Tally", "charts/reporting_store_count"):
+        store_coverage_job(tables, run, prefix)
+    if not run.finished("AggMonthSales", "monthsalesfinal"):
+        monthly_reports(store_months, run)
+    if not run.finished("AverageMonthlySales", "SaleTop10", "SalesHigh", "SaleBottom10", "SalesPoor",
+                        "HomeHealthCare", "charts/top_stores_by_state", "charts/bottom_stores_by_state"):
+        performance_reports(sales_table, store_avgs, tables, run)
+    if not run.finished("StoreDensity1", "StoreDensityBottom", "charts/density_upper_trend",
+                        "charts/density_lower_trend"):
+        store_density_job(store_avgs, tables, run, prefix)
     return run.summary(REPORT_NAMES)

@@ -29,7 +29,7 @@ def monthly_store_averages(store_months: DataFrame) -> DataFrame:
 def monthly_sales_summary(store_months: DataFrame) -> DataFrame:
     """Per month: median, mean, exact total, store count and month_index, in calendar order."""
     store_months = materialize(store_months)
-    medians = quantiles(store_months, "gross", [0.5], groups=["month"], names=["median"])
+    medians = quantiles(store_months, "gross", [0.5], groups=["month"], names=["median"], save_counts=False)
     sums = store_months.groupBy("month").agg(
         F.sum("gross").alias("total"), F.count("gross").alias("stores"))
     return (sums.join(medians.select("month", "median"), "month")
@@ -40,7 +40,12 @@ def monthly_sales_summary(store_months: DataFrame) -> DataFrame:
 
 
 def store_avg_monthly_sales(store_months: DataFrame, phrmcy_master: DataFrame) -> DataFrame:
-    """Mean store-month gross per store name, with state and ZIP prefix, largest first.
+    """The rows of :func:`store_averages`, largest first."""
+    return store_averages(store_months, phrmcy_master).orderBy(F.desc("avg_sales"), "store_name")
+
+
+def store_averages(store_months: DataFrame, phrmcy_master: DataFrame) -> DataFrame:
+    """Mean store-month gross per store name, with state and ZIP prefix, in no order.
 
     Store numbers missing from the master drop out; months without sales are
     absent, not zeros.
@@ -51,8 +56,7 @@ def store_avg_monthly_sales(store_months: DataFrame, phrmcy_master: DataFrame) -
         (F.sum("gross").cast("double") / F.count("gross")).alias("avg_sales"),
         F.min_by(F.struct(F.col("st_cd").alias("state"), F.col("zip_3_cd").alias("zip3")),
                  F.col("phrmcy_nbr")).alias("_where"))
-    return (per_name.select("avg_sales", "store_name", "_where.state", "_where.zip3")
-            .orderBy(F.desc("avg_sales"), "store_name"))
+    return per_name.select("avg_sales", "store_name", "_where.state", "_where.zip3")
 
 
 def store_avg_monthly_sales_by_id(store_months: DataFrame, phrmcy_master: DataFrame) -> DataFrame:

@@ -17,11 +17,14 @@ from tillroll.functions.dates import month_name, parse_sale_date
 from tillroll.functions.money import gross
 
 
-def gross_sales_lines(pos_trans: DataFrame) -> DataFrame:
-    """Sale lines with ``sale_date``, ``gross`` and ``month`` added; copies kept."""
+def gross_sales_lines(pos_trans: DataFrame, amount_is_total: bool = False) -> DataFrame:
+    """Sale lines with ``sale_date``, ``gross`` and ``month`` added; copies kept.
+
+    ``amount_is_total`` is for extracts whose amount already covers the whole quantity.
+    """
     return (pos_trans.where(is_sale())
             .withColumn("sale_date", parse_sale_date("sls_dte_nbr"))
-            .withColumn("gross", gross())
+            .withColumn("gross", gross(amount_is_total=amount_is_total))
             .withColumn("month", month_name("sale_date")))
 
 

@@ -43,7 +43,7 @@ def _store_months(t: PosTables) -> DataFrame:
 
 
 def _store_avgs(t: PosTables) -> DataFrame:
-    return perf.store_avg_monthly_sales(_store_months(t), t.phrmcy_master)
+    return perf.store_averages(_store_months(t), t.phrmcy_master)
 
 
 def _categories(t: PosTables) -> DataFrame:

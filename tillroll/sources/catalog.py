@@ -26,21 +26,33 @@ def _quote(name: str) -> str:
     return ".".join(f"`{part}`" for part in name.split("."))
 
 
-def publish_table(df: DataFrame, name: str, folder: str | None = None) -> DataFrame:
-    """Store ``df`` as catalog table ``name``, replacing any earlier version atomically.
-
-    Returns the table as read back by name.
-    """
-    spark = df.sparkSession
-    base = (folder or tables_folder(spark)).rstrip("/")
+def write_version(df: DataFrame, name: str, folder: str | None = None) -> str:
+    """Write ``df`` as a version of table ``name`` that readers do not see yet; returns its folder."""
+    base = (folder or tables_folder(df.sparkSession)).rstrip("/")
     version = f"{base}/{name.lower()}/v-{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(version)
+    return version
+
+
+def show_version(spark: SparkSession, name: str, version: str) -> DataFrame:
+    """Let catalog table ``name`` show ``version`` from now on.
+
+    The returned DataFrame stays with that version, whatever replaces it later.
+    """
     if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType != "VIEW":
         drop_table(spark, name)
     spark.sql(f"CREATE OR REPLACE VIEW {_quote(name)} AS SELECT * FROM parquet.`{version}`")
     return spark.table(name)
 
 
+def publish_table(df: DataFrame, name: str, folder: str | None = None) -> DataFrame:
+    """Store ``df`` as catalog table ``name``, replacing any earlier version atomically.
+
+    Returns the table as read back by name.
+    """
+    return show_version(df.sparkSession, name, write_version(df, name, folder))
+
+
 def drop_table(spark: SparkSession, name: str) -> None:
     """Drop catalog table ``name`` if it exists (its data folders stay)."""
     is_view = spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType == "VIEW"

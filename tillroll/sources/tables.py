@@ -79,14 +79,15 @@ def read_extract(spark: SparkSession, folder: str, name: str,
     """Read one extract from ``folder``: ``<name>.parquet`` or ``<name>.csv``.
 
     CSV files are read as text with a header (``NA`` and blanks are null) and
-    cast by column name, so ZIP prefix ``070`` keeps its zero.
+    cast by column name, so ZIP prefix ``070`` keeps its zero.  Text fields may
+    hold line breaks; register lines have none, so their files are split over tasks.
     """
     path = f"{folder.rstrip('/')}/{name}.{fmt}"
     if fmt == "parquet":
         raw = spark.read.parquet(path)
     elif fmt == "csv":
         raw = (spark.read.option("header", True).option("nullValue", "NA")
-               .option("escape", '"').option("multiLine", True)
+               .option("escape", '"').option("multiLine", name != "pos_trans")
                .option("ignoreLeadingWhiteSpace", False)
                .option("ignoreTrailingWhiteSpace", False)
                .option("inferSchema", False).csv(path))
@@ -165,8 +166,3 @@ class PosTables:
 def load_tables(spark: SparkSession, folder: str, fmt: str = "parquet") -> PosTables:
     """The seven extracts of one folder, each read when first used."""
     return PosTables(lambda name: read_extract(spark, folder, name, fmt))
-
-
-def tables_from_catalog(spark: SparkSession, prefix: str = "") -> PosTables:
-    """The seven extracts as stored in the catalog by the ingest job."""
-    return PosTables(lambda name: conform(spark.table(f"{prefix}{name}"), name))
