@@ -283,7 +283,7 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     several searches, so no task holds more than a few.
     """
     pairs = saved(pairs.distinct(), "pairs")
-    searches = max(1, pairs.count() // (SEARCH_TEXTS * 4))
+    searches = max(1, pairs.count() // SEARCH_TEXTS)
     parts = pairs.groupBy("a").agg(F.ceil(F.count("*") / SEARCH_TEXTS).cast("int").alias("parts"))
     wanted = pairs.join(parts, "a").select("a", F.pmod(F.hash("b"), "parts").alias("part"), "b")
     queries = parts.select("a", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), F.col("a").alias("b"))
