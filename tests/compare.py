@@ -9,13 +9,13 @@ import os
 
 import duckdb
 
-from tillroll.sources.tables import TABLE_NAMES
+from tillroll.sources.tables import SCHEMAS
 
 
 def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with one view per extract in ``folder``."""
     con = duckdb.connect()
-    for name in TABLE_NAMES:
+    for name in SCHEMAS:
         path = os.path.join(folder, f"{name}.parquet")
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     return con

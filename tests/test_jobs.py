@@ -216,3 +216,14 @@ def test_amounts_may_be_line_totals(spark):
     each, total = (gross_sales_lines(lines, amount_is_total=flag) for flag in (False, True))
     assert [str(df.first().gross) for df in (each, total)] == ["7.50", "2.50"]
     assert each.schema["gross"].dataType == total.schema["gross"].dataType
+
+
+def test_csv_extracts_keep_every_value(spark):
+    # Made-up descriptions with everything that CSV files are prone to lose.
+    texts = ["  padded ", "", None, "NA", 'say "hi", now', "two\nlines", "back\\slash", "café 漢", "007", ",", '"']
+    rows = [(k, text, text) for k, text in enumerate(texts)]
+    folder = tempfile.mkdtemp(prefix="tillroll-csv-values-")
+    made = spark.createDataFrame(rows, "prod_nbr bigint, prod_desc string, segment_cd string")
+    made.write.options(**CSV_OPTIONS | {"nullValue": r"\N"}).csv(f"{folder}/prod_master.csv")
+    back = read_extract(spark, folder, "prod_master", "csv", r"\N")
+    assert sorted(map(tuple, back.collect())) == rows

@@ -10,7 +10,7 @@ from __future__ import annotations
 import pytest
 
 from tillroll import runners
-from tillroll.plans import audit, coverage, density, performance, sales
+from tillroll.plans import audit, coverage, density, performance, sales, store_calendar
 
 from .compare import duckdb_over, normalised, spark_rows, sql_rows
 
@@ -69,6 +69,13 @@ REFERENCE_SQL = {
     "voids_by_store": audit.VOIDS_BY_STORE_SQL,
     "zip_sales_density": coverage.ZIP_SALES_DENSITY_SQL,
     "zip_store_counts": density.ZIP_STORE_COUNTS_SQL,
+    "cohort_category_contrast": performance.COHORT_CATEGORY_CONTRAST_SQL,
+    "comparable_store_growth": store_calendar.COMPARABLE_STORE_GROWTH_SQL,
+    "gross_amount_readings": sales.GROSS_AMOUNT_READINGS_SQL,
+    "revenue_reconciliation_job": audit.REVENUE_RECONCILIATION_SQL,
+    "store_open_month_averages": store_calendar.STORE_OPEN_MONTH_AVERAGES_SQL,
+    "store_reporting_gaps": store_calendar.STORE_REPORTING_GAPS_SQL,
+    "unbacked_returns": audit.UNBACKED_RETURNS_SQL,
 }
 
 

@@ -8,14 +8,14 @@ joined to the store master or the product hierarchy.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.classify import (CLASSES, class_counts, class_filter, is_class,
                                          is_unclassified)
 from tillroll.functions.dates import parse_sale_date
-from tillroll.functions.money import ratio
-from tillroll.plans.sql_parts import CATEGORIES_CTE, LINE_CLASS, SALE_DATE
+from tillroll.functions.money import gross, ratio
+from tillroll.plans.sql_parts import CATEGORIES_CTE, LINE_CLASS, SALE, SALE_DATE
 
 RAW_COLUMNS = ("phrmcy_nbr", "prod_nbr", "sls_dte_nbr", "sls_qty", "ext_sls_amt", "rcvd_ts")
 
@@ -193,6 +193,59 @@ def invalid_sale_dates(pos_trans: DataFrame) -> DataFrame:
             .where(parse_sale_date("raw_date").isNull()))
 
 
+# Why a sale line is removed, in the order of the checks; what passes all is ``clean``.
+SALE_STATUSES = ("repeated_load", "invalid_date", "unknown_store", "no_category", "clean")
+
+
+def judged_sales(pos_trans: DataFrame, phrmcy_master: DataFrame, categories: DataFrame) -> DataFrame:
+    """Distinct sale lines with ``gross``, the number of ``copies`` and the ``status`` of the first copy."""
+    distinct = pos_trans.where(class_filter("sale")).groupBy(*RAW_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    stores = phrmcy_master.select(F.col("phrmcy_nbr").alias("_store")).distinct()
+    products = categories.select(F.col("prod_nbr").alias("_product")).distinct()
+    status = (F.when(parse_sale_date().isNull(), "invalid_date").when(F.col("_store").isNull(), "unknown_store")
+              .when(F.col("_product").isNull(), "no_category").otherwise("clean"))
+    return (distinct.join(stores, F.col("phrmcy_nbr") == F.col("_store"), "left")
+            .join(products, F.col("prod_nbr") == F.col("_product"), "left")
+            .select(*RAW_COLUMNS, gross().alias("gross"), "copies", status.alias("status")))
+
+
+def removed_sales(judged: DataFrame) -> DataFrame:
+    """The lines of :func:`judged_sales` that are not clean, every further copy as a line of its own."""
+    further = judged.where("copies > 1").withColumn("_copy", F.explode(F.sequence(F.lit(2), F.col("copies"))))
+    columns = [*RAW_COLUMNS, "gross", "status"]
+    return judged.where("status != 'clean'").select(*columns).unionByName(
+        further.withColumn("status", F.lit("repeated_load")).select(*columns))
+
+
+def gross_by_status(lines: DataFrame) -> DataFrame:
+    """Lines and exact gross per status; every status and ``raw`` appear, zeros included."""
+    sums = lines.groupBy(F.col("status").alias("_status")).agg(F.count(F.lit(1)).alias("lines"), F.sum("gross").alias("gross"))
+    names = lines.sparkSession.createDataFrame([(name,) for name in ("raw", *SALE_STATUSES)], "status string")
+    return names.join(sums, F.col("status") == F.col("_status"), "left").select(
+        "status", F.coalesce("lines", F.lit(0)).alias("lines"),
+        F.coalesce("gross", F.lit(0)).cast("decimal(38,2)").alias("gross"))
+
+
+def unbacked_returns(pos_trans: DataFrame) -> DataFrame:
+    """Days by which a store had taken back more units of a product than it had sold.
+
+    Units are summed per store, product and day first, so a running total holds at
+    most one row per day.  Sales on the day of the return count.
+    """
+    units = F.abs(F.col("sls_qty").cast("long"))
+    returns = (F.col("ext_sls_amt") < 0) & (F.col("sls_qty") != 0)
+    days = (pos_trans.where(class_filter("sale") | returns)
+            .withColumn("return_date", parse_sale_date()).where("return_date IS NOT NULL")
+            .groupBy(F.col("phrmcy_nbr").alias("store_id"), F.col("prod_nbr").alias("product_id"), "return_date")
+            .agg(F.sum(F.when(class_filter("sale"), units).otherwise(0)).alias("_sold"),
+                 F.sum(F.when(returns, units).otherwise(0)).alias("_returned")))
+    so_far = Window.partitionBy("store_id", "product_id").orderBy("return_date")
+    return (days.withColumn("sold", F.sum("_sold").over(so_far)).withColumn("returned", F.sum("_returned").over(so_far))
+            .where("_returned > 0 AND returned > sold")
+            .select("store_id", "product_id", "return_date", "sold", "returned",
+                    (F.col("returned") - F.col("sold")).alias("excess")))
+
+
 # Reference SQL: what each audit report returns.
 
 TRANSACTION_TYPE_SUMMARY_SQL = f"""
@@ -307,3 +360,38 @@ INVALID_SALE_DATES_SQL = f"""
 SELECT sls_dte_nbr AS raw_date, CAST(COUNT(*) AS BIGINT) AS rows
 FROM pos_trans WHERE {SALE_DATE} IS NULL GROUP BY sls_dte_nbr
 """
+
+REVENUE_RECONCILIATION_SQL = f"""
+WITH {CATEGORIES_CTE},
+numbered AS (
+    SELECT *, {SALE_DATE} AS sale_date, CAST(ext_sls_amt * sls_qty AS DECIMAL(29,2)) AS gross,
+           row_number() OVER (PARTITION BY phrmcy_nbr, prod_nbr, sls_dte_nbr, sls_qty, ext_sls_amt, rcvd_ts) AS copy
+    FROM pos_trans WHERE {SALE}),
+judged AS (
+    SELECT gross, CASE WHEN copy > 1 THEN 'repeated_load'
+                       WHEN sale_date IS NULL THEN 'invalid_date'
+                       WHEN phrmcy_nbr NOT IN (SELECT phrmcy_nbr FROM phrmcy_master) THEN 'unknown_store'
+                       WHEN prod_nbr NOT IN (SELECT prod_nbr FROM categories) THEN 'no_category'
+                       ELSE 'clean' END AS status
+    FROM numbered
+    UNION ALL SELECT gross, 'raw' FROM numbered)
+SELECT status, COUNT(gross) AS lines, CAST(COALESCE(SUM(gross), 0) AS DECIMAL(38,2)) AS gross
+FROM (VALUES ('raw'), ('repeated_load'), ('invalid_date'), ('unknown_store'), ('no_category'), ('clean')) names(status)
+LEFT JOIN judged USING (status) GROUP BY status
+"""
+
+UNBACKED_RETURNS_SQL = f"""
+WITH dated AS (SELECT *, {SALE_DATE} AS day FROM pos_trans WHERE {SALE_DATE} IS NOT NULL),
+returns AS (SELECT * FROM dated WHERE ext_sls_amt < 0 AND sls_qty != 0),
+days AS (SELECT DISTINCT phrmcy_nbr, prod_nbr, day FROM returns),
+back AS (SELECT d.phrmcy_nbr, d.prod_nbr, d.day, SUM(abs(r.sls_qty)) AS returned
+         FROM days d JOIN returns r ON r.phrmcy_nbr = d.phrmcy_nbr AND r.prod_nbr = d.prod_nbr AND r.day <= d.day
+         GROUP BY ALL),
+both_sums AS (SELECT b.phrmcy_nbr, b.prod_nbr, b.day, b.returned, COALESCE(SUM(s.sls_qty), 0) AS sold
+              FROM back b LEFT JOIN dated s ON s.phrmcy_nbr = b.phrmcy_nbr AND s.prod_nbr = b.prod_nbr
+                  AND s.day <= b.day AND s.sls_qty > 0 AND s.ext_sls_amt > 0
+              GROUP BY ALL)
+SELECT phrmcy_nbr AS store_id, prod_nbr AS product_id, day AS return_date, CAST(sold AS BIGINT) AS sold,
+       CAST(returned AS BIGINT) AS returned, CAST(returned - sold AS BIGINT) AS excess
+FROM both_sums WHERE returned > sold
+"""

@@ -34,14 +34,14 @@ from pyspark.sql import functions as F
 
 import tillroll
 from tillroll.functions.dates import parse_sale_date
-from tillroll.operators.hierarchy import product_categories
+from tillroll.operators.hierarchy import flatten_hierarchy, product_categories
 from tillroll.plans import audit, coverage, density, performance, sales
 from tillroll.plans.sales_base import gross_sales_lines, store_month_sales
-from tillroll.session import shared_folder
+from tillroll.session import materialize, shared_folder
 from tillroll.sources.catalog import drop_table, publish_table, show_version, write_version
 from tillroll.sources.reports import (path_exists, publish_report, read_marker, read_report, report_complete,
                                       write_marker)
-from tillroll.sources.tables import TABLE_NAMES, PosTables, read_extract
+from tillroll.sources.tables import TABLE_NAMES, PosTables, load_tables, read_extract
 
 # The eighteen report names of the analysis, in the order it writes them.
 REPORT_NAMES = (
@@ -54,6 +54,8 @@ REPORT_NAMES = (
 GROSS_SALES_TABLE = "gross_sales"
 QUARANTINE_LINES_TABLE = "quarantine_unclassified_lines"
 QUARANTINE_STORES_TABLE = "quarantine_store_master"
+CLEAN_SALES_TABLE = "clean_sales"
+QUARANTINE_SALES_TABLE = "quarantine_sales"
 GROSS_SALES_COLUMNS = ("phrmcy_nbr", "prod_nbr", "sls_qty", "ext_sls_amt", "rcvd_ts",
                        "sale_date", "gross", "month")
 
@@ -130,9 +132,9 @@ def default_run_key(source: str, fmt: str, **params) -> str:
 
 # Ingest ---------------------------------------------------------------------
 
-def _extract_with_date(spark: SparkSession, source: str, name: str, fmt: str) -> DataFrame:
+def _extract_with_date(spark: SparkSession, source: str, name: str, fmt: str, null_text: str = "NA") -> DataFrame:
     """One extract with declared types; ``pos_trans`` gains ``sale_date``."""
-    df = read_extract(spark, source, name, fmt)
+    df = read_extract(spark, source, name, fmt, null_text)
     return df.withColumn("sale_date", parse_sale_date("sls_dte_nbr")) if name == "pos_trans" else df
 
 
@@ -219,6 +221,28 @@ def data_quality_job(tables: PosTables, prefix: str = "") -> DataFrame:
                                     F.count(F.lit(1)).alias("rows"))))
 
 
+def revenue_reconciliation_job(tables: PosTables, prefix: str = "") -> DataFrame:
+    """Store clean sale lines and removed ones as tables, and account for the gross of all.
+
+    The removed lines carry the reason as ``status``.  Returns status, lines and
+    gross for the five statuses and for ``raw``, all sale lines.  Raises if the
+    parts do not add up to it.
+    """
+    judged = materialize(audit.judged_sales(tables.pos_trans, tables.phrmcy_master, product_categories(
+        tables.prod_master, tables.prod_seg, tables.prod_sub_cat, tables.prod_cat)))
+    clean = publish_table(judged.where("status = 'clean'").select(*audit.RAW_COLUMNS, "gross"),
+                          f"{prefix}{CLEAN_SALES_TABLE}")
+    removed = publish_table(audit.removed_sales(judged), f"{prefix}{QUARANTINE_SALES_TABLE}")
+    raw = gross_sales_lines(tables.pos_trans).select(F.lit("raw").alias("status"), "gross")
+    parts = removed.select("status", "gross").unionByName(clean.select(F.lit("clean").alias("status"), "gross"))
+    summary = materialize(audit.gross_by_status(parts.unionByName(raw)))
+    found = {row.status: (row.lines, row.gross) for row in summary.collect()}  # six rows
+    whole = found.pop("raw")
+    if tuple(map(sum, zip(*found.values()))) != whole:
+        raise RuntimeError(f"sale lines do not add up: {found} against {whole}")
+    return summary
+
+
 # Gross sales ----------------------------------------------------------------
 
 def gross_sales_refresh(pos_trans: DataFrame, name: str = GROSS_SALES_TABLE) -> DataFrame:
@@ -337,7 +361,7 @@ def store_density_job(store_avgs: DataFrame, tables: PosTables, run: ReportRun,
 
 def full_report_run(spark: SparkSession, source: str, out_dir: str, fmt: str = "parquet",
                     run_key: str | None = None, reports: Iterable[str] | None = None,
-                    prefix: str = "", amount_is_total: bool = False) -> DataFrame:
+                    prefix: str = "", amount_is_total: bool = False, null_text: str = "NA") -> DataFrame:
     """Ingest, audit, gross sales, coverage, months, performance and density.
 
     Writes the eighteen reports below ``out_dir`` (or only ``reports``) and
@@ -349,7 +373,7 @@ def full_report_run(spark: SparkSession, source: str, out_dir: str, fmt: str = "
     key = run_key or default_run_key(source, fmt)
     run = ReportRun(spark, out_dir, key, frozenset(reports) if reports is not None else None,
                     restart=run_key is not None)
-    tables = PosTables.of(**{name: run.table(f"{prefix}{name}", partial(_extract_with_date, spark, source, name, fmt))
+    tables = PosTables.of(**{name: run.table(f"{prefix}{name}", partial(_extract_with_date, spark, source, name, fmt, null_text))
                              for name in TABLE_NAMES})
     sales_table = run.table(f"{prefix}{GROSS_SALES_TABLE}", lambda: gross_sales_lines(
         tables.pos_trans, amount_is_total).select(*GROSS_SALES_COLUMNS))
@@ -373,3 +397,11 @@ def full_report_run(spark: SparkSession, source: str, out_dir: str, fmt: str = "
                         "charts/density_lower_trend"):
         store_density_job(store_avgs, tables, run, prefix)
     return run.summary(REPORT_NAMES)
+
+
+def csv_report_run(spark: SparkSession, source: str, out_dir: str, null_text: str = "NA") -> DataFrame:
+    """The full report run from CSV extracts; returns sales by state and category from the same files."""
+    full_report_run(spark, source, out_dir, fmt="csv", prefix="csv_", null_text=null_text)
+    t = load_tables(spark, source, "csv", null_text)
+    return sales.state_category_sales(gross_sales_lines(t.pos_trans), t.phrmcy_master, flatten_hierarchy(
+        t.prod_master, t.prod_seg, t.prod_sub_cat, t.prod_cat, t.major_prod_cat))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.dates import month_index, year_month
 from tillroll.operators.quantiles import approx_quantile_scalar, quantiles, strict_cut
+from tillroll.operators.scalars import attach
 from tillroll.plans.sql_parts import CATEGORIES_CTE, SALES_CTE, STORE_AVGS_CTE, STORE_MONTHS_CTE
 from tillroll.session import materialize
 
@@ -152,6 +153,30 @@ def cohort_category_mix(cohort: DataFrame, phrmcy_master: DataFrame, sales: Data
             .orderBy(F.desc("n"), "category_desc"))
 
 
+def cohort_category_contrast(store_avgs: DataFrame, phrmcy_master: DataFrame, sales: DataFrame,
+                             categories: DataFrame, top_p: float = 0.9, bottom_p: float = 0.1) -> DataFrame:
+    """Each category's share of sale lines in the top and in the bottom cohort.
+
+    ``lift`` is the top share over the bottom share.  Lines are counted once for
+    both cohorts, as :func:`cohort_category_mix` counts them.
+    """
+    avgs = materialize(store_avgs.select("store_name", "avg_sales"))
+    cuts = quantiles(avgs, "avg_sales", [bottom_p, top_p], names=["low", "high"], save_counts=False)
+    names = (attach(avgs, cuts, "_cut").where("avg_sales > _cut.high OR avg_sales < _cut.low")
+             .select(F.col("store_name").alias("_name"), F.expr("avg_sales > _cut.high").alias("_top")))
+    stores = phrmcy_master.join(names, F.col("phrmcy_nam") == F.col("_name")).select("phrmcy_nbr", "_top")
+    counts = (store_product_lines(sales).join(stores, "phrmcy_nbr")
+              .join(categories.select("prod_nbr", "cat_desc"), "prod_nbr")
+              .groupBy(F.col("cat_desc").alias("category_desc"))
+              .agg(F.sum(F.when(F.col("_top"), F.col("lines")).otherwise(0)).alias("top_lines"),
+                   F.sum(F.when(F.col("_top"), 0).otherwise(F.col("lines"))).alias("bottom_lines")))
+    # One row per category from here on.
+    every = Window.partitionBy()
+    return (counts.withColumn("top_pct", F.try_divide(F.col("top_lines") * 100.0, F.sum("top_lines").over(every)))
+            .withColumn("bottom_pct", F.try_divide(F.col("bottom_lines") * 100.0, F.sum("bottom_lines").over(every)))
+            .withColumn("lift", F.try_divide("top_pct", "bottom_pct")))
+
+
 # Reference SQL: what each monthly and performance report returns.
 
 STORE_MONTH_SALES_SQL = f"""
@@ -248,3 +273,18 @@ GROUP BY c.cat_desc ORDER BY n DESC, category_desc
 
 TOP_STORES_CATEGORY_MIX_SQL = _cohort_sql(0.9, ">") + _MIX
 BOTTOM_STORES_CATEGORY_MIX_SQL = _cohort_sql(0.1, "<") + _MIX
+
+COHORT_CATEGORY_CONTRAST_SQL = f"""
+WITH {STORE_AVGS_CTE}, {CATEGORIES_CTE},
+cuts AS (SELECT quantile_cont(avg_sales, 0.1) AS low, quantile_cont(avg_sales, 0.9) AS high FROM store_avgs),
+lines AS (
+    SELECT c.cat_desc, a.avg_sales > high AS top
+    FROM sales s JOIN phrmcy_master m ON s.phrmcy_nbr = m.phrmcy_nbr
+    JOIN store_avgs a ON m.phrmcy_nam = a.store_name JOIN categories c ON s.prod_nbr = c.prod_nbr, cuts
+    WHERE a.avg_sales > high OR a.avg_sales < low),
+counts AS (SELECT cat_desc AS category_desc, COUNT(*) FILTER (top) AS top_lines, COUNT(*) FILTER (NOT top) AS bottom_lines
+           FROM lines GROUP BY cat_desc),
+shares AS (SELECT *, 100.0::DOUBLE * top_lines / NULLIF(SUM(top_lines) OVER (), 0) AS top_pct,
+                  100.0::DOUBLE * bottom_lines / NULLIF(SUM(bottom_lines) OVER (), 0) AS bottom_pct FROM counts)
+SELECT *, top_pct / NULLIF(bottom_pct, 0) AS lift FROM shares
+"""

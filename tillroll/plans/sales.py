@@ -215,6 +215,42 @@ def parse_sale_dates(pos_trans: DataFrame) -> DataFrame:
                         month_index(month_name("sale_date")).alias("month_index"), "rows")
 
 
+def gross_amount_readings(sales: DataFrame) -> DataFrame:
+    """Per product its gross if amounts are prices per unit, and if they are line totals.
+
+    ``amount_ratio`` compares the mean amount of lines of several units with that
+    of single units: near 1 speaks for prices per unit, near ``multi_units`` for totals.
+    """
+    single, multi = F.col("sls_qty") == 1, F.col("sls_qty") > 1
+    amount = F.col("ext_sls_amt")
+
+    def mean(value: F.Column, rows: F.Column) -> F.Column:
+        return F.try_divide(F.sum(F.when(rows, value)).cast("double"), F.count_if(rows))
+
+    return (sales.groupBy(F.col("prod_nbr").alias("product_id"))
+            .agg(F.count(F.lit(1)).alias("lines"),
+                 F.sum("gross").cast("decimal(38,2)").alias("gross_per_unit"),
+                 F.sum(amount).cast("decimal(38,2)").alias("gross_line_total"),
+                 mean(amount, single).alias("single_amount"), mean(amount, multi).alias("multi_amount"),
+                 mean(F.col("sls_qty"), multi).alias("multi_units"))
+            .withColumn("amount_ratio", F.col("multi_amount") / F.col("single_amount")))
+
+
+def state_category_sales(sales: DataFrame, phrmcy_master: DataFrame, hierarchy: DataFrame) -> DataFrame:
+    """Sale lines and gross per state, major category and category.
+
+    ``hierarchy`` has the levels above each product; lines of unknown stores and
+    of products without a major category drop out.
+    """
+    per_pair = sales.groupBy("phrmcy_nbr", "prod_nbr").agg(F.count(F.lit(1)).alias("lines"), F.sum("gross").alias("gross"))
+    levels = hierarchy.where("major_id IS NOT NULL").select(
+        "product_id", F.col("major_desc").alias("major_category"), F.col("category_desc").alias("category"))
+    return (per_pair.join(phrmcy_master.select("phrmcy_nbr", F.col("st_cd").alias("state")), "phrmcy_nbr")
+            .join(levels, F.col("prod_nbr") == F.col("product_id"))
+            .groupBy("state", "major_category", "category")
+            .agg(F.sum("lines").alias("lines"), F.sum("gross").cast("decimal(38,2)").alias("gross")))
+
+
 # Reference SQL: what each sales report returns.
 
 GROSS_SALES_LINES_SQL = f"""
@@ -370,3 +406,24 @@ SELECT raw_date, sale_date, strftime(sale_date, '%b') AS month,
        CAST(month(sale_date) AS INTEGER) AS month_index, rows
 FROM dated
 """
+
+GROSS_AMOUNT_READINGS_SQL = f"""
+WITH {SALES_CTE}
+SELECT prod_nbr AS product_id, COUNT(*) AS lines, CAST(SUM(gross) AS DECIMAL(38,2)) AS gross_per_unit,
+       CAST(SUM(ext_sls_amt) AS DECIMAL(38,2)) AS gross_line_total,
+       AVG(ext_sls_amt) FILTER (sls_qty = 1) AS single_amount,
+       AVG(ext_sls_amt) FILTER (sls_qty > 1) AS multi_amount,
+       AVG(sls_qty) FILTER (sls_qty > 1) AS multi_units,
+       AVG(ext_sls_amt) FILTER (sls_qty > 1) / AVG(ext_sls_amt) FILTER (sls_qty = 1) AS amount_ratio
+FROM sales GROUP BY prod_nbr
+"""
+
+STATE_CATEGORY_SALES_SQL = f"""
+WITH {SALES_CTE}
+SELECT m.st_cd AS state, mc.maj_cat_desc AS major_category, c.cat_desc AS category, COUNT(*) AS lines,
+       CAST(SUM(gross) AS DECIMAL(38,2)) AS gross
+FROM sales s JOIN phrmcy_master m USING (phrmcy_nbr) JOIN prod_master p USING (prod_nbr)
+JOIN prod_seg g ON p.segment_cd = g.seg_cd JOIN prod_sub_cat u ON g.sub_cat_cd = u.sub_cat_cd
+JOIN prod_cat c ON u.cat_cd = c.cat_cd JOIN major_prod_cat mc ON c.maj_cat_cd = mc.maj_cat_cd
+GROUP BY ALL
+"""

@@ -1,6 +1,6 @@
 """Ready-to-run analyses: each takes a session and the folder holding the extracts.
 
-Every function here reads the seven point-of-sale extracts from ``folder``
+Every function here reads the point-of-sale extracts from ``folder``
 (``<name>.parquet``), runs one analysis with its default parameters and
 returns the result as a DataFrame.  They are the command-line and notebook
 entry points; the analyses themselves live in ``tillroll.plans`` and take
@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators.hierarchy import flatten_hierarchy, product_categories
-from tillroll.plans import audit, coverage, density, incremental, jobs, sales
+from tillroll.plans import audit, coverage, density, incremental, jobs, sales, segments, store_calendar
 from tillroll.plans import performance as perf
 from tillroll.plans.sales_base import gross_sales_lines as _gross_sales_lines
 from tillroll.plans.sales_base import store_month_sales as _store_month_sales
@@ -140,6 +140,31 @@ def bottom_stores_category_mix(spark: SparkSession, folder: str) -> DataFrame:
                      perf.cohort_category_mix(cohort, t.phrmcy_master, _sales(t), _categories(t)))
 
 
+def cohort_category_contrast(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return perf.cohort_category_contrast(_store_avgs(t), t.phrmcy_master, _sales(t), _categories(t))
+
+
+def store_segments(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return segments.store_segments(_sales(t), t.phrmcy_master, _categories(t))
+
+
+def comparable_store_growth(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return store_calendar.comparable_store_growth(_sales(t), t.phrmcy_dates)
+
+
+def store_open_month_averages(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return store_calendar.store_open_month_averages(_sales(t), t.phrmcy_master, t.phrmcy_dates)
+
+
+def store_reporting_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return store_calendar.store_reporting_gaps(t.pos_trans, t.phrmcy_master)
+
+
 # Transaction audit ----------------------------------------------------------
 
 def transaction_type_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -212,6 +237,10 @@ def parse_sale_dates(spark: SparkSession, folder: str) -> DataFrame:
     return sales.parse_sale_dates(_tables(spark, folder).pos_trans)
 
 
+def unbacked_returns(spark: SparkSession, folder: str) -> DataFrame:
+    return audit.unbacked_returns(_tables(spark, folder).pos_trans)
+
+
 # Sample coverage ------------------------------------------------------------
 
 def reporting_store_count(spark: SparkSession, folder: str) -> DataFrame:
@@ -304,6 +333,10 @@ def product_unit_prices(spark: SparkSession, folder: str) -> DataFrame:
     return sales.product_unit_prices(_sales(t), t.prod_master)
 
 
+def gross_amount_readings(spark: SparkSession, folder: str) -> DataFrame:
+    return sales.gross_amount_readings(_sales(_tables(spark, folder)))
+
+
 def category_subcategories(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder)
     return _reported(spark, folder, "HomeHealthCare",
@@ -387,6 +420,11 @@ def data_quality_job(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.data_quality_job(_tables(spark, folder))
 
 
+def revenue_reconciliation_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean and removed sale lines as tables ``clean_sales`` and ``quarantine_sales``, and the gross of each part."""
+    return jobs.revenue_reconciliation_job(_tables(spark, folder))
+
+
 def gross_sales_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.gross_sales_refresh(_tables(spark, folder).pos_trans)
 

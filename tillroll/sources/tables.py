@@ -1,4 +1,4 @@
-"""Declared schemas of the seven point-of-sale extracts and their readers.
+"""Declared schemas of the point-of-sale extracts and their readers.
 
 Extracts arrive as Parquet or as CSV files with a header.  Column order is not
 guaranteed and files may carry extra columns, so every reader selects the
@@ -53,9 +53,15 @@ SCHEMAS: dict[str, T.StructType] = {
         T.StructField("maj_cat_cd", T.StringType()),
         T.StructField("maj_cat_desc", T.StringType()),
     ]),
+    "phrmcy_dates": T.StructType([
+        T.StructField("phrmcy_nbr", T.LongType()),
+        T.StructField("open_dte", T.DateType()),
+        T.StructField("close_dte", T.DateType()),
+    ]),
 }
 
-TABLE_NAMES = tuple(SCHEMAS)
+# The seven extracts of every delivery; the opening dates are kept apart and only some analyses need them.
+TABLE_NAMES = tuple(name for name in SCHEMAS if name != "phrmcy_dates")
 
 
 def conform(df: DataFrame, name: str) -> DataFrame:
@@ -75,10 +81,11 @@ def conform(df: DataFrame, name: str) -> DataFrame:
 
 
 def read_extract(spark: SparkSession, folder: str, name: str,
-                 fmt: str = "parquet") -> DataFrame:
+                 fmt: str = "parquet", null_text: str = "NA") -> DataFrame:
     """Read one extract from ``folder``: ``<name>.parquet`` or ``<name>.csv``.
 
-    CSV files are read as text with a header (``NA`` and blanks are null) and
+    CSV files are read as text with a header (``null_text`` and fields left out
+    are null, quoted empty text is not) and
     cast by column name, so ZIP prefix ``070`` keeps its zero.  Text fields may
     hold line breaks; register lines have none, so their files are split over tasks.
     """
@@ -86,7 +93,7 @@ def read_extract(spark: SparkSession, folder: str, name: str,
     if fmt == "parquet":
         raw = spark.read.parquet(path)
     elif fmt == "csv":
-        raw = (spark.read.option("header", True).option("nullValue", "NA")
+        raw = (spark.read.option("header", True).option("nullValue", null_text)
                .option("escape", '"').option("multiLine", name != "pos_trans")
                .option("ignoreLeadingWhiteSpace", False)
                .option("ignoreTrailingWhiteSpace", False)
@@ -109,7 +116,7 @@ def _parse_csv_dates(raw: DataFrame, name: str) -> DataFrame:
 
 
 class PosTables:
-    """The seven extracts, conformed to their declared schemas.
+    """The extracts, conformed to their declared schemas.
 
     Each extract is opened on first use, so an analysis that needs two
     tables never lists or reads the footers of the other five.
@@ -159,10 +166,14 @@ class PosTables:
     def major_prod_cat(self) -> DataFrame:
         return self.table("major_prod_cat")
 
+    @property
+    def phrmcy_dates(self) -> DataFrame:
+        return self.table("phrmcy_dates")
+
     def as_dict(self) -> dict[str, DataFrame]:
         return {name: self.table(name) for name in TABLE_NAMES}
 
 
-def load_tables(spark: SparkSession, folder: str, fmt: str = "parquet") -> PosTables:
-    """The seven extracts of one folder, each read when first used."""
-    return PosTables(lambda name: read_extract(spark, folder, name, fmt))
+def load_tables(spark: SparkSession, folder: str, fmt: str = "parquet", null_text: str = "NA") -> PosTables:
+    """The extracts of one folder, each read when first used."""
+    return PosTables(lambda name: read_extract(spark, folder, name, fmt, null_text))
