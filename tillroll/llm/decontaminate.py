@@ -3,8 +3,8 @@
 Questions and answers are normalised to words and cut into windows of
 ``WINDOW`` consecutive words (a shorter item is one window).  All windows form
 one automaton, which reads each document's normalised text once, however many
-items there are.  What it finds is mapped back to character offsets of the
-original text.
+items there are.  It reads two letters a word, which keeps it small.  What it
+finds is mapped back to character offsets of the original text.
 
 The items travel to every task, so their total size is checked first; a
 benchmark above ``MAX_ITEM_BYTES`` must be applied in several calls.
@@ -12,7 +12,9 @@ benchmark above ``MAX_ITEM_BYTES`` must be applied in several calls.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 
 import ahocorasick
 import numpy as np
@@ -24,7 +26,8 @@ from pyspark.sql import types as T
 from tillroll.llm.tables import read_table
 
 WINDOW = 10
-MAX_ITEM_BYTES = 64 << 20
+# The automaton takes about 130 bytes for each byte of the items: 1 GB a worker at most.
+MAX_ITEM_BYTES = 8 << 20
 
 # ASCII letters in lower case, digits and bytes above 127 make words; all else parts them.
 _FOLD = bytes(b if b > 127 or chr(b).isdigit() or chr(b).islower() else b + 32 if chr(b).isupper() else 32
@@ -39,46 +42,65 @@ FOUND = T.StructType([
 ])
 
 
-def item_windows(text: str | None, window: int = WINDOW) -> set[str]:
-    """The windows of one benchmark item, each word between single blanks."""
-    words = (text or "").encode().translate(_FOLD).decode("latin-1").split(" ")
-    words = [word for word in words if word]
-    return {f" {' '.join(words[i:i + window])} " for i in range(max(len(words) - window, 0) + 1)} if words else set()
+def item_words(text: str | None) -> list[bytes]:
+    """The normalised words of a text."""
+    return (text or "").encode().translate(_FOLD).split()
 
 
-def build_automaton(items: list[tuple[str | None, str | None]], window: int = WINDOW) -> ahocorasick.Automaton:
+@dataclass
+class Benchmark:
+    """The automaton, and the two letters that stand for every word that an item has."""
+
+    letters: dict[bytes, str]
+    automaton: ahocorasick.Automaton
+
+
+def two_letters(words: Iterable[bytes]) -> dict[bytes, str]:
+    """Two letters for every word: the first from one alphabet, the second from another.
+
+    No more than the square root of the number of words start alike, so a step of
+    the automaton has few letters to choose from.
+    """
+    numbers = {word: k for k, word in enumerate(dict.fromkeys(words))}
+    base = math.isqrt(len(numbers)) + 1
+    return {word: chr(0x1000 + k // base) + chr(0x5000 + k % base) for word, k in numbers.items()}
+
+
+def build_automaton(items: list[tuple[str | None, str | None]], window: int = WINDOW) -> Benchmark:
     """One automaton over the windows of ``(item, text)`` pairs."""
-    owners: dict[str, set[str]] = {}
-    for item, text in items:
-        for found in item_windows(text, window):
-            owners.setdefault(found, set()).update([item] if item is not None else [])
+    letters = two_letters(word for _, text in items for word in item_words(text))
     automaton = ahocorasick.Automaton()
-    for found, own in owners.items():
-        automaton.add_word(found, (found.count(" ") - 1, sorted(own)))
+    found = {}  # windows with the same length and items share one value
+    for item, text in items:
+        words = [letters[word] for word in item_words(text)]
+        for start in range(max(len(words) - window, 0) + 1 if words else 0):
+            key = "".join(words[start:start + window])
+            own = set(automaton.get(key, (0, ()))[1]).union([item] if item is not None else [])
+            value = (len(key) // 2, tuple(sorted(own)))
+            automaton.add_word(key, found.setdefault(value, value))
     automaton.make_automaton()
-    return automaton
+    return Benchmark(letters, automaton)
 
 
-def scan(raw: bytes, automaton: ahocorasick.Automaton) -> tuple[int, int, list[str], list[dict[str, int]]]:
+def scan(raw: bytes, benchmark: Benchmark) -> tuple[int, int, list[str], list[dict[str, int]]]:
     """Words, hit words, items found and the hit character spans of one text in UTF-8."""
     folded = raw.translate(_FOLD)
     words = folded.split()
-    if not words or not len(automaton):
+    if not words or not len(benchmark.automaton):
         return len(words), 0, [], []
-    found = list(automaton.iter(f" {b' '.join(words).decode('latin-1')} "))
+    # Two blanks stand for a word that no item has.
+    letters = benchmark.letters.get
+    found = list(benchmark.automaton.iter("".join([letters(word, "  ") for word in words])))
     if not found:
         return len(words), 0, [], []
-    # Before word k stand k + 1 blanks and the words up to it.
-    blanks = np.concatenate([[0], np.cumsum([len(word) + 1 for word in words])])
     change = np.zeros(len(words) + 1, dtype=np.int64)
     for end, (length, _) in found:
-        last = int(np.searchsorted(blanks, end))
-        change[last - length] += 1
-        change[last] -= 1
+        after = end // 2 + 1
+        change[after - length] += 1
+        change[after] -= 1
     hit = np.cumsum(change)[:-1] > 0
     edges = np.flatnonzero(np.diff(np.concatenate([[False], hit, [False]])))
-    letters = np.concatenate([[True], np.frombuffer(folded, np.uint8) != 32, [True]])[1:-1]
-    inside = np.diff(np.concatenate([[0], letters.astype(np.int8), [0]]))
+    inside = np.diff(np.concatenate([[0], np.frombuffer(folded, np.uint8) != 32, [0]]).astype(np.int8))
     starts, ends = np.flatnonzero(inside == 1), np.flatnonzero(inside == -1)
     # Bytes to characters: continuation bytes count for nothing.
     chars = np.concatenate([[0], np.cumsum((np.frombuffer(raw, np.uint8) & 0xC0) != 0x80)])
@@ -105,10 +127,10 @@ def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, text_col: str = "
                       ("spans", pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])))])
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        automaton = build_automaton(items, window)
+        known = build_automaton(items, window)
         for batch in batches:
             texts = batch.column(text_col).cast(pa.large_binary())
-            found = [dict(zip(("n_words", "n_hit", "items", "spans"), scan(raw.as_py() or b"", automaton)))
+            found = [dict(zip(("n_words", "n_hit", "items", "spans"), scan(raw.as_py() or b"", known)))
                      for raw in texts]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, kind)],
                                              names=[*batch.schema.names, result])
