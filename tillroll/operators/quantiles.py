@@ -29,7 +29,8 @@ from pyspark.sql import functions as F
 from tillroll.operators.scalars import attach
 from tillroll.session import materialize
 
-DEFAULT_BUCKETS = 64
+# Fewest buckets; a session with more shuffle partitions gets one for each.
+MIN_BUCKETS = 64
 DEFAULT_ACCURACY = 10000
 
 
@@ -58,9 +59,15 @@ def _target_ranks(n: Column, probs: Sequence[float]) -> Column:
     return F.array(*[r.cast("long") for r in ranks])
 
 
+def value_counts(df: DataFrame, value: str, groups: Sequence[str] = ()) -> DataFrame:
+    """Distinct non-null values per group as ``_v``, with the rows that hold them as ``_f``."""
+    return (df.where(F.col(value).isNotNull()).groupBy(*groups, F.col(value).alias("_v"))
+            .agg(F.count(F.lit(1)).alias("_f")))
+
+
 def ranked_values(df: DataFrame, value: str, groups: Sequence[str] = (),
                   probs: Sequence[float] | None = None,
-                  buckets: int = DEFAULT_BUCKETS,
+                  buckets: int | None = None,
                   accuracy: int = DEFAULT_ACCURACY, save_counts: bool = True) -> DataFrame:
     """Distinct non-null values with their frequency and the rows below them.
 
@@ -71,11 +78,15 @@ def ranked_values(df: DataFrame, value: str, groups: Sequence[str] = (),
     times; ``save_counts=False`` counts again instead of saving them, for a ``df``
     that is itself saved and holds about one row per value.
     """
+    freq = value_counts(df, value, groups)
+    return rank_counts(materialize(freq) if save_counts else freq, value, groups, probs, buckets, accuracy)
+
+
+def rank_counts(freq: DataFrame, value: str, groups: Sequence[str] = (), probs: Sequence[float] | None = None,
+                buckets: int | None = None, accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
+    """The result of :func:`ranked_values` from the :func:`value_counts` of a table."""
     groups = list(groups)
-    freq = (df.where(F.col(value).isNotNull()).groupBy(*groups, F.col(value).alias("_v"))
-            .agg(F.count(F.lit(1)).alias("_f")))
-    if save_counts:
-        freq = materialize(freq)
+    buckets = buckets or max(MIN_BUCKETS, int(freq.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     fractions = [i / buckets for i in range(1, buckets)]
     stats = freq.groupBy(*groups).agg(
         F.sum("_f").alias("_n"),
@@ -135,7 +146,7 @@ def quantile_result(name: str) -> Column:
 
 def quantiles(df: DataFrame, value: str, probs: Sequence[float],
               groups: Sequence[str] = (), names: Sequence[str] | None = None,
-              buckets: int = DEFAULT_BUCKETS, save_counts: bool = True) -> DataFrame:
+              buckets: int | None = None, save_counts: bool = True) -> DataFrame:
     """Exact interpolated quantiles of ``value``, one row per group.
 
     Columns: the group columns, one double per probability (named ``names``
