@@ -125,6 +125,19 @@ def test_benchmark_text_is_found_and_located(spark, docs, texts, nothing):
     assert accents[3] == [{"start": 9, "end": 19}]
 
 
+def test_a_benchmark_in_parts_finds_the_same(spark, docs, texts):
+    words = words_of(texts[12])
+    # Items that overlap in one document, one longer than a part, and a short one.
+    items = [(1, " ".join(words[10:30])), (2, " ".join(words[25:45])), (3, " ".join(words[400:900])), (4, "two words"),
+             (5, " ".join(words_of(texts[5])[20:35])), (None, " ".join(words[45:57])), (6, None)]
+    table = spark.createDataFrame(items, "item_id bigint, text string")
+    assert len(decontaminate.item_parts([(str(k), text) for k, text in items], most=300)) > 5
+    whole, parts = ({row.doc_id: row.found for row in decontaminate.find_benchmark_text(docs, table, **limit).collect()}
+                    for limit in ({}, {"part_bytes": 300}))
+    assert parts == whole
+    assert parts[12].n_hit == 547 and parts[12]["items"] == ["1", "2", "3"] and len(parts[12].spans) == 2
+
+
 def test_pairs_of_words_tell_what_single_words_cannot():
     import numpy as np
     rng = np.random.default_rng(1)
