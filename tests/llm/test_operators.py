@@ -97,6 +97,19 @@ def test_exact_copies(spark, docs, texts, nothing):
     assert {row.doc_id: row.kept for row in clash.collect()} == {key: row.kept for key, row in found.items()}
 
 
+def test_copies_go_however_the_files_are_split(spark, tmp_path):
+    rows = [(k, f"text {k // 2 if k < 20 else k}") for k in range(60)]
+    spark.createDataFrame(rows, "doc_id bigint, text string").repartition(6, "doc_id").write.parquet(f"{tmp_path}/docs")
+    kept = exact_dedup.without_copies(spark.read.parquet(f"{tmp_path}/docs"))
+    spark.conf.set("spark.sql.files.minPartitionNum", 1)  # from now on one task reads all files
+    spark.conf.set("spark.sql.files.openCostInBytes", 1)
+    try:
+        assert sorted(row.doc_id for row in kept.collect()) == [*range(1, 20, 2), *range(20, 60)]
+    finally:
+        spark.conf.unset("spark.sql.files.minPartitionNum")
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+
+
 def test_mix_reaches_targets(spark, nothing):
     rows = [(k, "w " * (k % 7 + 1), None, None if k % 11 == 0 else f"s{k % 4}", None) for k in range(3000)]
     mixed, _ = source_mix.with_copies(spark.createDataFrame(rows, KIND))

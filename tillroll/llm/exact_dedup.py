@@ -45,13 +45,14 @@ def shared_ids(texts: DataFrame, identify=chunk_id) -> DataFrame:
 
 
 def recipes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-            identify=chunk_id) -> DataFrame:
+            identify=chunk_id, row_col: str | None = None) -> DataFrame:
     """One saved row per document: ``row_id, doc_id, text_sha256, recipe``.
 
-    ``row_id`` tells rows apart that repeat a ``doc_id``.  A null text counts
-    as empty.
+    ``row_id`` tells rows apart that repeat a ``doc_id``; it is the column
+    ``row_col`` if there is one.  A null text counts as empty.
     """
-    texts = docs.select(F.monotonically_increasing_id().alias("row_id"), F.col(id_col).alias("doc_id"),
+    row_id = F.col(row_col) if row_col else F.monotonically_increasing_id()
+    texts = docs.select(row_id.alias("row_id"), F.col(id_col).alias("doc_id"),
                         F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     listed = saved(texts.select(
         "row_id", "doc_id", F.sha2("text", 256).alias("text_sha256"),
@@ -65,15 +66,16 @@ def recipes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
 
 def exact_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                 identify=chunk_id) -> DataFrame:
+                 identify=chunk_id, row_col: str | None = None) -> DataFrame:
     """For every row of ``docs``, its group of equal texts and whether it stays.
 
     Returns ``row_id, doc_id, keep_id, group_size, kept, text_sha256``.  The
     row with the largest ``doc_id`` stays; of rows repeating that ``doc_id``
     too, one does.  Rows without a ``doc_id`` stay only if no copy has one.
-    An empty table gives an empty result.
+    An empty table gives an empty result.  ``row_id`` is the column ``row_col``,
+    or else a number that only this result knows.
     """
-    rows = recipes(docs, id_col, text_col, identify)
+    rows = recipes(docs, id_col, text_col, identify, row_col)
     groups = saved(
         rows.groupBy("recipe").agg(F.max(F.coalesce("doc_id", F.lit(-2**63))).alias("top"),
                                    F.count("*").alias("group_size"))
@@ -98,11 +100,12 @@ def exact_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 def without_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with one row of every group of equal texts, all columns kept.
 
-    ``docs`` must be read from files, so that its rows keep their order.
+    The rows are saved once with their numbers: numbers given in two scans could
+    differ, as the files may be split otherwise the second time.
     """
-    dropped = exact_groups(docs, id_col, text_col).where("NOT kept").select(F.col("row_id").alias("_dropped"))
-    marked = docs.withColumn("_row", F.monotonically_increasing_id())
-    return (marked.join(dropped, F.col("_row") == F.col("_dropped"), "left_anti").drop("_row"))
+    numbered = saved(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    dropped = exact_groups(numbered, id_col, text_col, row_col="_row").where("NOT kept").select(F.col("row_id").alias("_row"))
+    return numbered.join(dropped, "_row", "left_anti").drop("_row")
 
 
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
