@@ -243,6 +243,26 @@ def test_tool_calls_are_ordered_linked_and_checked(spark):
                         "q": "no call", None: "no identifier"}
 
 
+CALLS = "conv_id int, turn int, call_id string, tool string, arguments string, needs array<string>"
+
+
+def chat(spark, calls, results, schema="{}"):
+    """The rows of made-up chats, by position."""
+    rows = tool_calls.format_chats(
+        spark.createDataFrame([], "conv_id int, turn int, role string, text string"),
+        spark.createDataFrame(calls, CALLS), spark.createDataFrame(results, "conv_id int, call_id string, content string"),
+        spark.createDataFrame([("add", schema)], "tool string, schema string"))
+    return sorted(rows.collect(), key=lambda row: row.position)
+
+
+def test_calls_that_repeat_an_identifier_are_returned(spark):
+    # Made up: every turn calls its first tool "x", once with the very same call and result.
+    rows = chat(spark, [(1, turn, "x", "add", "{}", []) for turn in (1, 2, 2, 3)], [(1, "x", text) for text in "abb"])
+    assert [(row.kind, row.problem) for row in rows] == [("call", None), ("result", None)] + [("call", "repeated identifier")] * 3 + [
+        ("result", "repeated identifier")] * 2
+    assert [json.loads(row.json)["content"] for row in rows if row.kind == "result"] == ["a", "b", "b"]
+
+
 def test_pipeline_keeps_clean_documents(spark, docs, nothing, tmp_path):
     folder = str(tmp_path)
     docs.write.parquet(f"{folder}/documents.parquet")

@@ -95,10 +95,10 @@ def format_chats(messages: DataFrame, calls: DataFrame, results: DataFrame, sche
     ``conv_id, call_id, content``; ``schemas`` has ``tool, schema`` (JSON).
     A message comes before the calls of its turn, each call before its result.
 
-    Of calls that share an identifier the first stays, and so does the result
-    that sorts first.  ``problem`` names what is wrong with a call or result:
-    bad JSON, a broken schema, an unknown tool, needs that cannot be met, no
-    result, or no call; such rows are returned, at the end of their turn or
+    Of calls that share an identifier the first is linked with the result that
+    sorts first; further ones are rows of their own.  ``problem`` names what is
+    wrong with a call or result: bad JSON, a broken schema, an unknown tool,
+    needs that cannot be met, no result, no call, or a repeated identifier; such rows are returned, at the end of their turn or
     conversation, so that the reader decides.  Rows without a conversation or
     call identifier cannot be linked and get a problem too.
     """
@@ -106,17 +106,24 @@ def format_chats(messages: DataFrame, calls: DataFrame, results: DataFrame, sche
         raise ValueError(f"more than {MAX_TOOLS} tools")
     known = {row.tool: json.loads(row.schema) for row in schemas.select("tool", "schema").collect()}
     linkable = F.col("conv_id").isNotNull() & F.col("call_id").isNotNull()
-    first = (calls.where(linkable).groupBy("conv_id", "call_id")
-             .agg(F.min(F.struct("turn", "tool", "arguments", F.coalesce("needs", F.array().cast("array<string>")).alias("needs"))).alias("call"))
-             .select("conv_id", "call_id", "call.*"))
-    first = saved(first, "calls")
-    answers = results.where(linkable).groupBy("conv_id", "call_id").agg(
-        F.min(F.struct("content")).alias("result")).select("conv_id", "call_id", "result.content", F.lit(True).alias("answered"))
-    linked = (first.withColumn("called", F.lit(True)).join(answers, ["conv_id", "call_id"], "full")
+    # Saved with their numbers, so that rows which repeat in full are still told apart.
+    calls = saved(calls.select("conv_id", "turn", "call_id", "tool", "arguments",
+                               F.coalesce("needs", F.array().cast("array<string>")).alias("needs"),
+                               F.monotonically_increasing_id().alias("row_id")), "calls")
+    results = saved(results.select("conv_id", "call_id", "content", F.monotonically_increasing_id().alias("row_id")), "results")
+    first = saved(calls.where(linkable).groupBy("conv_id", "call_id")
+                  .agg(F.min(F.struct("turn", "tool", "arguments", "needs", "row_id")).alias("call"))
+                  .select("conv_id", "call_id", "call.*"), "first-calls")
+    answers = (results.where(linkable).groupBy("conv_id", "call_id").agg(F.min(F.struct("content", "row_id")).alias("result"))
+               .select("conv_id", "call_id", "result.*", F.lit(True).alias("answered")))
+    linked = (first.drop("row_id").withColumn("called", F.lit(True)).join(answers.drop("row_id"), ["conv_id", "call_id"], "full")
               .join(call_levels(first).drop("turn"), ["conv_id", "call_id"], "left"))
-    lost = (calls.where(~linkable).select("conv_id", "call_id", "turn", "tool", "arguments", F.lit(True).alias("called"))
-            .unionByName(results.where(~linkable).select("conv_id", "call_id", "content", F.lit(True).alias("answered")),
-                         allowMissingColumns=True))
+    # Without an identifier, or with one that the first call or result has taken.
+    lost = (calls.join(first.select("row_id"), "row_id", "left_anti")
+            .select("conv_id", "call_id", "turn", "tool", "arguments", F.lit(True).alias("called"))
+            .unionByName(results.join(answers.select("row_id"), "row_id", "left_anti")
+                         .select("conv_id", "call_id", "content", F.lit(True).alias("answered")), allowMissingColumns=True)
+            .withColumn("repeated", linkable))
     rows = messages.select("conv_id", "turn", "role", "text").unionByName(
         linked.drop("needs").unionByName(lost, allowMissingColumns=True), allowMissingColumns=True)
 
@@ -135,6 +142,8 @@ def format_chats(messages: DataFrame, calls: DataFrame, results: DataFrame, sche
                         arguments, problem = row["arguments"], "arguments are not JSON"
                     if row["conv_id"] is None or row["call_id"] is None:
                         problem = "no identifier"
+                    elif row["repeated"]:
+                        problem = "repeated identifier"
                     elif row["level"] is None:
                         problem = problem or "needs cannot be met"
                     elif not row["answered"]:
@@ -142,7 +151,7 @@ def format_chats(messages: DataFrame, calls: DataFrame, results: DataFrame, sche
                     parts.append(("call", {"role": "assistant", "tool_call": {
                         "id": row["call_id"], "name": row["tool"], "arguments": arguments}}))
                 if row["answered"]:
-                    problem = problem or (None if row["called"] else "no call")
+                    problem = problem or (None if row["called"] else "repeated identifier" if row["repeated"] else "no call")
                     parts.append(("result", {"role": "tool", "tool_call_id": row["call_id"], "content": row["content"]}))
                 parts = parts or [("message", {"role": row["role"], "content": row["text"]})]
                 problems.append(problem)
