@@ -263,6 +263,15 @@ def test_calls_that_repeat_an_identifier_are_returned(spark):
     assert [json.loads(row.json)["content"] for row in rows if row.kind == "result"] == ["a", "b", "b"]
 
 
+def test_needs_of_later_turns_and_unknown_schema_keywords_are_problems(spark):
+    # Made up: a needs the result of the next turn, and b needs a.
+    calls = [(1, 1, "a", "add", "{}", ["c"]), (1, 1, "b", "add", "{}", ["a"]), (1, 2, "c", "add", "{}", []), (1, 3, "d", "add", "{}", ["c"])]
+    rows = chat(spark, calls, [(1, x, "3") for x in "abcd"])
+    assert {row.call_id: row.problem for row in rows} == {"a": "needs cannot be met", "b": "needs cannot be met", "c": None, "d": None}
+    rows = chat(spark, [(1, 1, "a", "add", '{"x": 1}', [])], [(1, "a", "3")], '{"properties": {"x": {"type": "integer", "minimum": 5}}}')
+    assert {row.problem for row in rows} == {"schema keyword minimum of $.x is not supported"}
+
+
 def test_pipeline_keeps_clean_documents(spark, docs, nothing, tmp_path):
     folder = str(tmp_path)
     docs.write.parquet(f"{folder}/documents.parquet")

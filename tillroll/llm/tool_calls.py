@@ -22,6 +22,9 @@ from tillroll.llm.tables import saved
 MAX_TOOLS = 10_000
 _TYPES = {"string": str, "integer": int, "number": (int, float), "boolean": bool, "array": list, "object": dict,
           "null": type(None)}
+_CHECKED = {"type", "enum", "required", "properties", "additionalProperties", "items"}
+# These describe a value and do not restrict it.
+_NOTES = {"$schema", "$id", "$comment", "title", "description", "default", "examples", "deprecated", "readOnly", "writeOnly", "format"}
 
 
 def canonical(value: object) -> str:
@@ -29,6 +32,22 @@ def canonical(value: object) -> str:
     return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False, allow_nan=False)
 
 
+def unsupported(schema: object, path: str = "$") -> str | None:
+    """The first part of a schema that :func:`violation` cannot check, or None."""
+    if not isinstance(schema, dict):
+        return f"schema of {path} is not supported"
+    kinds = schema.get("type", [])
+    if unknown := sorted(schema.keys() - _CHECKED - _NOTES):
+        return f"schema keyword {unknown[0]} of {path} is not supported"
+    if not set([kinds] if isinstance(kinds, str) else kinds) <= _TYPES.keys():
+        return f"schema type of {path} is not supported"
+    if not isinstance(schema.get("additionalProperties", True), bool):
+        return f"schema keyword additionalProperties of {path} is not supported"
+    inner = [(own, f"{path}.{name}") for name, own in schema.get("properties", {}).items()]
+    inner += [(schema["items"], f"{path}[]")] if "items" in schema else []
+    return next((found for own, place in inner if (found := unsupported(own, place))), None)
+
+
 def violation(value: object, schema: dict, path: str = "$") -> str | None:
     """The first way in which ``value`` breaks ``schema``, or None.
 
@@ -68,9 +87,11 @@ def call_levels(calls: DataFrame) -> DataFrame:
     nodes = calls.select("conv_id", "call_id", "turn")
     wanted = calls.select("conv_id", "call_id", "turn", F.explode("needs").alias("need"))
     given = nodes.select(F.col("conv_id").alias("_conv"), F.col("call_id").alias("need"), F.col("turn").alias("_turn"))
+    # Only a call of the same turn can come first; any other need becomes null, which nothing meets.
+    need = F.when(F.col("_turn").eqNullSafe(F.col("turn")), wanted["need"])
     edges = (wanted.join(given, (F.col("conv_id") == F.col("_conv")) & (wanted["need"] == given["need"]), "left")
              .where("_turn IS NULL OR _turn >= turn")
-             .select("conv_id", "call_id", wanted["need"].alias("need")).distinct())
+             .select("conv_id", "call_id", need.alias("need")).distinct())
     edges = saved(edges, "call-edges")
     waiting = edges.select(*key).distinct()
     levels = saved(nodes.join(waiting, key, "left_anti").withColumn("level", F.lit(0)), "call-levels")
@@ -97,14 +118,15 @@ def format_chats(messages: DataFrame, calls: DataFrame, results: DataFrame, sche
 
     Of calls that share an identifier the first is linked with the result that
     sorts first; further ones are rows of their own.  ``problem`` names what is
-    wrong with a call or result: bad JSON, a broken schema, an unknown tool,
-    needs that cannot be met, no result, no call, or a repeated identifier; such rows are returned, at the end of their turn or
+    wrong with a call or result: bad JSON, a broken schema, a schema with
+    keywords that are not supported, an unknown tool, needs that cannot be met, no result, no call, or a repeated identifier; such rows are returned, at the end of their turn or
     conversation, so that the reader decides.  Rows without a conversation or
     call identifier cannot be linked and get a problem too.
     """
     if schemas.count() > MAX_TOOLS:
         raise ValueError(f"more than {MAX_TOOLS} tools")
     known = {row.tool: json.loads(row.schema) for row in schemas.select("tool", "schema").collect()}
+    unchecked = {tool: unsupported(schema) for tool, schema in known.items()}
     linkable = F.col("conv_id").isNotNull() & F.col("call_id").isNotNull()
     # Saved with their numbers, so that rows which repeat in full are still told apart.
     calls = saved(calls.select("conv_id", "turn", "call_id", "tool", "arguments",
@@ -137,7 +159,8 @@ def format_chats(messages: DataFrame, calls: DataFrame, results: DataFrame, sche
                     try:
                         arguments = json.loads(arguments or "")
                         canonical(arguments)
-                        problem = ("unknown tool" if row["tool"] not in known else violation(arguments, known[row["tool"]]))
+                        problem = ("unknown tool" if row["tool"] not in known else
+                                   unchecked[row["tool"]] or violation(arguments, known[row["tool"]]))
                     except ValueError:
                         arguments, problem = row["arguments"], "arguments are not JSON"
                     if row["conv_id"] is None or row["call_id"] is None:
