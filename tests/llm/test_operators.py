@@ -272,6 +272,19 @@ def test_needs_of_later_turns_and_unknown_schema_keywords_are_problems(spark):
     assert {row.problem for row in rows} == {"schema keyword minimum of $.x is not supported"}
 
 
+def test_one_long_conversation_is_numbered_by_several_tasks(spark):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    try:
+        turns = spark.range(400).selectExpr("IF(id < 300, 1, NULL) AS conv_id", "int(id) AS turn", "'user' AS role", "string(id) AS text")
+        rows = tool_calls.format_chats(turns, spark.createDataFrame([], CALLS), spark.createDataFrame([], "conv_id int, call_id string, content string"),
+                                       spark.createDataFrame([], "tool string, schema string")).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len({row.task for row in rows if row.conv_id == 1}) > 1
+    assert {(row.conv_id, row.position, json.loads(row.json)["content"]) for row in rows} == {
+        (1, k + 1, str(k)) if k < 300 else (None, k - 299, str(k)) for k in range(400)}
+
+
 def test_pipeline_keeps_clean_documents(spark, docs, nothing, tmp_path):
     folder = str(tmp_path)
     docs.write.parquet(f"{folder}/documents.parquet")

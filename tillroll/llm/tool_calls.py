@@ -189,8 +189,16 @@ def format_chats(messages: DataFrame, calls: DataFrame, results: DataFrame, sche
     written = rows.mapInArrow(write, f"conv_id {kind['conv_id'].dataType.simpleString()}, turn {kind['turn'].dataType.simpleString()}, "
                               "call_id string, level int, problem string, kinds array<string>, lines array<string>")
     each = written.select("*", F.posexplode(F.arrays_zip("kinds", "lines")).alias("part", "line"))
-    order = Window.partitionBy("conv_id").orderBy(
-        F.col("turn").asc_nulls_last(), F.col("line.kinds") != "message", F.col("level").asc_nulls_last(),
-        "call_id", "part", "line.lines")
-    return each.select("conv_id", F.row_number().over(order).alias("position"), F.col("line.kinds").alias("kind"),
-                       "call_id", "problem", F.col("line.lines").alias("json"))
+    order = [F.col("turn").asc_nulls_last(), (F.col("line.kinds") != "message").asc(), F.col("level").asc_nulls_last(),
+             F.col("call_id").asc(), F.col("part").asc(), F.col("line.lines").asc()]
+    # A long conversation spans several ranges; its lines are numbered in each, from where the range before ended.
+    ranges = saved(each.repartitionByRange("conv_id", *order).withColumn("range", F.spark_partition_id()), "lines")
+    earlier = Window.partitionBy("conv_id").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (ranges.groupBy("conv_id", "range").count()
+              .select(F.col("conv_id").alias("_conv"), F.col("range").alias("_range"), F.sum("count").over(earlier).alias("before"))
+              .where("before > 0"))  # at most one row for each range
+    within = F.row_number().over(Window.partitionBy("conv_id", "range").orderBy(*order))
+    numbered = ranges.withColumn("within", within).join(
+        F.broadcast(starts), F.col("conv_id").eqNullSafe(F.col("_conv")) & (F.col("range") == F.col("_range")), "left")
+    return numbered.select("conv_id", (F.col("within") + F.coalesce("before", F.lit(0))).alias("position"),
+                           F.col("line.kinds").alias("kind"), "call_id", "problem", F.col("line.lines").alias("json"))
