@@ -184,6 +184,11 @@ def test_languages_and_mixtures(spark, nothing):
     assert {row.languages.lang for row in languages.with_languages(table, names, models).collect()} == {"und"}
 
 
+def test_texts_stay_if_no_language_can_be_learnt(docs, texts):
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    assert {row.doc_id for row in languages.in_known_language(unlabelled).collect()} == set(texts) - {6, 7, 8, 14}
+
+
 def test_language_model_probabilities(spark, nothing):
     rng = random.Random(2)
     given = {k: " ".join(rng.choice("abcdefghijklmnop") for _ in range(rng.randint(0, 9))) for k in range(150)} | {500: None, 501: "A unseen z"}

@@ -174,8 +174,13 @@ def with_languages(docs: DataFrame, names: list[str], models: np.ndarray, text_c
 
 
 def in_known_language(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", id_col: str = "doc_id") -> DataFrame:
-    """``docs`` without those in which no language can be found."""
+    """``docs`` without those in which no language can be found.
+
+    If no row has a language to learn from, every text with a letter stays.
+    """
     names, models = language_models(docs, text_col, lang_col)
+    if not names:
+        return docs.where(F.col(text_col).rlike(r"\p{L}"))
     return with_languages(docs, names, models, text_col, "_found").where(F.col("_found.lang") != UNKNOWN).drop("_found")
 
 
