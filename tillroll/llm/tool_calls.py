@@ -119,8 +119,9 @@ def format_chats(messages: DataFrame, calls: DataFrame, results: DataFrame, sche
     Of calls that share an identifier the first is linked with the result that
     sorts first; further ones are rows of their own.  ``problem`` names what is
     wrong with a call or result: bad JSON, a broken schema, a schema with
-    keywords that are not supported, an unknown tool, needs that cannot be met, no result, no call, or a repeated identifier; such rows are returned, at the end of their turn or
-    conversation, so that the reader decides.  Rows without a conversation or
+    keywords that are not supported, an unknown tool, needs that cannot be met,
+    no result, no call, or a repeated identifier; such rows are returned, at the
+    end of their turn or conversation, so that the reader decides.  Rows without a conversation or
     call identifier cannot be linked and get a problem too.
     """
     if schemas.count() > MAX_TOOLS:
