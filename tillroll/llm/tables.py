@@ -32,8 +32,3 @@ def small(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
     """Mark a saved table of short rows for broadcasting if it has at most ``rows`` rows."""
     return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df
 
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder exists, on whatever file system ``path`` names."""
-    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(place)

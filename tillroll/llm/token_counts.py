@@ -5,8 +5,9 @@ takes away what was counted for it, and a revised one does both.  Totals are
 sums, so a batch of changes touches only its own documents, never the corpus.
 
 A batch has a name and counts once.  Its entries are written first and its
-totals last; the totals' success marker commits it.  A batch that died halfway
-is written again, a committed one is left as it is.
+totals last; the totals' success marker commits it.  Only committed batches are
+ever read: one that died halfway, even with all its files written, counts for
+nothing until it is applied again, and a committed one is left as it is.
 """
 
 from __future__ import annotations
@@ -20,12 +21,11 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.tables import path_exists
-
 # How byte-pair rank files expect a text to be split.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 GROUP = ["source", "lang", "tokenizer"]
-ENTRY = "doc_id string, source string, lang string, tokenizer string, documents bigint, tokens bigint"
+TOTAL = "source string, lang string, tokenizer string, documents bigint, tokens bigint"
+ENTRY = f"doc_id string, {TOTAL}"
 
 
 def count_tokens(docs: DataFrame, rank_file: str, text_col: str = "text", result: str = "tokens") -> DataFrame:
@@ -45,13 +45,17 @@ def count_tokens(docs: DataFrame, rank_file: str, text_col: str = "text", result
     return docs.mapInArrow(count, docs.select(*rest).withColumn(result, F.lit(0).cast("bigint")).schema)
 
 
-def entries(spark: SparkSession, store: str) -> DataFrame:
-    """Signed entries of all committed batches."""
-    if not path_exists(spark, f"{store}/totals"):
-        return spark.createDataFrame([], f"{ENTRY}, batch string")
-    committed = spark.read.schema("batch string").parquet(f"{store}/totals").select("batch").distinct()
-    written = spark.read.schema(f"{ENTRY}, batch string").parquet(f"{store}/entries")
-    return written.join(committed, "batch", "left_semi")
+def committed(spark: SparkSession, store: str) -> list[str]:
+    """Names of the batches whose totals have a success marker."""
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{store}/totals/batch=*/_SUCCESS")
+    markers = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern) or []
+    return sorted(marker.getPath().getParent().getName().removeprefix("batch=") for marker in markers)
+
+
+def read_batches(spark: SparkSession, store: str, kind: str, schema: str) -> DataFrame:
+    """The ``entries`` or ``totals`` of all committed batches."""
+    paths = [f"{store}/{kind}/batch={batch}" for batch in committed(spark, store)]
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
 
 
 def commit(store: str, batch: str, changes: DataFrame, rank_file: str, tokenizer: str | None = None) -> bool:
@@ -64,7 +68,7 @@ def commit(store: str, batch: str, changes: DataFrame, rank_file: str, tokenizer
     Deleting an unknown document changes nothing.
     """
     spark = changes.sparkSession
-    if path_exists(spark, f"{store}/totals/batch={batch}/_SUCCESS"):
+    if batch in committed(spark, store):
         return False
     named = changes.select(F.col("doc_id").cast("string").alias("doc_id"), "source", "lang",
                            F.when(F.col("deleted"), None).otherwise(F.coalesce("text", F.lit(""))).alias("text"),
@@ -74,7 +78,7 @@ def commit(store: str, batch: str, changes: DataFrame, rank_file: str, tokenizer
     added = latest.where("now.lives").select(
         "doc_id", "now.source", "now.lang", F.lit(tokenizer or Path(rank_file).stem).alias("tokenizer"),
         F.lit(1).cast("bigint").alias("documents"), "now.tokens")
-    known = entries(spark, store).join(
+    known = read_batches(spark, store, "entries", ENTRY).join(
         changes.select(F.col("doc_id").cast("string").alias("_id")).distinct(), F.col("doc_id").eqNullSafe(F.col("_id")), "left_semi")
     removed = known.select("doc_id", *GROUP, (-F.col("documents")).alias("documents"), (-F.col("tokens")).alias("tokens"))
     net = (added.unionByName(removed).groupBy("doc_id", *GROUP)
@@ -89,6 +93,5 @@ def commit(store: str, batch: str, changes: DataFrame, rank_file: str, tokenizer
 
 def totals(spark: SparkSession, store: str) -> DataFrame:
     """Documents and tokens of the store as they are now, by source, language and tokenizer."""
-    per_batch = spark.read.schema("source string, lang string, tokenizer string, documents bigint, tokens bigint").parquet(f"{store}/totals")
-    return (per_batch.groupBy(*GROUP).agg(F.sum("documents").alias("documents"), F.sum("tokens").alias("tokens"))
-            .where("documents != 0"))
+    return (read_batches(spark, store, "totals", TOTAL).groupBy(*GROUP)
+            .agg(F.sum("documents").alias("documents"), F.sum("tokens").alias("tokens")).where("documents != 0"))
