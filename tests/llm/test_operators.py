@@ -230,6 +230,18 @@ def test_token_totals_follow_changes(spark, tmp_path):
     assert not token_counts.commit(store, "two", second, str(ranks))
     found = {(row.source, row.lang): (row.documents, row.tokens) for row in token_counts.totals(spark, store).collect()}
     assert found == {("t", "en"): (1, 7), ("s", None): (1, 0)}
+    # The job stops after its files are written, before the batch is committed.
+    third = spark.createDataFrame([("b", "s", None, "12345", False), ("b", "s", None, "12345", False), ("d", "t", "en", "xyz", False)], kind)
+    assert token_counts.commit(store, "three", third, str(ranks))
+    (tmp_path / "store/totals/batch=three/_SUCCESS").rename(tmp_path / "marker")
+    assert {(row.source, row.lang): (row.documents, row.tokens) for row in token_counts.totals(spark, store).collect()} == found
+    for applied in (True, False):
+        assert token_counts.commit(store, "three", third, str(ranks)) == applied
+        found = {(row.source, row.lang): (row.documents, row.tokens) for row in token_counts.totals(spark, store).collect()}
+        assert found == {("t", "en"): (2, 10), ("s", None): (1, 5)}
+    assert token_counts.commit(store, "empty", third.limit(0), str(ranks))
+    assert token_counts.totals(spark, store).count() == 2
+    assert token_counts.totals(spark, str(tmp_path / "unused")).count() == 0
 
 
 def test_tool_calls_are_ordered_linked_and_checked(spark):
@@ -277,6 +289,25 @@ def test_needs_of_later_turns_and_unknown_schema_keywords_are_problems(spark):
     assert {row.problem for row in rows} == {"schema keyword minimum of $.x is not supported"}
 
 
+@pytest.mark.parametrize(("arguments", "schema", "problem"), [
+    ('{"x": "\\ud800"}', "{}", "arguments are not JSON"),
+    ('{"x": ' + "[" * 100_000 + "]" * 100_000 + "}", "{}", "arguments are not JSON"),
+    (None, "{}", "arguments are not JSON"),
+    ("{}", None, "schema is not JSON"),
+    ("{}", "{", "schema is not JSON"),
+    ("{}", "[]", "schema of $ is not supported"),
+    ("{}", '{"type": {}}', "schema keyword type of $ is not supported"),
+    ("{}", '{"type": [{}]}', "schema type of $ is not supported"),
+    ("{}", '{"required": 1}', "schema keyword required of $ is not supported"),
+    ("true", '{"enum": [1]}', "$ is not one of the allowed values"),
+    ("1", '{"enum": [true, 1]}', None),
+])
+def test_faulty_arguments_and_schemas_are_problems(spark, arguments, schema, problem):
+    # Made-up calls: half a surrogate pair, nesting beyond any parser, and schemas that are none.
+    rows = chat(spark, [(1, 1, "a", "add", arguments, [])], [(1, "a", "3")], schema)
+    assert [(row.kind, row.problem) for row in rows] == [("call", problem), ("result", problem)]
+
+
 def test_one_long_conversation_is_numbered_by_several_tasks(spark):
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
     try:

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -19,10 +20,10 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.tables import saved
 
-MAX_TOOLS = 10_000
 _TYPES = {"string": str, "integer": int, "number": (int, float), "boolean": bool, "array": list, "object": dict,
           "null": type(None)}
 _CHECKED = {"type", "enum", "required", "properties", "additionalProperties", "items"}
+_SHAPES = {"type": (str, list), "enum": list, "required": list, "properties": dict, "additionalProperties": bool}
 # These describe a value and do not restrict it.
 _NOTES = {"$schema", "$id", "$comment", "title", "description", "default", "examples", "deprecated", "readOnly", "writeOnly", "format"}
 
@@ -39,10 +40,10 @@ def unsupported(schema: object, path: str = "$") -> str | None:
     kinds = schema.get("type", [])
     if unknown := sorted(schema.keys() - _CHECKED - _NOTES):
         return f"schema keyword {unknown[0]} of {path} is not supported"
-    if not set([kinds] if isinstance(kinds, str) else kinds) <= _TYPES.keys():
+    if wrong := [name for name, shape in _SHAPES.items() if name in schema and not isinstance(schema[name], shape)]:
+        return f"schema keyword {wrong[0]} of {path} is not supported"
+    if not all(isinstance(kind, str) and kind in _TYPES for kind in ([kinds] if isinstance(kinds, str) else kinds)):
         return f"schema type of {path} is not supported"
-    if not isinstance(schema.get("additionalProperties", True), bool):
-        return f"schema keyword additionalProperties of {path} is not supported"
     inner = [(own, f"{path}.{name}") for name, own in schema.get("properties", {}).items()]
     inner += [(schema["items"], f"{path}[]")] if "items" in schema else []
     return next((found for own, place in inner if (found := unsupported(own, place))), None)
@@ -59,7 +60,7 @@ def violation(value: object, schema: dict, path: str = "$") -> str | None:
     fits = [kind for kind in kinds if isinstance(value, _TYPES[kind]) and (kind == "boolean" or not isinstance(value, bool))]
     if kinds and not fits:
         return f"{path} is not {' or '.join(kinds)}"
-    if "enum" in schema and value not in schema["enum"]:
+    if "enum" in schema and not any(value == own and isinstance(value, bool) == isinstance(own, bool) for own in schema["enum"]):
         return f"{path} is not one of the allowed values"
     if isinstance(value, dict):
         known = schema.get("properties", {})
@@ -76,6 +77,16 @@ def violation(value: object, schema: dict, path: str = "$") -> str | None:
     return None
 
 
+@lru_cache(maxsize=1000)
+def read_schema(text: str | None) -> tuple[object, str | None]:
+    """A schema and what keeps it from being checked; a text that is not JSON, or nested too deeply, is no schema."""
+    try:
+        schema = json.loads(text or "")
+        return schema, unsupported(schema)
+    except (ValueError, RecursionError):
+        return None, "schema is not JSON"
+
+
 def call_levels(calls: DataFrame) -> DataFrame:
     """``conv_id, turn, call_id, level`` for calls with a column ``needs`` (identifiers of calls whose results they use).
 
@@ -118,16 +129,13 @@ def format_chats(messages: DataFrame, calls: DataFrame, results: DataFrame, sche
 
     Of calls that share an identifier the first is linked with the result that
     sorts first; further ones are rows of their own.  ``problem`` names what is
-    wrong with a call or result: bad JSON, a broken schema, a schema with
+    wrong with a call or result: arguments that are not JSON (or hold half a
+    surrogate pair, or are nested too deeply), a broken schema, a schema with
     keywords that are not supported, an unknown tool, needs that cannot be met,
     no result, no call, or a repeated identifier; such rows are returned, at the
     end of their turn or conversation, so that the reader decides.  Rows without a conversation or
     call identifier cannot be linked and get a problem too.
     """
-    if schemas.count() > MAX_TOOLS:
-        raise ValueError(f"more than {MAX_TOOLS} tools")
-    known = {row.tool: json.loads(row.schema) for row in schemas.select("tool", "schema").collect()}
-    unchecked = {tool: unsupported(schema) for tool, schema in known.items()}
     linkable = F.col("conv_id").isNotNull() & F.col("call_id").isNotNull()
     # Saved with their numbers, so that rows which repeat in full are still told apart.
     calls = saved(calls.select("conv_id", "turn", "call_id", "tool", "arguments",
@@ -149,6 +157,9 @@ def format_chats(messages: DataFrame, calls: DataFrame, results: DataFrame, sche
             .withColumn("repeated", linkable))
     rows = messages.select("conv_id", "turn", "role", "text").unionByName(
         linked.drop("needs").unionByName(lost, allowMissingColumns=True), allowMissingColumns=True)
+    # Of schemas that repeat a tool, the one that sorts first counts.
+    tools = schemas.where("tool IS NOT NULL").groupBy("tool").agg(F.min("schema").alias("schema"), F.lit(True).alias("known"))
+    rows = rows.join(tools, "tool", "left")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -159,10 +170,10 @@ def format_chats(messages: DataFrame, calls: DataFrame, results: DataFrame, sche
                     arguments = row["arguments"]
                     try:
                         arguments = json.loads(arguments or "")
-                        canonical(arguments)
-                        problem = ("unknown tool" if row["tool"] not in known else
-                                   unchecked[row["tool"]] or violation(arguments, known[row["tool"]]))
-                    except ValueError:
+                        canonical(arguments).encode()
+                        schema, unchecked = read_schema(row["schema"])
+                        problem = "unknown tool" if not row["known"] else unchecked or violation(arguments, schema)
+                    except (ValueError, RecursionError):
                         arguments, problem = row["arguments"], "arguments are not JSON"
                     if row["conv_id"] is None or row["call_id"] is None:
                         problem = "no identifier"
@@ -189,7 +200,8 @@ def format_chats(messages: DataFrame, calls: DataFrame, results: DataFrame, sche
     kind = rows.schema
     written = rows.mapInArrow(write, f"conv_id {kind['conv_id'].dataType.simpleString()}, turn {kind['turn'].dataType.simpleString()}, "
                               "call_id string, level int, problem string, kinds array<string>, lines array<string>")
-    each = written.select("*", F.posexplode(F.arrays_zip("kinds", "lines")).alias("part", "line"))
+    # Saved, since dealing rows out by range reads them twice.
+    each = saved(written, "chat-rows").select("*", F.posexplode(F.arrays_zip("kinds", "lines")).alias("part", "line"))
     order = [F.col("turn").asc_nulls_last(), (F.col("line.kinds") != "message").asc(), F.col("level").asc_nulls_last(),
              F.col("call_id").asc(), F.col("part").asc(), F.col("line.lines").asc()]
     # A long conversation spans several ranges; its lines are numbered in each, from where the range before ended.
