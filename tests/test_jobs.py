@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillroll import runners
 from tillroll.plans import incremental, jobs
 from tillroll.plans.sales_base import gross_sales_lines, store_month_sales
-from tillroll.sources.catalog import publish_table
+from tillroll.sources.catalog import create_table, publish_table
 from tillroll.sources.reports import CSV_OPTIONS, plain_number, read_report, write_report
 from tillroll.sources.tables import load_tables, read_extract
 
@@ -190,6 +190,26 @@ def test_half_received_day_is_loaded_again(spark, sf0001):
     assert normalised(merged.collect()) == normalised(whole.collect())
 
 
+def test_corrected_days_are_loaded_again(spark):
+    # Made-up lines of two receipt days; later the first is corrected, then loses its sale.
+    day = ", timestamp'2016-01-06 22:00' AS rcvd_ts"
+    other = spark.sql("SELECT 1L AS phrmcy_nbr, 2L AS prod_nbr, 20160105L AS sls_dte_nbr, 1 AS sls_qty, 10.00BD AS ext_sls_amt, timestamp'2016-01-07' AS rcvd_ts")
+    folder = tempfile.mkdtemp(prefix="tillroll-merge-") + "/table"
+    for quantity, amount, total in ((1, 5, 15), (1, 7, 17), (0, 7, 10), (-1, -7, 10), (2, 7, 24)):
+        first = spark.sql(f"SELECT 1L AS phrmcy_nbr, 2L AS prod_nbr, 20160105L AS sls_dte_nbr, {quantity} AS sls_qty, {amount}.00BD AS ext_sls_amt{day}")
+        for _ in range(2):
+            merged = incremental.merge_receipt_days(first.unionByName(other), folder).collect()
+            assert [(row.store_id, row.month, int(row.gross)) for row in merged] == [(1, "Jan", total)]
+    assert incremental.loaded_receipt_days(spark, folder).count() == 2
+
+
+def test_created_table_is_never_replaced(spark):
+    assert create_table(spark.range(3), "made_once").count() == 3
+    with pytest.raises(ValueError, match="exists already"):
+        create_table(spark.range(5), "Made_Once")
+    assert spark.table("made_once").count() == 3
+
+
 def test_csv_extracts_give_the_same_reports(spark, odd):
     base = tempfile.mkdtemp(prefix="tillroll-csv-run-")
     for name, df in load_tables(spark, odd).as_dict().items():

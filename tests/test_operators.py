@@ -172,6 +172,12 @@ def test_trend_matches_least_squares(spark):
     assert row.fit - row.lower == pytest.approx(half)
 
 
+def test_profile_without_values(spark):
+    row = profile(spark.createDataFrame([(None,)], "x double"), "x").first()
+    assert (row.n, row.missing, row.distinct, row.mean, row.p50) == (0, 0, 0, None, None)
+    assert not row.lowest and not row.highest
+
+
 def test_trend_degenerate_inputs(spark):
     one = spark.createDataFrame([(1.0, 5.0)], "x double, y double")
     assert [tuple(r) for r in linear_trend(one, "x", "y").collect()] == [

@@ -18,14 +18,3 @@ def gross(amount: str = "ext_sls_amt", qty: str = "sls_qty", amount_is_total: bo
 def ratio(numerator: Column, denominator: Column) -> Column:
     """Double ratio; null when the denominator is zero or null."""
     return F.try_divide(numerator.cast("double"), denominator.cast("double"))
-
-
-def round_half_up(numerator: Column, denominator: Column, digits: int) -> Column:
-    """Exact ratio of two decimals or integers, rounded half away from zero.
-
-    The division happens in decimal, so a tie such as 1.005 rounds the way a
-    person would, not the way its binary double happens to fall.
-    """
-    num = numerator.cast("decimal(38,6)")
-    den = denominator.cast("decimal(38,6)")
-    return F.round(F.try_divide(num, den), digits).cast("double")

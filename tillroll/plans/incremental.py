@@ -7,8 +7,9 @@ system (``rcvd_ts``).  Each receipt day is a batch:
   increment, in the day's own partition, replacing the partition if the day
   is loaded again (so a rerun after a failure never adds a day twice);
 * once its increment is committed, the day is recorded in the load log with its
-  number of lines, and later runs skip it unless that number has changed (a day
-  that was still arriving is loaded again, whole).
+  number of lines and a checksum of them, and later runs skip it unless either has
+  changed (a day that was still arriving, or was corrected, is loaded again, whole).
+  A day that has lost all its sales gets an empty increment, so nothing old stays.
 
 All pending days are processed by one Spark job (one shuffle), each into its
 own partition.  The store-month table is the sum of all increments per store
@@ -28,11 +29,14 @@ from tillroll.session import materialize
 from tillroll.sources.reports import path_exists
 
 
+LOG = "rcvd_date date, n_lines bigint, checksum decimal(38,0), loaded_at timestamp"
+
+
 def _loaded_days(spark: SparkSession, log_dir: str) -> DataFrame:
-    """Receipt days with the number of lines they had when last loaded."""
-    if not path_exists(spark, log_dir):
-        return spark.createDataFrame([], "rcvd_date date, n_lines bigint")
-    return spark.read.parquet(log_dir).groupBy("rcvd_date").agg(F.max_by("n_lines", "loaded_at").alias("n_lines"))
+    """Receipt days with the number and checksum of the lines they had when last loaded."""
+    log = spark.read.schema(LOG).parquet(log_dir) if path_exists(spark, log_dir) else spark.createDataFrame([], LOG)
+    return (log.groupBy("rcvd_date").agg(F.max_by(F.struct("n_lines", "checksum"), "loaded_at").alias("last"))
+            .select("rcvd_date", "last.*"))
 
 
 def merge_receipt_days(pos_trans: DataFrame, table_dir: str) -> DataFrame:
@@ -45,17 +49,21 @@ def merge_receipt_days(pos_trans: DataFrame, table_dir: str) -> DataFrame:
     increments_dir, log_dir = f"{base}/increments", f"{base}/loaded"
 
     lines = pos_trans.withColumn("rcvd_date", F.to_date("rcvd_ts"))
-    counts = lines.groupBy("rcvd_date").agg(F.count("*").alias("n_lines"))
+    # A sum, unlike an exclusive or, also changes when a line repeats.
+    line = F.xxhash64("phrmcy_nbr", "sls_dte_nbr", "sls_qty", "ext_sls_amt").cast("decimal(20,0)")
+    counts = lines.groupBy("rcvd_date").agg(F.count("*").alias("n_lines"), F.sum(line).cast("decimal(38,0)").alias("checksum"))
     known = _loaded_days(spark, log_dir)
     days = materialize(counts.join(known, counts["rcvd_date"].eqNullSafe(known["rcvd_date"])
-                                   & (counts["n_lines"] == known["n_lines"]), "left_anti"))
+                                   & (counts["n_lines"] == known["n_lines"]) & (counts["checksum"] == known["checksum"]), "left_anti"))
     pending = lines.join(days, lines["rcvd_date"].eqNullSafe(days["rcvd_date"]), "left_semi")
     increments = (pending.where(is_sale())
                   .withColumn("month", month_name(parse_sale_date("sls_dte_nbr")))
                   .where(F.col("month").isNotNull())
                   .groupBy("rcvd_date", F.col("phrmcy_nbr").alias("store_id"), "month")
                   .agg(F.sum(gross()).alias("gross")))
-    (increments.repartition("rcvd_date").write.mode("overwrite")
+    # A row without store and month replaces the partition of a day that has no sales any more.
+    replaced = days.select("rcvd_date").withColumns({name: F.lit(None).cast(increments.schema[name].dataType) for name in increments.columns[1:]})
+    (increments.unionByName(replaced).repartition("rcvd_date").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy("rcvd_date").parquet(increments_dir))
     days.withColumn("loaded_at", F.current_timestamp()).coalesce(1).write.mode("append").parquet(log_dir)
@@ -69,7 +77,7 @@ def store_month_table(spark: SparkSession, table_dir: str) -> DataFrame:
             [], "store_id bigint, month string, gross decimal(38,2), last_rcvd_date date")
     increments = spark.read.schema("store_id bigint, month string, gross decimal(38,2), rcvd_date date").parquet(
         f"{table_dir.rstrip('/')}/increments")
-    return (increments.groupBy("store_id", "month")
+    return (increments.where("month IS NOT NULL").groupBy("store_id", "month")
             .agg(F.sum("gross").cast("decimal(38,2)").alias("gross"),
                  F.max("rcvd_date").alias("last_rcvd_date")))
 

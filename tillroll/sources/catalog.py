@@ -45,6 +45,18 @@ def show_version(spark: SparkSession, name: str, version: str) -> DataFrame:
     return spark.table(name)
 
 
+def create_table(df: DataFrame, name: str, folder: str | None = None) -> DataFrame:
+    """Store ``df`` as catalog table ``name``, which must not exist yet.
+
+    Of two runs that create the same table at once, one fails and changes nothing.
+    """
+    spark = df.sparkSession
+    if spark.catalog.tableExists(name):
+        raise ValueError(f"table {name} exists already")
+    spark.sql(f"CREATE VIEW {_quote(name)} AS SELECT * FROM parquet.`{write_version(df, name, folder)}`")
+    return spark.table(name)
+
+
 def publish_table(df: DataFrame, name: str, folder: str | None = None) -> DataFrame:
     """Store ``df`` as catalog table ``name``, replacing any earlier version atomically.
 
