@@ -10,7 +10,8 @@ from __future__ import annotations
 import pytest
 
 from tillroll import runners
-from tillroll.plans import audit, coverage, density, performance, sales, store_calendar
+from tillroll.plans import (audit, chain_estimate, coverage, density, openings, performance, restatements, return_matching, sales,
+                            store_calendar)
 
 from .compare import duckdb_over, normalised, spark_rows, sql_rows
 
@@ -76,6 +77,10 @@ REFERENCE_SQL = {
     "store_open_month_averages": store_calendar.STORE_OPEN_MONTH_AVERAGES_SQL,
     "store_reporting_gaps": store_calendar.STORE_REPORTING_GAPS_SQL,
     "unbacked_returns": audit.UNBACKED_RETURNS_SQL,
+    "chain_revenue_estimate": chain_estimate.CHAIN_REVENUE_ESTIMATE_SQL,
+    "opening_cannibalisation": openings.OPENING_CANNIBALISATION_SQL,
+    "returns_matched_to_sales": return_matching.RETURNS_MATCHED_TO_SALES_SQL,
+    "sales_restatement_history": restatements.SALES_RESTATEMENT_HISTORY_SQL,
 }
 
 

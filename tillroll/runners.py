@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators.hierarchy import flatten_hierarchy, product_categories
-from tillroll.plans import audit, coverage, density, incremental, jobs, sales, segments, store_calendar
+from tillroll.plans import (audit, chain_estimate, clustering, coverage, daily_summaries, density, incremental, jobs, name_variants,
+                            openings, restatements, return_matching, sales, segments, shifts, store_calendar)
 from tillroll.plans import performance as perf
 from tillroll.plans.sales_base import gross_sales_lines as _gross_sales_lines
 from tillroll.plans.sales_base import store_month_sales as _store_month_sales
@@ -165,6 +166,40 @@ def store_reporting_gaps(spark: SparkSession, folder: str) -> DataFrame:
     return store_calendar.store_reporting_gaps(t.pos_trans, t.phrmcy_master)
 
 
+def opening_cannibalisation(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return openings.opening_effects(_sales(t), t.phrmcy_master, t.phrmcy_dates)
+
+
+def sales_restatement_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of each store's months, stored as catalog table ``sales_history``."""
+    history = restatements.sales_history(restatements.receipts(_sales(_tables(spark, folder))))
+    return publish_table(history, "sales_history")
+
+
+def chain_revenue_estimate(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly revenue of the whole chain; the stores' weights become catalog table ``reporting_store_weights``."""
+    t = _tables(spark, folder)
+    months = materialize(chain_estimate.store_months(_sales(t)))
+    weights = publish_table(chain_estimate.reporting_weights(months, t.phrmcy_master), "reporting_store_weights")
+    return chain_estimate.chain_revenue_estimate(months, weights)
+
+
+def store_sales_shifts(spark: SparkSession, folder: str) -> DataFrame:
+    return shifts.store_sales_shifts(shifts.weekly_gross(_sales(_tables(spark, folder))))
+
+
+def top_store_clustering(spark: SparkSession, folder: str) -> DataFrame:
+    return clustering.top_store_clustering(_store_avgs(_tables(spark, folder)))
+
+
+def date_range_summaries(spark: SparkSession, folder: str) -> DataFrame:
+    """The first half of 2016 per state, from catalog table ``daily_state_summaries``, which is written first."""
+    t = _tables(spark, folder)
+    summaries = publish_table(daily_summaries.daily_summaries(_sales(t), t.phrmcy_master), "daily_state_summaries")
+    return daily_summaries.date_range_summaries(summaries, "2016-01-01", "2016-06-30")
+
+
 # Transaction audit ----------------------------------------------------------
 
 def transaction_type_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -241,6 +276,10 @@ def unbacked_returns(spark: SparkSession, folder: str) -> DataFrame:
     return audit.unbacked_returns(_tables(spark, folder).pos_trans)
 
 
+def returns_matched_to_sales(spark: SparkSession, folder: str) -> DataFrame:
+    return return_matching.returns_matched_to_sales(return_matching.unit_days(_tables(spark, folder).pos_trans))
+
+
 # Sample coverage ------------------------------------------------------------
 
 def reporting_store_count(spark: SparkSession, folder: str) -> DataFrame:
@@ -278,6 +317,10 @@ def namesake_stores(spark: SparkSession, folder: str) -> DataFrame:
     return coverage.namesake_stores(_tables(spark, folder).phrmcy_master)
 
 
+def store_name_variants(spark: SparkSession, folder: str) -> DataFrame:
+    return name_variants.store_name_variants(_tables(spark, folder).phrmcy_master)
+
+
 def store_master_issues(spark: SparkSession, folder: str) -> DataFrame:
     """Flagged master stores, written to quarantine table ``quarantine_store_master``."""
     return publish_table(coverage.store_master_issues(_tables(spark, folder).phrmcy_master),
