@@ -17,9 +17,9 @@ from tillroll import runners
 from tillroll.functions.classify import is_class
 from tillroll.functions.dates import parse_sale_date
 from tillroll.sources.tables import read_extract
-from tillroll.streaming import jobs
+from tillroll.streaming import jobs, pipelines
 
-from .compare import normalised
+from .compare import duckdb_over, normalised, spark_rows, sql_rows
 
 
 def _deliver(lines, folder, stamp):
@@ -101,3 +101,37 @@ def test_store_day_voids(spark, folder):
              .agg(F.count_if(is_class("void")).alias("voids"),
                   F.count_if(is_class("anomaly")).alias("anomalies")))
     same(run_twice(spark, folder, jobs.stream_store_day_voids), batch)
+
+
+@pytest.mark.parametrize("files_per_batch", [7, 1000])
+def test_silent_stores(spark, folder, files_per_batch):
+    found = run_twice(spark, folder, lambda *where: jobs.stream_silent_store_alerts(*where, files_per_batch=files_per_batch))
+    columns, expected = sql_rows(duckdb_over(folder), pipelines.SILENT_STORES_SQL)
+    assert found.columns == columns and expected
+    assert normalised(spark_rows(found)[1]) == normalised(expected)
+
+
+def test_silence_is_known_before_the_store_sends_again(spark):
+    # Made-up arrivals, one file a day: store 1 pauses from day 1 to 9, a late line of day 5 shortens the pause, store 2 stops on day 2.
+    base = tempfile.mkdtemp(prefix="tillroll-stream-")
+    seen = {}
+    for k, (store, day) in enumerate([(1, 1), (2, 2), (3, 4), (3, 6), (1, 9), (1, 5)]):
+        line = spark.sql(f"SELECT {store}L AS phrmcy_nbr, 1L AS prod_nbr, 0L AS sls_dte_nbr, 0 AS sls_qty, 0.00BD AS ext_sls_amt, timestamp'2016-01-0{day} 10:00' AS rcvd_ts")
+        line.write.parquet(f"{base}/landing/d{k}")
+        alerts = jobs.stream_silent_store_alerts(spark, f"{base}/landing", f"{base}/work").collect()
+        seen[k] = {(row.store_id, row.silent_since.day, row.resumed_at and row.resumed_at.day) for row in alerts}
+    assert seen == {0: set(), 1: set(), 2: set(), 3: {(1, 1, None), (2, 2, None)}, 4: {(1, 1, 9), (2, 2, None)},
+                    5: {(1, 1, 5), (1, 5, 9), (2, 2, None)}}
+
+
+def test_upsert_log_is_read_from_its_last_snapshot(spark, monkeypatch):
+    monkeypatch.setattr(pipelines.run_upserts, "__defaults__", (None, 2))
+    base = tempfile.mkdtemp(prefix="tillroll-stream-")
+    for k in range(5):
+        spark.sql(f"SELECT 1L AS phrmcy_nbr, 1L AS prod_nbr, 20160105L AS sls_dte_nbr, 1 AS sls_qty, {k + 1}.00BD AS ext_sls_amt, timestamp'2016-01-0{k + 1}' AS rcvd_ts"
+                  ).write.parquet(f"{base}/landing/d{k}")
+        found = jobs.stream_store_month_sales(spark, f"{base}/landing", f"{base}/work")
+        assert [(row.store_id, row.month, int(row.gross), row.lines) for row in found.collect()] == [(1, "Jan", (k + 1) * (k + 2) // 2, k + 1)]
+    sink = f"{base}/work/store_month_sales/out"
+    assert pipelines.finished(spark, sink, "snapshot") == [1, 3]
+    assert not [path for path in found.inputFiles() if "epoch=0" in path or "epoch=3" in path]

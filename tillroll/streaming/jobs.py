@@ -23,7 +23,7 @@ def stream_transaction_type_counts(spark: SparkSession, landing: str, work: str,
     """Running counts of the five classes; all five rows, zeros included."""
     sink, checkpoint = _paths(work, "transaction_type_counts")
     p.run_upserts(p.type_counts(p.pos_stream(spark, landing, files_per_batch)),
-                  sink, checkpoint).awaitTermination()
+                  sink, checkpoint, ["type"]).awaitTermination()
     return p.complete_type_counts(p.read_upserts(spark, sink, ["type"]))
 
 
@@ -32,7 +32,7 @@ def stream_store_month_sales(spark: SparkSession, landing: str, work: str,
     """Gross and sale lines per store and month, maintained incrementally."""
     sink, checkpoint = _paths(work, "store_month_sales")
     p.run_upserts(p.store_month_totals(p.pos_stream(spark, landing, files_per_batch)),
-                  sink, checkpoint).awaitTermination()
+                  sink, checkpoint, ["store_id", "month"]).awaitTermination()
     return p.read_upserts(spark, sink, ["store_id", "month"])
 
 
@@ -50,7 +50,7 @@ def stream_late_arrivals(spark: SparkSession, landing: str, work: str,
     """Per store: lines received two or more days after the sale, and the longest lag."""
     sink, checkpoint = _paths(work, "late_arrivals")
     p.run_upserts(p.late_arrivals(p.pos_stream(spark, landing, files_per_batch)),
-                  sink, checkpoint).awaitTermination()
+                  sink, checkpoint, ["store_id"]).awaitTermination()
     return p.read_upserts(spark, sink, ["store_id"])
 
 
@@ -67,5 +67,12 @@ def stream_store_day_voids(spark: SparkSession, landing: str, work: str,
     """Void and anomaly lines per store and sale day."""
     sink, checkpoint = _paths(work, "store_day_voids")
     p.run_upserts(p.store_day_voids(p.pos_stream(spark, landing, files_per_batch)),
-                  sink, checkpoint).awaitTermination()
+                  sink, checkpoint, ["store_id", "sale_date"]).awaitTermination()
     return p.read_upserts(spark, sink, ["store_id", "sale_date"])
+
+
+def stream_silent_store_alerts(spark: SparkSession, landing: str, work: str, files_per_batch: int = 30) -> DataFrame:
+    """Stores that sent nothing for more than three days: since when, and until when if they sent again."""
+    sink, checkpoint = _paths(work, "silent_stores")
+    p.run_silence_alerts(p.pos_stream(spark, landing, files_per_batch), sink, checkpoint).awaitTermination()
+    return spark.read.parquet(f"{sink}/alerts/epoch={p.finished(spark, f'{sink}/alerts', 'epoch')[-1]}")
