@@ -40,7 +40,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.components import connected_components
-from tillroll.llm.tables import read_table, saved, small
+from tillroll.llm.tables import read_table, saved, small, unused
 from tillroll.llm.words import mix, word_hashes
 
 WORDS = 5
@@ -336,10 +336,15 @@ def similar_sets(sets: DataFrame, percent: int) -> DataFrame:
     open_terms = known.groupBy("term").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high").select("term")
     left = saved(known.join(open_terms, "term").select("term", "sig", "n", "root", "band", "rest")
                  .where(f"{100 + percent} * rest >= {percent} * (n + ceil({percent} * n / 100))"), "open-lists")
+    # Groups meet first: the sets of one group, however many share a shingle, are never compared with each other.
+    groups = left.select("term", "root", "band").distinct()
+    others = groups.select("term", F.col("root").alias("root2"), F.col("band").alias("band2"),
+                           F.explode(F.array(F.col("band") - 1, F.col("band"), F.col("band") + 1)).alias("band"))
+    meeting = saved(groups.join(others, ["term", "band"]).where("root < root2"), "meeting-groups")
     right = left.select("term", F.col("sig").alias("sig2"), F.col("n").alias("n2"), F.col("root").alias("root2"),
-                        F.col("rest").alias("rest2"), F.explode(F.array(F.col("band") - 1, F.col("band"), F.col("band") + 1)).alias("band"))
-    across = left.join(right, ["term", "band"]).where(
-        f"root < root2 AND {100 + percent} * least(rest, rest2) >= {percent} * (n + n2)").select(F.col("sig").alias("a"), F.col("sig2").alias("b"))
+                        F.col("band").alias("band2"), F.col("rest").alias("rest2"))
+    across = meeting.join(left, ["term", "root", "band"]).join(right, ["term", "root2", "band2"]).where(
+        f"{100 + percent} * least(rest, rest2) >= {percent} * (n + n2)").select(F.col("sig").alias("a"), F.col("sig2").alias("b"))
     second = similar_pairs(across, sets, percent)
     return connected_components(first.unionByName(second))
 
@@ -371,9 +376,10 @@ def without_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     Rows without identifier stay, and so do rows that repeat the kept one's.
     """
+    name = unused(docs, "_dropped")
     dropped = (similar_groups(docs, id_col, text_col, **options).where(f"`{id_col}` != component_id")
-               .select(F.col(id_col).alias("_dropped")).distinct())
-    return docs.join(saved(dropped, "similar-dropped"), F.col(id_col) == F.col("_dropped"), "left_anti")
+               .select(F.col(id_col).alias(name)).distinct())
+    return docs.join(saved(dropped, "similar-dropped"), F.col(id_col) == F.col(name), "left_anti")
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,6 +16,14 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def unused(df: DataFrame, name: str) -> str:
+    """``name``, longer by underscores if ``df`` has such a column already (in any case of letters)."""
+    taken = {column.lower() for column in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def saved(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` once as Parquet below the shared folder and read it from there.
 
