@@ -5,8 +5,9 @@ all documents are taken that often.  For the rest each document draws a random
 number ``u``, fixed by its identifier, and is ranked by its random odds
 ``u / (1 - u)`` divided by its inclusion odds; the lowest ranks are taken until
 the source's words are reached.  That is Pareto sampling of fixed size, the size
-counted in words.  Inclusion odds follow from the source's target and an
-optional preference for each document.
+counted in words.  Inclusion odds follow from the source's target and a
+preference for each document: by default longer texts are likelier to be taken
+once more, in proportion to the logarithm of their length.
 
 No source is ever sorted whole: its words are summed in ``RANK_BUCKETS`` ranges
 of the rank, and only the range in which the target falls is put in order.  Only
@@ -18,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillroll.llm.tables import read_table, saved, small
+from tillroll.llm.tables import read_table, saved, small, unused
 
 RANK_BUCKETS = 4096
 WORD = r"[^\x20\x09-\x0D]+"
@@ -62,6 +63,11 @@ def source_targets(sizes: DataFrame, weights=WEIGHTS, total_share: float = TOTAL
                     F.least(cap, F.coalesce(F.col("common") * F.col("weight"), cap)).alias("target")))
 
 
+def by_length(text_col: str) -> Column:
+    """Inclusion odds that grow with the logarithm of a text's length; 1 for an empty or null text."""
+    return 1 + F.log2(1 + F.coalesce(F.length(text_col), F.lit(0)))
+
+
 def _rank(id_col: Column, preference: Column, seed: int) -> Column:
     """The Pareto rank squeezed into (0, 1): u's odds over the odds from the preference.
 
@@ -116,7 +122,7 @@ def with_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     words = F.coalesce(F.regexp_count(F.col(text_col), F.lit(WORD)), F.lit(0)).cast("long")
     sized = saved(docs.select(
         F.col(id_col).alias("doc_id"), F.col(source_col).alias("source"), words.alias("size"),
-        _rank(F.col(id_col), preference if preference is not None else F.lit(1.0), seed).alias("rank")), "mix-sizes")
+        _rank(F.col(id_col), preference if preference is not None else by_length(text_col), seed).alias("rank")), "mix-sizes")
     plan = saved(sampling_plan(sized, source_targets(sized, **mix)), "mix-plan")
     per_source = small(plan.withColumnRenamed("source", "_source"))
     rows = sized.join(per_source, F.col("source").eqNullSafe(F.col("_source")), "left").drop("_source")
@@ -127,13 +133,12 @@ def mixed(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", sourc
           preference: Column | None = None, seed: int = 7, **mix) -> DataFrame:
     """The mix itself: every row of ``docs`` as often as it is taken, all columns kept."""
     _, plan = with_copies(docs, id_col, text_col, source_col, preference, seed, **mix)
-    per_source = small(plan.select(F.col("source").alias("_source"), F.col("certain").alias("_certain"),
-                                   F.col("last_rank").alias("_last")))
-    rank = _rank(F.col(id_col), preference if preference is not None else F.lit(1.0), seed)
-    copies = (F.col("_certain") + (rank <= F.col("_last")).cast("long")).cast("int")
-    taken = docs.join(per_source, F.col(source_col).eqNullSafe(F.col("_source")))
-    return (taken.withColumn("_copy", F.explode(F.array_repeat(F.lit(1), copies)))
-            .drop("_source", "_certain", "_last", "_copy"))
+    name = unused(docs, "_plan")
+    per_source = small(plan.select(F.struct("source", "certain", "last_rank").alias(name)))
+    rank = _rank(F.col(id_col), preference if preference is not None else by_length(text_col), seed)
+    copies = (F.col(f"{name}.certain") + (rank <= F.col(f"{name}.last_rank")).cast("long")).cast("int")
+    taken = docs.join(per_source, F.col(source_col).eqNullSafe(F.col(f"{name}.source")))
+    return taken.withColumn(name, F.explode(F.array_repeat(F.lit(1), copies))).drop(name)
 
 
 def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
