@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tillroll.llm import (components, decontaminate, exact_dedup, factorization, language_model, languages, shingle_join,
+from tillroll.llm import (array_files, components, decontaminate, exact_dedup, factorization, language_model, languages, shingle_join,
                           source_mix, token_counts, tool_calls)
 
 KIND = "doc_id bigint, text string, lang string, source string, n_chars bigint"
@@ -53,22 +53,37 @@ def words_of(text: str | None) -> list[str]:
     return re.findall(r"[^\x20\x09-\x0D]+", (text or "").lower())
 
 
-def test_similar_groups(docs, texts, nothing):
+def similar_by_counting(texts) -> dict[int, tuple[int, int]]:
+    """Each text's number of shingles and its group, from the sets of all pairs."""
     sets = {}
     for key, text in texts.items():
         words = words_of(text)
         sets[key] = {tuple(words[k:k + 5]) for k in range(max(len(words) - 5, 0) + 1)} if words else set()
+    links = [(a, b) for a in sets for b in sets if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])]
     group = {key: key for key in texts}
-    for _ in texts:
-        for a in sets:
-            for b in sets:
-                if sets[a] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
-                    group[a] = group[b] = min(group[a], group[b])
+    while any(group[a] != group[b] for a, b in links):
+        for a, b in links:
+            group[a] = group[b] = min(group[a], group[b])
+    return {key: (len(sets[key]), group[key]) for key in texts}
+
+
+def test_similar_groups(docs, texts, nothing):
     found = {row.doc_id: (row.n_shingles, row.component_id) for row in shingle_join.similar_groups(docs).collect()}
-    assert found == {key: (len(sets[key]), group[key]) for key in texts}
+    assert found == similar_by_counting(texts)
     assert shingle_join.similar_groups(nothing).count() == 0
 
 
+def test_similar_groups_that_share_a_passage_with_many_others(spark):
+    # 90 edited copies of one text, 60 of another, a chain that links some, and single texts; all hold the same passage.
+    passage, first, second = made_up(50, 30), made_up(51, 90), made_up(52, 90)
+    texts = {k: f"{passage} {edited(first, k)}" for k in range(90)} | {100 + k: f"{passage} {edited(second, k)}" for k in range(60)}
+    texts |= {200 + k: f"{passage} {' '.join(first.split()[k * 12:])} {' '.join(made_up(53, 90).split()[:k * 12])}" for k in range(7)}
+    texts |= {300 + k: f"{passage} {made_up(60 + k, 5 + 3 * k)}" for k in range(40)}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id bigint, text string").repartition(5)
+    found = {row.doc_id: (row.n_shingles, row.component_id) for row in shingle_join.similar_groups(docs).collect()}
+    assert found == similar_by_counting(texts)
+
+
 def test_divide_skip_finds_what_counting_finds():
     import numpy as np
     rng = np.random.default_rng(3)
@@ -123,6 +138,31 @@ def test_mix_reaches_targets(spark, nothing):
     assert source_mix.mixed(nothing).count() == 0
 
 
+def test_inclusion_odds_set_how_often_documents_are_taken(spark):
+    # Half of all words are taken; even documents have three times the odds: 3c / (1 + 3c) + c / (1 + c) = 1 for c = 3 ** -0.5.
+    docs = spark.range(8000).selectExpr("id AS doc_id", "'two words' AS text", "'s' AS source")
+    preference = F.when(F.col("doc_id") % 2 == 0, 3.0).otherwise(1.0)
+    rows, _ = source_mix.with_copies(docs, preference=preference, total_share=0.5)
+    shares = {row.even: row.share for row in rows.groupBy((F.col("doc_id") % 2 == 0).alias("even")).agg(F.avg("copies").alias("share")).collect()}
+    assert shares == {True: pytest.approx(0.634, abs=0.025), False: pytest.approx(0.366, abs=0.025)}
+    # Without a preference longer texts are likelier.
+    docs = spark.range(8000).selectExpr("id AS doc_id", "repeat('word ', IF(id % 2 = 0, 1, 100)) AS text", "'s' AS source")
+    rows, _ = source_mix.with_copies(docs, total_share=0.5)
+    shares = {row.size: row.share for row in rows.groupBy("size").agg(F.avg("copies").alias("share")).collect()}
+    assert shares[100] > shares[1] + 0.1
+
+
+def test_stages_keep_columns_of_any_name(spark, docs, tmp_path):
+    names = ["_row", "_source", "_dropped", "_found", "_plan", "_copy", "_PLAN_", "rank", "size"]
+    clashing = docs.withColumns({name: F.col("doc_id").cast("string") for name in names})
+    spark.createDataFrame([(1, made_up(2, 60))], "item_id bigint, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    for _, stage in corpus_pipeline.STAGES:
+        kept = stage(spark, clashing, str(tmp_path))
+        assert kept.columns == clashing.columns
+        rows = kept.collect()
+        assert rows and all(row[name] == str(row.doc_id) for row in rows for name in names)
+
+
 def test_benchmark_text_is_found_and_located(spark, docs, texts, nothing):
     passage = " ".join(words_of(texts[5])[20:35])
     items = spark.createDataFrame([(1, passage.upper() + "!"), (2, "Two, words?"), (3, None), (4, "...")], "item_id bigint, text string")
@@ -219,6 +259,22 @@ def test_language_model_probabilities(spark, nothing):
     assert language_model.score_texts(table, language_model.train_model(nothing)).count() == len(given)
 
 
+def test_more_arrays_are_mapped_than_files_may_be_open(tmp_path):
+    import resource
+
+    import numpy as np
+    for k in range(300):
+        array_files.write_array(f"file://{tmp_path}", str(k), np.array([k] * (k % 3), np.uint64))
+    limits = resource.getrlimit(resource.RLIMIT_NOFILE)
+    resource.setrlimit(resource.RLIMIT_NOFILE, (256, limits[1]))
+    try:
+        arrays = [array_files.map_array(f"file://{tmp_path}", str(k), np.uint64) for k in range(300)]
+    finally:
+        resource.setrlimit(resource.RLIMIT_NOFILE, limits)
+    assert [own.tolist() for own in arrays] == [[k] * (k % 3) for k in range(300)]
+    assert array_files.arrow_address("s3a://bucket/folder") == "s3://bucket/folder"
+
+
 def test_token_totals_follow_changes(spark, tmp_path):
     import base64
     ranks = tmp_path / "bytes.tiktoken"

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillroll.llm.tables import read_table
+from tillroll.llm.tables import read_table, unused
 
 WINDOW = 10
 # Bytes of items in one automaton, which takes about 130 bytes for each: 1 GB a worker at most.
@@ -206,8 +206,9 @@ def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, text_col: str = "
 
 def without_benchmark_text(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", **names) -> DataFrame:
     """``docs`` without those that hold a window of a benchmark item."""
-    found = find_benchmark_text(docs, benchmark, text_col, result="_found", **names)
-    return found.where("_found.n_hit = 0").drop("_found")
+    result = unused(docs, "_found")
+    found = find_benchmark_text(docs, benchmark, text_col, result=result, **names)
+    return found.where(F.col(f"{result}.n_hit") == 0).drop(result)
 
 
 def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:

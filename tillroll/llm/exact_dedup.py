@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.tables import read_table, saved
+from tillroll.llm.tables import read_table, saved, unused
 
 MIN_CHUNK = 1024
 MAX_CHUNK = 8192
@@ -103,9 +103,10 @@ def without_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     The rows are saved once with their numbers: numbers given in two scans could
     differ, as the files may be split otherwise the second time.
     """
-    numbered = saved(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
-    dropped = exact_groups(numbered, id_col, text_col, row_col="_row").where("NOT kept").select(F.col("row_id").alias("_row"))
-    return numbered.join(dropped, "_row", "left_anti").drop("_row")
+    row = unused(docs, "_row")
+    numbered = saved(docs.withColumn(row, F.monotonically_increasing_id()), "numbered")
+    dropped = exact_groups(numbered, id_col, text_col, row_col=row).where("NOT kept").select(F.col("row_id").alias(row))
+    return numbered.join(dropped, row, "left_anti").select(*docs.columns)
 
 
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.factorization import remainder
-from tillroll.llm.tables import read_table
+from tillroll.llm.tables import read_table, unused
 from tillroll.llm.words import text_pieces
 
 BUCKETS = 1 << 16
@@ -181,7 +181,8 @@ def in_known_language(docs: DataFrame, text_col: str = "text", lang_col: str = "
     names, models = language_models(docs, text_col, lang_col)
     if not names:
         return docs.where(F.col(text_col).rlike(r"\p{L}"))
-    return with_languages(docs, names, models, text_col, "_found").where(F.col("_found.lang") != UNKNOWN).drop("_found")
+    found = unused(docs, "_found")
+    return with_languages(docs, names, models, text_col, found).where(F.col(f"{found}.lang") != UNKNOWN).drop(found)
 
 
 def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
