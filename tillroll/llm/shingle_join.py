@@ -337,14 +337,18 @@ def similar_sets(sets: DataFrame, percent: int) -> DataFrame:
     left = saved(known.join(open_terms, "term").select("term", "sig", "n", "root", "band", "rest")
                  .where(f"{100 + percent} * rest >= {percent} * (n + ceil({percent} * n / 100))"), "open-lists")
     # Groups meet first: the sets of one group, however many share a shingle, are never compared with each other.
-    groups = left.select("term", "root", "band").distinct()
-    others = groups.select("term", F.col("root").alias("root2"), F.col("band").alias("band2"),
+    # A group's smallest set and longest rest tell whether any of its sets can be similar to one of the other's.
+    groups = left.groupBy("term", "root", "band").agg(F.min("n").alias("n"), F.max("rest").alias("rest"))
+    others = groups.select("term", F.col("root").alias("root2"), F.col("band").alias("band2"), F.col("n").alias("n2"), F.col("rest").alias("rest2"),
                            F.explode(F.array(F.col("band") - 1, F.col("band"), F.col("band") + 1)).alias("band"))
-    meeting = saved(groups.join(others, ["term", "band"]).where("root < root2"), "meeting-groups")
+    close = f"{100 + percent} * least(rest, rest2) >= {percent} * (n + n2)"
+    meeting = saved(groups.join(others, ["term", "band"]).where(f"root < root2 AND {close}")
+                    .select("term", "root", "band", "root2", "band2", "n2", "rest2"), "meeting-groups")
     right = left.select("term", F.col("sig").alias("sig2"), F.col("n").alias("n2"), F.col("root").alias("root2"),
                         F.col("band").alias("band2"), F.col("rest").alias("rest2"))
-    across = meeting.join(left, ["term", "root", "band"]).join(right, ["term", "root2", "band2"]).where(
-        f"{100 + percent} * least(rest, rest2) >= {percent} * (n + n2)").select(F.col("sig").alias("a"), F.col("sig2").alias("b"))
+    # Of a large group only the sets that can be similar to one of the other group go on.
+    able = meeting.join(left, ["term", "root", "band"]).where(close).drop("n2", "rest2")
+    across = able.join(right, ["term", "root2", "band2"]).where(close).select(F.col("sig").alias("a"), F.col("sig2").alias("b"))
     second = similar_pairs(across, sets, percent)
     return connected_components(first.unionByName(second))
 
