@@ -10,12 +10,15 @@ from __future__ import annotations
 import pytest
 
 from tillroll import runners
-from tillroll.plans import (audit, chain_estimate, coverage, density, openings, performance, restatements, return_matching, sales,
-                            store_calendar)
+from tillroll.plans import (assortment, audit, chain_estimate, coverage, density, openings, performance, register_practice, restatements,
+                            return_matching, sales, sales_changes, store_calendar)
 
 from .compare import duckdb_over, normalised, spark_rows, sql_rows
 
 REFERENCE_SQL = {
+    "assortment_gaps": assortment.ASSORTMENT_GAPS_SQL,
+    "register_practice_review": register_practice.REGISTER_PRACTICE_REVIEW_SQL,
+    "sales_change_drivers": sales_changes.SALES_CHANGE_DRIVERS_SQL,
     "anomalies_by_category": audit.ANOMALIES_BY_CATEGORY_SQL,
     "anomalies_by_store": audit.ANOMALIES_BY_STORE_SQL,
     "bottom_stores": performance.BOTTOM_STORES_SQL,

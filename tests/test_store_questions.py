@@ -15,7 +15,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tillroll import runners
-from tillroll.plans import chain_estimate, clustering, daily_summaries, name_variants, openings, restatements, return_matching, shifts
+from tillroll.plans import (assortment, chain_estimate, clustering, daily_summaries, density, forecast, name_variants, openings, register_practice,
+                            restatements, return_matching, sales_changes, shifts)
 from tillroll.plans.sales_base import gross_sales_lines
 from tillroll.session import materialize
 from tillroll.sources.tables import SCHEMAS, read_extract
@@ -187,3 +188,70 @@ def test_states_with_few_reporting_stores_are_estimated_together(spark):
     assert found["average"].estimate == pytest.approx(estimate / 6) and found["2016-06"].estimate == 0 and len(found) == 7
     alone = months.where("phrmcy_nbr = 8")
     assert chain_estimate.chain_revenue_estimate(alone, chain_estimate.reporting_weights(alone, master)).count() == 0
+
+
+@pytest.mark.parametrize("tables", ["sf001", "odd"])
+def test_forecasts_use_what_missed_least_before(spark, request, tables):
+    sales = materialize(gross_sales_lines(read_extract(spark, request.getfixturevalue(tables), "pos_trans")))
+    found = {(row.store_id, row.week_start): row for row in forecast.store_sales_forecast(sales).collect()}
+    weeks, first = defaultdict(lambda: [Decimal(0)] * 25), datetime.date(2016, 1, 4)
+    for row in sales.where("sale_date BETWEEN '2016-01-04' AND '2016-06-26'").select("phrmcy_nbr", "sale_date", "gross").collect():
+        weeks[row.phrmcy_nbr][(row.sale_date - first).days // 7] += row.gross
+    weeks = {store: own for store, own in weeks.items() if any(own[:21])}
+    assert len(found) == 4 * len(weeks)
+
+    def forecasts(past):
+        return [guess(past[-span:]) for span in forecast.SPANS for guess in (np.mean, np.median)]
+
+    missed, missed_by_mean = 0, 0
+    for store, own in weeks.items():
+        past = [float(gross) for gross in own[:21]]
+        misses = sum(np.array([sum(abs(gross - guess) for gross in past[end:end + 4]) for guess in forecasts(past[:end])]) for end in (17, 15, 13, 11))
+        for k in range(21, 25):
+            row = found[store, first + datetime.timedelta(weeks=k)]
+            assert row.gross == own[k] and row.forecast >= 0
+            # Forecasts that missed equally may differ by rounding, so any of the best will do.
+            assert any(row.forecast == pytest.approx(guess) for guess, miss in zip(forecasts(past), misses) if miss <= min(misses) * (1 + 1e-9) + 1e-9)
+            missed += abs(float(own[k]) - row.forecast)
+            missed_by_mean += abs(float(own[k]) - np.mean(past[-4:]))
+    assert missed <= 1.1 * missed_by_mean
+
+
+def test_later_sales_change_no_forecast(spark):
+    before = [(store, 1, k, 1, 5 + k % 3 * store, 0) for store in (1, 2) for k in range(3, 149, 2)] + [(3, 1, 149, 2, 7, 0)]
+    later = [(1, 1, 150, 9, 900, 0), (2, 1, 177, 1, 50, 0), (4, 1, 151, 1, 1, 0), (1, 1, 178, 1, 1, 0), (1, 1, 20160230, 1, 1, 0)]
+    plain, changed = (forecast.store_sales_forecast(gross_sales_lines(lines(spark, rows))).orderBy("store_id", "week_start").collect()
+                      for rows in (before, before + later))
+    assert [(row.store_id, row.week_start, row.forecast) for row in plain] == [(row.store_id, row.week_start, row.forecast) for row in changed]
+    assert [row.gross for row in changed] == [8100, 0, 0, 0, 0, 0, 0, 50, 0, 0, 0, 0]
+    assert forecast.store_sales_forecast(gross_sales_lines(lines(spark, later))).count() == 0
+
+
+def test_changes_split_into_price_volume_and_range(spark):
+    # January to February: product 1 rises from 2 at 10 to 4 at 12, product 2 goes, product 3 comes. April follows no month with sales.
+    rows = [(1, 1, 2, 2, 10, 0), (1, 1, 40, 3, 12, 0), (2, 1, 41, 1, 12, 0), (1, 2, 3, 1, 7, 0), (1, 3, 45, 2, 4, 0), (1, 3, 100, 2, 4, 0)]
+    categories = spark.createDataFrame([(1, "A", "a"), (2, "B", "b"), (2, "C", "c")], "prod_nbr long, cat_cd string, cat_desc string")
+    found = {row.category_id: tuple(row)[2:] for row in sales_changes.sales_change_drivers(gross_sales_lines(lines(spark, rows)), categories).collect()}
+    assert found == {"A": (48, 20, 6.0, 22.0, 0.0), "B": (0, 7, 0.0, 0.0, -7.0), None: (8, 0, 0.0, 0.0, 8.0)}
+
+
+def test_practice_is_judged_by_what_a_store_sells(spark):
+    # Product 1 is voided half the time everywhere, product 2 only in store 3.
+    rows = [(store, 1, 1, quantity, 5, 0) for store in (1, 2) for quantity in (1, 0)] + [(2, 2, 1, 1, 5, 0)] * 2 + [(3, 2, 1, 0, 5, 0), (3, 2, 1, 1, 5, 0)]
+    categories = spark.createDataFrame([(1, "A", "a")], "prod_nbr long, cat_cd string, cat_desc string")
+    found = {(row.store_id, row.type): tuple(row)[2:] for row in register_practice.register_practice_review(lines(spark, rows), categories).collect()}
+    assert len(found) == 12 and found[1, "anomaly"] == (0, 0.0, None)
+    assert (found[1, "void"], found[2, "void"], found[3, "void"]) == ((1, 1.0, 1.0), (1, 1.5, pytest.approx(2 / 3)), (1, 0.5, 2.0))
+
+
+def test_gaps_are_products_that_half_of_the_top_stores_sell(spark):
+    master = spark.createDataFrame([(1, "TOP", None, None), (2, "TOP", None, None), (3, "LOW", None, None), (4, "LOW", None, None), (5, "MID", None, None)],
+                                   SCHEMAS["phrmcy_master"])
+    rows = [(1, 10, 1, 1, 900, 0), (1, 11, 1, 1, 50, 0), (2, 10, 20160230, 1, 100, 0), (2, 12, 1, 1, 800, 0), (3, 10, 1, 1, 1, 0), (5, 11, 1, 1, 20, 0)]
+    sales = gross_sales_lines(lines(spark, rows))
+    avgs = spark.createDataFrame([(850.0, "TOP", None, None), (20.0, "MID", None, None), (1.0, "LOW", None, None)],
+                                 "avg_sales double, store_name string, state string, zip3 string")
+    sold = assortment.store_products(sales)
+    assert {tuple(row) for row in assortment.assortment_gaps(sold, avgs, master).collect()} == {(3, 11, 1, 50.0), (3, 12, 1, 800.0)}
+    assert assortment.assortment_gaps(sold, avgs, master, share=0.6).count() == 0
+    assert assortment.assortment_gaps(sold.limit(0), avgs.limit(0), master).count() == 0

@@ -29,6 +29,11 @@ def product_categories(prod_master: DataFrame, prod_seg: DataFrame,
             .select("prod_nbr", "cat_cd", "cat_desc"))
 
 
+def category_of_product(categories: DataFrame) -> DataFrame:
+    """``prod_nbr, cat_cd`` with one row per product: of several categories the lowest code, so that no line counts twice."""
+    return categories.groupBy("prod_nbr").agg(F.min("cat_cd").alias("cat_cd"))
+
+
 def flatten_hierarchy(prod_master: DataFrame, prod_seg: DataFrame, prod_sub_cat: DataFrame,
                       prod_cat: DataFrame, major_prod_cat: DataFrame) -> DataFrame:
     """One row per product with every level found above it.

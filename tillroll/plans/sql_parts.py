@@ -33,6 +33,10 @@ CATEGORIES_CTE = """categories AS (
     JOIN prod_sub_cat sc ON s.sub_cat_cd = sc.sub_cat_cd
     JOIN prod_cat c ON sc.cat_cd = c.cat_cd)"""
 
+# The same with one row per product: its lowest category code.
+CATEGORY_OF_PRODUCT_CTE = f"""{CATEGORIES_CTE},
+category_of_product AS (SELECT prod_nbr, MIN(cat_cd) AS cat_cd FROM categories GROUP BY prod_nbr)"""
+
 # Sale lines with sale_date, gross and month.
 SALES_CTE = f"""sales AS (
     SELECT phrmcy_nbr, prod_nbr, sls_dte_nbr, sls_qty, ext_sls_amt, rcvd_ts,

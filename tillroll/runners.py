@@ -20,8 +20,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators.hierarchy import flatten_hierarchy, product_categories
-from tillroll.plans import (audit, chain_estimate, clustering, coverage, daily_summaries, density, incremental, jobs, name_variants,
-                            openings, restatements, return_matching, sales, segments, shifts, store_calendar)
+from tillroll.plans import (assortment, audit, chain_estimate, clustering, coverage, daily_summaries, density, forecast, incremental, jobs,
+                            name_variants, openings, register_practice, restatements, return_matching, sales, sales_changes, segments, shifts,
+                            store_calendar)
 from tillroll.plans import performance as perf
 from tillroll.plans.sales_base import gross_sales_lines as _gross_sales_lines
 from tillroll.plans.sales_base import store_month_sales as _store_month_sales
@@ -171,6 +172,15 @@ def opening_cannibalisation(spark: SparkSession, folder: str) -> DataFrame:
     return openings.opening_effects(_sales(t), t.phrmcy_master, t.phrmcy_dates)
 
 
+def assortment_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return assortment.assortment_gaps(assortment.store_products(_sales(t)), _store_avgs(t), t.phrmcy_master)
+
+
+def store_sales_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return forecast.store_sales_forecast(_sales(_tables(spark, folder)))
+
+
 def sales_restatement_history(spark: SparkSession, folder: str) -> DataFrame:
     """Every version of each store's months, stored as catalog table ``sales_history``."""
     history = restatements.sales_history(restatements.receipts(_sales(_tables(spark, folder))))
@@ -276,6 +286,11 @@ def unbacked_returns(spark: SparkSession, folder: str) -> DataFrame:
     return audit.unbacked_returns(_tables(spark, folder).pos_trans)
 
 
+def register_practice_review(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return register_practice.register_practice_review(t.pos_trans, _categories(t))
+
+
 def returns_matched_to_sales(spark: SparkSession, folder: str) -> DataFrame:
     return return_matching.returns_matched_to_sales(return_matching.unit_days(_tables(spark, folder).pos_trans))
 
@@ -396,6 +411,11 @@ def monthly_category_sales(spark: SparkSession, folder: str) -> DataFrame:
     return sales.monthly_category_sales(_sales(t), _categories(t))
 
 
+def sales_change_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return sales_changes.sales_change_drivers(_sales(t), _categories(t))
+
+
 def store_category_mix(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder)
     return sales.store_category_mix(_sales(t), _categories(t))
