@@ -255,3 +255,26 @@ def test_gaps_are_products_that_half_of_the_top_stores_sell(spark):
     assert {tuple(row) for row in assortment.assortment_gaps(sold, avgs, master).collect()} == {(3, 11, 1, 50.0), (3, 12, 1, 800.0)}
     assert assortment.assortment_gaps(sold, avgs, master, share=0.6).count() == 0
     assert assortment.assortment_gaps(sold.limit(0), avgs.limit(0), master).count() == 0
+
+
+def test_density_trends_by_hand(spark, tmp_path):
+    # Name A's lowest store number has no sales, so A belongs to ZIP prefix 100; store 9 only adds to the density of 300.
+    stores = [(0, "A", "XX", "999"), (1, "A", "NY", "100"), (2, "B", "NY", "200"), (3, "C", "NY", "100"), (4, "D", "NY", "200"), (5, "E", "NY", "300"),
+              (6, "F", "NY", "300"), (7, "G", "NY", "200"), (8, "H", "NY", "300"), (9, "I", "NY", "300")]
+    amounts = {1: 10, 2: 30, 3: 100, 4: 200, 5: 300, 6: 310, 7: 220, 8: 320}
+    tables = {name: spark.createDataFrame([], schema) for name, schema in SCHEMAS.items()} | {
+        "phrmcy_master": spark.createDataFrame(stores, SCHEMAS["phrmcy_master"]),
+        "pos_trans": lines(spark, [(store, 1, 1, 1, amount, 0) for store, amount in amounts.items()])}
+    for name, table in tables.items():
+        table.write.parquet(f"{tmp_path}/{name}.parquet")
+    folder = str(tmp_path)
+    assert {(row.store_name, row.state, row.zip3, row.density) for row in runners.density_lower_cohort(spark, folder).collect()} == {
+        ("A", "NY", "100", 2), ("B", "NY", "200", 3)}
+    low = sorted(runners.density_lower_trend(spark, folder).collect(), key=lambda row: row.x)
+    assert (low[0].slope, low[0].intercept, low[0].n, low[0].x, low[-1].x) == pytest.approx((20, -30, 2, 2, 3))
+    assert low[0].fit == pytest.approx(10) and all(row.lower is None and row.upper is None for row in low)
+    # Six names at densities 2, 3, 3, 4, 4, 4: squares about the line add up to 430, and Student's t for four degrees is 2.776445.
+    high = sorted(runners.density_upper_trend(spark, folder).collect(), key=lambda row: row.x)
+    assert len(high) == 80 and (high[0].slope, high[0].intercept, high[0].n, high[0].x, high[-1].x) == pytest.approx((104, -105, 6, 2, 4))
+    half = 2.776445 * math.sqrt(430 / 4 * (1 / 6 + (4 / 3) ** 2 / (10 / 3)))
+    assert (high[0].fit, high[0].lower, high[0].upper) == pytest.approx((103, 103 - half, 103 + half), rel=1e-6)
