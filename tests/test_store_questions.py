@@ -7,6 +7,7 @@ import itertools
 import math
 import os
 import random
+import re
 from collections import Counter, defaultdict
 from decimal import Decimal
 
@@ -173,6 +174,14 @@ def test_all_name_variants_are_found(spark):
     assert len(found) == len(set(found)) and set(found) == expected
 
 
+def test_shortened_names_are_never_broadcast(spark, tmp_path):
+    # A file, since Spark knows how small one is and takes rows made here for a large table.
+    spark.createDataFrame([(1, "Elm Drugs", None, None), (2, "Elm Drug", None, None)], SCHEMAS["phrmcy_master"]).write.parquet(f"{tmp_path}/master")
+    found = name_variants.store_name_variants(spark.read.parquet(f"{tmp_path}/master"))
+    assert re.findall(r"(\w+Join) \[[^]]*key#", found._jdf.queryExecution().executedPlan().toString()) == ["SortMergeJoin"]
+    assert found.count() == 1
+
+
 def test_states_with_few_reporting_stores_are_estimated_together(spark):
     # NY reports twice, NJ (in two spellings) three times, PA once, CT never: PA and CT join NY.
     states = {1: "NY", 2: "NY", 3: "NY", 4: "nj", 5: "NJ ", 6: "NJ", 7: "NJ", 8: "PA", 9: "CT"}

@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MOST_EDITS = 2
+# Tasks that file the names; few bytes of names make many texts, so their size says nothing of the work.
+TASKS = 48
 
 
 def plain_form(name: str) -> Column:
@@ -37,9 +39,11 @@ def store_name_variants(phrmcy_master: DataFrame) -> DataFrame:
     filed = F.array(F.col("plain"))
     for _ in range(MOST_EDITS):
         filed = _shortened(filed)
-    keys = names.select("plain").distinct().select("plain", digits.alias("digits"), F.explode(filed).alias("short"))
+    keys = (names.select("plain").repartition(TASKS, "plain").distinct()
+            .select("plain", digits.alias("digits"), F.explode_outer(filed).alias("short")))
     keys = keys.select("plain", "digits", F.xxhash64("digits", "short").alias("key"))
-    other = keys.select(F.col("plain").alias("plain_b"), F.col("digits").alias("digits_b"), "key")
+    # Every name is filed hundreds of times, so neither side may be broadcast, however small the master is.
+    other = keys.select(F.col("plain").alias("plain_b"), F.col("digits").alias("digits_b"), "key").hint("merge")
     close = (keys.join(other, "key").where((F.col("plain") < F.col("plain_b")) & (F.col("digits") == F.col("digits_b")))
              .select("plain", "plain_b").distinct().withColumn("edits", F.levenshtein("plain", "plain_b"))
              .where(F.col("edits") <= MOST_EDITS))
