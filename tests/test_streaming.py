@@ -74,6 +74,18 @@ def test_dedup(spark, folder):
          read_extract(spark, folder, "pos_trans").distinct())
 
 
+def test_dedup_writes_one_file_a_date(spark, folder):
+    base = tempfile.mkdtemp(prefix="tillroll-stream-")
+    lines = read_extract(spark, folder, "pos_trans")
+    lines.write.parquet(f"{base}/landing")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        found = jobs.stream_dedup_transactions(spark, f"{base}/landing", f"{base}/work")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(found.inputFiles()) == lines.select(F.to_date("rcvd_ts")).distinct().count()
+
+
 def test_dedup_of_files_in_reverse_order(spark, folder):
     base = tempfile.mkdtemp(prefix="tillroll-stream-")
     lines = read_extract(spark, folder, "pos_trans").withColumn("rcvd_date", F.to_date("rcvd_ts"))

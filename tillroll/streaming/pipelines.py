@@ -176,7 +176,9 @@ def run_distinct(lines: DataFrame, sink: str, checkpoint: str) -> StreamingQuery
             stored = stored.join(dates, stored["rcvd_date"].eqNullSafe(dates["rcvd_date"]), "left_semi")
             same = reduce(and_, (fresh[name].eqNullSafe(stored[name]) for name in RAW_COLUMNS))
             fresh = fresh.join(stored, same, "left_anti")
-        fresh.write.mode("overwrite").partitionBy("rcvd_date").parquet(f"{sink}/epoch={epoch_id}")
+        # Each date's lines come together, or every task would write a file for every date.
+        (fresh.hint("rebalance", F.col("rcvd_date")).write.mode("overwrite").partitionBy("rcvd_date")
+         .parquet(f"{sink}/epoch={epoch_id}"))
 
     return (lines.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
             .trigger(availableNow=True).start())
