@@ -17,6 +17,8 @@ from tillroll.session import materialize
 FIRST_MONTH = "2016-01"
 MONTHS = 6
 Z_975 = 1.96
+# Sums of doubles differ in later places from run to run, with the order of their parts.
+PLACES = 8
 
 
 def _months(first: str, months: int) -> list[str]:
@@ -76,9 +78,10 @@ def chain_revenue_estimate(months: DataFrame, weights: DataFrame, first: str = F
               .agg(F.sum("one.x").alias("reported"), (size * F.avg("one.x")).alias("estimate"),
                    (size * size * (1 - n / size) * F.var_samp("one.x") / n).alias("variance")))
     margin = Z_975 * F.sqrt(F.sum("variance"))
+    amounts = {"reported": F.col("reported"), "estimate": F.col("estimate"), "lower": F.col("estimate") - F.col("margin"),
+               "upper": F.col("estimate") + F.col("margin")}
     return (groups.groupBy("month").agg(F.sum("reported").alias("reported"), F.sum("estimate").alias("estimate"), margin.alias("margin"))
-            .select("month", "reported", "estimate", (F.col("estimate") - F.col("margin")).alias("lower"),
-                    (F.col("estimate") + F.col("margin")).alias("upper")))
+            .select("month", *[F.round(amount, PLACES).alias(name) for name, amount in amounts.items()]))
 
 
 # Reference SQL: what the estimate returns.
@@ -100,7 +103,7 @@ own AS (SELECT g.phrmcy_nbr, g.g, m.month, CAST(coalesce(x.gross, 0) AS DOUBLE)
 every AS (FROM own UNION ALL SELECT phrmcy_nbr, any_value(g), 'average', SUM(x) / 6 FROM own GROUP BY phrmcy_nbr),
 parts AS (SELECT e.month, SUM(x) AS reported, s.big * AVG(x) AS estimate, s.big * s.big * (1 - s.n / s.big) * var_samp(x) / s.n AS v
           FROM every e JOIN sizes s ON e.g IS NOT DISTINCT FROM s.g WHERE s.n >= 2 GROUP BY e.month, s.g, s.big, s.n)
-SELECT month, SUM(reported) AS reported, SUM(estimate) AS estimate, SUM(estimate) - 1.96 * sqrt(SUM(v)) AS lower,
-       SUM(estimate) + 1.96 * sqrt(SUM(v)) AS upper
+SELECT month, round(SUM(reported), {PLACES}) AS reported, round(SUM(estimate), {PLACES}) AS estimate,
+       round(SUM(estimate) - 1.96 * sqrt(SUM(v)), {PLACES}) AS lower, round(SUM(estimate) + 1.96 * sqrt(SUM(v)), {PLACES}) AS upper
 FROM parts GROUP BY month
 """
