@@ -9,7 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tillroll import runners
-from tillroll.plans import incremental, jobs
+from tillroll.operators.hierarchy import flatten_hierarchy
+from tillroll.plans import incremental, jobs, sales
 from tillroll.plans.sales_base import gross_sales_lines, store_month_sales
 from tillroll.sources.catalog import create_table, publish_table
 from tillroll.sources.reports import CSV_OPTIONS, plain_number, read_report, write_report
@@ -221,6 +222,19 @@ def test_csv_extracts_give_the_same_reports(spark, odd):
         assert normalised(first) == normalised(second), name
 
 
+def test_csv_report_run_reads_each_file_once(spark, odd):
+    base = tempfile.mkdtemp(prefix="tillroll-csv-once-")
+    for name, df in load_tables(spark, odd).as_dict().items():
+        df.write.options(**CSV_OPTIONS).csv(f"{base}/{name}.csv")
+    result = jobs.csv_report_run(spark, base, f"{base}/reports")
+    assert result.inputFiles() and not [path for path in result.inputFiles() if ".csv/" in path]
+    t = load_tables(spark, base, "csv")
+    want = sales.state_category_sales(gross_sales_lines(t.pos_trans), t.phrmcy_master, flatten_hierarchy(
+        t.prod_master, t.prod_seg, t.prod_sub_cat, t.prod_cat, t.major_prod_cat))
+    assert result.schema == want.schema
+    assert normalised(result.collect()) == normalised(want.collect())
+
+
 def test_runs_that_share_a_catalog_do_not_mix(spark):
     runs = [jobs.ReportRun(spark, tempfile.mkdtemp(prefix="tillroll-run-"), key) for key in "ab"]
     first = runs[0].table("shared_name", lambda: spark.range(3).toDF("n"))
