@@ -97,6 +97,29 @@ def test_dedup_of_files_in_reverse_order(spark, folder):
     same(found, read_extract(spark, folder, "pos_trans").distinct())
 
 
+def test_dedup_reads_only_stored_lines_of_the_same_dates(spark):
+    # Made-up lines; quantities and receipt times may be missing, and copies come in both deliveries.
+    base = tempfile.mkdtemp(prefix="tillroll-stream-")
+    deliveries = [[(1, 5, "2016-01-01"), (1, None, "2016-01-01"), (1, 5, "2016-01-02"), (1, 5, None), (1, 5, None)],
+                  [(1, 5, "2016-01-01"), (1, None, "2016-01-01"), (2, None, "2016-01-01"), (2, None, "2016-01-01"), (1, 5, None), (2, 5, None)],
+                  []]
+    sink = f"{base}/work/distinct_lines/out"
+    for k, rows in enumerate(deliveries):
+        (spark.createDataFrame(rows, "phrmcy_nbr long, sls_qty int, day string")
+         .selectExpr("phrmcy_nbr", "1L AS prod_nbr", "20160101L AS sls_dte_nbr", "sls_qty", "1.00BD AS ext_sls_amt", "CAST(day AS timestamp_ntz) AS rcvd_ts")
+         .coalesce(1).write.parquet(f"{base}/landing/d{k}"))
+        jobs.stream_dedup_transactions(spark, f"{base}/landing", f"{base}/work")
+        if k == 0:
+            # Made unreadable for the test: no later line has this receipt date.
+            for name in os.listdir(f"{sink}/epoch=0/rcvd_date=2016-01-02"):
+                with open(f"{sink}/epoch=0/rcvd_date=2016-01-02/{name}", "w") as file:
+                    file.write("not a table")
+    added = spark.read.parquet(f"{sink}/epoch=1")
+    assert {(row.phrmcy_nbr, row.sls_qty, str(row.rcvd_date)) for row in added.collect()} == {(2, None, "2016-01-01"), (2, 5, "None")}
+    assert added.count() == 2
+    assert pipelines.finished(spark, sink, "epoch") == [0, 1, 2]
+
+
 def test_late_arrivals(spark, folder):
     lines = read_extract(spark, folder, "pos_trans")
     lag = F.datediff(F.to_date("rcvd_ts"), parse_sale_date("sls_dte_nbr"))

stream_dedup_transactions: read only the stored lines of a batch's dates

Symptom: Every micro-batch read all lines stored so far, so the work grew with the square of the stream's length.
Evidence: Over 9.0 million lines the query read 160.3 million rows and shuffled 2,716 MB. The semi-join with the batch's receipt dates ran after the scan and pruned no date folders.
Fix: The few receipt dates of a batch are collected first and named in the filter on the stored table, so Spark skips the folders of all other dates. Missing dates still match each other.
Effect: at 1 GB of input CPU 1710 -> 1140 s, shuffle 13.49 -> 6.10 GB, spill 0.00 -> 0.00 GB, read 18.90 -> 5.56 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 10659 -> 5852 s, shuffle 170.24 -> 42.85 GB, spill 0.00 -> 0.00 GB, read 108.33 -> 33.85 GB, longest task 22 -> 28 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 1474 -> 1138 s, shuffle 13.22 -> 6.01 GB, spill 0.00 -> 0.00 GB, read 18.98 -> 5.52 GB, longest task 6 -> 9 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -29,7 +29,7 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
@@ -158,22 +158,27 @@ def run_append(rows: DataFrame, sink: str, checkpoint: str,
     return writer.start()
 
 
+def date_text(date: Column) -> Column:
+    """A date as text that is never null, so that missing dates match each other."""
+    return F.coalesce(date.cast("string"), F.lit("none"))
+
+
 def run_distinct(lines: DataFrame, sink: str, checkpoint: str) -> StreamingQuery:
     """Append each distinct line once, in whatever order copies arrive.
 
     Copies share their receipt time, so a micro-batch is compared only with the
-    stored lines of the receipt dates it holds; there is no state to outgrow
-    memory and no line is ever too late.  A batch that runs again after a
+    stored lines of the receipt dates it holds, and reads no others; there is no
+    state to outgrow memory and no line is ever too late.  A batch that runs again after a
     restart replaces its own files and ignores them in the comparison.
     """
     def write_batch(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
         fresh = batch.select(*RAW_COLUMNS).distinct().withColumn("rcvd_date", F.to_date("rcvd_ts"))
         if epoch_id and path_exists(spark, sink):
+            # The dates are few; named in the filter, they let Spark leave the files of all other dates unread.
+            dates = [row.day for row in batch.select(date_text(F.to_date("rcvd_ts")).alias("day")).distinct().collect()]
             stored = (spark.read.schema(StructType([*fresh.schema.fields, StructField("epoch", LongType())]))
-                      .parquet(sink).where(F.col("epoch") < epoch_id))
-            dates = fresh.select("rcvd_date").distinct()
-            stored = stored.join(dates, stored["rcvd_date"].eqNullSafe(dates["rcvd_date"]), "left_semi")
+                      .parquet(sink).where((F.col("epoch") < epoch_id) & date_text(F.col("rcvd_date")).isin(dates)))
             same = reduce(and_, (fresh[name].eqNullSafe(stored[name]) for name in RAW_COLUMNS))
             fresh = fresh.join(stored, same, "left_anti")
         # Each date's lines come together, or every task would write a file for every date.
