@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillroll import runners
 from tillroll.operators.hierarchy import flatten_hierarchy
-from tillroll.plans import incremental, jobs, sales
+from tillroll.plans import coverage, incremental, jobs, sales
 from tillroll.plans.sales_base import gross_sales_lines, store_month_sales
 from tillroll.sources.catalog import create_table, publish_table
 from tillroll.sources.reports import CSV_OPTIONS, plain_number, read_report, write_report
@@ -107,6 +107,26 @@ def test_restarted_run_equals_uninterrupted_run(spark, sf0001):
     assert read_report(spark, f"{out}/POS_summary").count() == 5
 
 
+def test_only_what_is_still_to_write_is_built(spark, odd, monkeypatch):
+    t = load_tables(spark, odd)
+    lines, out = gross_sales_lines(t.pos_trans), tempfile.mkdtemp(prefix="tillroll-run-")
+    built = []
+    for module, name in ((sales, "high_value_products"), (sales, "gross_sales_profile"), (sales, "gross_sales_histogram"),
+                         (coverage, "store_populations")):
+        monkeypatch.setattr(module, name, lambda *a, build=getattr(module, name), name=name, **b: built.append(name) or build(*a, **b))
+    jobs.product_sales_report_job(lines, t, jobs.ReportRun(spark, out, "a", frozenset(["HighValueProds"])))
+    assert built == ["high_value_products"]
+    restarted = jobs.ReportRun(spark, out, "a", restart=True)
+    jobs.product_sales_report_job(lines, t, restarted)
+    jobs.store_coverage_job(t, restarted, "still_")
+    assert built == ["high_value_products", "gross_sales_profile", "gross_sales_histogram", "store_populations"]
+    assert restarted.written == ["MoneyOrderLocations", "Store_Tally"]
+    # The rows are those of a report built alone, with stores that have no state or share a number.
+    write_report(coverage.store_coverage_by_state(t.pos_trans, t.phrmcy_master), f"{out}/alone")
+    alone, tally = (read_report(spark, f"{out}/{name}").collect() for name in ("alone", "Store_Tally"))
+    assert tally and normalised(tally) == normalised(alone)
+
+
 @pytest.mark.parametrize("name", ["transaction_audit_job", "monthly_revenue_job"])
 def test_fixed_job_outputs(spark, sf0001, name):
     df = getattr(runners, name)(spark, sf0001)
